@@ -8,7 +8,6 @@ before anything is removed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.quality import (
     Expectation, apply_expectations, expectation_counts, expectation_metrics)
-from quayside.plans.silver import SilverTables
+from quayside.plans.silver import SilverTables, TableSet
 from quayside.warehouse import Warehouse
 
 GOLD = "gold"
@@ -159,33 +158,29 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START,
             ))
 
 
-@dataclass
-class Gold:
-    """The star schema as DataFrames."""
+GOLD_NAMES = ("dim_customer", "dim_product", "dim_product_category", "dim_date",
+              "fact_orders")
 
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_product_category: DataFrame
-    dim_date: DataFrame
-    fact_orders: DataFrame
+
+class Gold(TableSet):
+    """The star schema as DataFrames, each planned on first use."""
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "Gold":
-        return cls(*[warehouse.table(GOLD, n) for n in
-                     ("dim_customer", "dim_product", "dim_product_category", "dim_date",
-                      "fact_orders")])
+        return cls(**{n: (lambda n: lambda: warehouse.table(GOLD, n))(n) for n in GOLD_NAMES})
 
 
 def build_gold(silver: SilverTables, refreshed_at: datetime,
-               calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END)) -> Gold:
+               calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
+               spark: SparkSession | None = None) -> Gold:
     """The star schema over silver, lazily."""
-    spark = silver.customers.sparkSession
+    session = spark or SparkSession.getActiveSession()
     return Gold(
-        dim_customer=dim_customer(silver.customers),
-        dim_product=dim_product(silver.products),
-        dim_product_category=dim_product_category(silver.product_categories),
-        dim_date=dim_date(spark, *calendar),
-        fact_orders=fact_orders(silver.order_items, silver.orders, refreshed_at),
+        dim_customer=lambda: dim_customer(silver.customers),
+        dim_product=lambda: dim_product(silver.products),
+        dim_product_category=lambda: dim_product_category(silver.product_categories),
+        dim_date=lambda: dim_date(session, *calendar),
+        fact_orders=lambda: fact_orders(silver.order_items, silver.orders, refreshed_at),
     )
 
 

@@ -51,7 +51,8 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 # ---- first-load silver and gold (lazy, nothing written) --------------------------------
 def first_load_silver(spark: SparkSession, source_dir: str) -> S.SilverTables:
-    batches = refresh.source_batches(_sources(spark, source_dir), _reviews(spark, source_dir))
+    batches = refresh.source_batches(_sources(spark, source_dir),
+                                     lambda: _reviews(spark, source_dir))
     return S.first_load_silver(batches, FIRST_LOAD_TS)
 
 
@@ -240,14 +241,10 @@ def fact_orders_incremental_job(spark, source_dir):
     entities = ["orders", "order_items"]
     S.run_silver(wh, refresh.source_batches(src.at(DAY_BOUNDARY), reviews, None, entities),
                  DAY1_TS)
-    refresh.grow_fact_orders(wh, S.SilverTables(*[None] * 2, wh.table(S.SILVER, "orders"),
-                                                wh.table(S.SILVER, "order_items"), None, None),
-                             utc(2025, 1, 1, 3))
+    refresh.grow_fact_orders(wh, S.SilverTables.stored(wh), utc(2025, 1, 1, 3))
     S.run_silver(wh, refresh.source_batches(src.at(None), reviews, DAY_BOUNDARY, entities),
                  DAY2_TS)
-    refresh.grow_fact_orders(wh, S.SilverTables(*[None] * 2, wh.table(S.SILVER, "orders"),
-                                                wh.table(S.SILVER, "order_items"), None, None),
-                             utc(2026, 1, 1, 3))
+    refresh.grow_fact_orders(wh, S.SilverTables.stored(wh), utc(2026, 1, 1, 3))
     return wh.table(G.GOLD, "fact_orders")
 
 

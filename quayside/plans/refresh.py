@@ -72,7 +72,7 @@ def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
 def source_batches(sources: SourceSystem, reviews: DataFrame | None,
                    since: date | None = None, entities=None) -> SilverBatches:
     """Silver input read straight from the sources (rows on or after ``since``)."""
-    wanted = set(entities or S.SilverBatches.__dataclass_fields__)
+    wanted = set(entities or S.SilverBatches.FIELDS)
 
     def frames(entity):
         if entity not in wanted:
@@ -86,11 +86,11 @@ def source_batches(sources: SourceSystem, reviews: DataFrame | None,
                 out[t.datasource] = df
         return out
 
-    return SilverBatches(
-        customers=frames("customers"), products=frames("products"),
-        orders=frames("orders"), order_items=frames("order_items"),
-        product_categories=frames("product_categories"),
-        product_reviews=reviews if "product_reviews" in wanted else None)
+    parts = {e: (lambda e: lambda: frames(e))(e) for e in S.SilverBatches.FIELDS
+             if e != "product_reviews" and e in wanted}
+    if "product_reviews" in wanted and reviews is not None:
+        parts["product_reviews"] = reviews
+    return SilverBatches(**parts)
 
 
 def apply_two_runs(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame | None,

@@ -9,7 +9,6 @@ are standardized before deduplication, and order lines are never deduplicated.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -173,16 +172,30 @@ def update_product_reviews(current: DataFrame | None, batch: DataFrame) -> DataF
 
 
 # ---- persisting -------------------------------------------------------------------
-@dataclass
 class SilverBatches:
-    """One run's input: both stores' bronze rows per entity, and the review feed."""
+    """One run's input: both stores' bronze rows per entity, and the review feed.
 
-    customers: dict[str, DataFrame] | None = None
-    products: dict[str, DataFrame] | None = None
-    orders: dict[str, DataFrame] | None = None
-    order_items: dict[str, DataFrame] | None = None
-    product_categories: dict[str, DataFrame] | None = None
-    product_reviews: DataFrame | None = None
+    Each part is a DataFrame (reviews), a ``{datasource: DataFrame}`` dict, a
+    zero-argument function returning one (read on first use), or absent.
+    """
+
+    FIELDS = ("customers", "products", "orders", "order_items", "product_categories",
+              "product_reviews")
+
+    def __init__(self, **parts):
+        unknown = set(parts) - set(self.FIELDS)
+        if unknown:
+            raise TypeError(f"unknown silver inputs: {sorted(unknown)}")
+        self._parts = dict(parts)
+
+    def __getattr__(self, name: str):
+        if name.startswith("_") or name not in self.FIELDS:
+            raise AttributeError(name)
+        value = self._parts.get(name)
+        if callable(value):
+            value = value()
+            self._parts[name] = value
+        return value
 
 
 def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
@@ -218,38 +231,61 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
             product_reviews_batch(batches.product_reviews, run_ts)))
 
 
-@dataclass
-class SilverTables:
-    """The six silver tables as DataFrames (stored or computed lazily)."""
+class TableSet:
+    """Named DataFrames built on first use, so a job only plans the tables it reads."""
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    product_categories: DataFrame
-    product_reviews: DataFrame
+    def __init__(self, **factories):
+        self._factories = factories
+        self._built = {}
 
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> "SilverTables":
-        return cls(*[warehouse.table(SILVER, n) for n in
-                     ("customers", "products", "orders", "order_items",
-                      "product_categories", "product_reviews")])
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._factories:
+            raise AttributeError(name)
+        if name not in self._built:
+            self._built[name] = self._factories[name]()
+        return self._built[name]
+
+    def names(self) -> list[str]:
+        return list(self._factories)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {"customers": self.customers, "products": self.products,
-                "orders": self.orders, "order_items": self.order_items,
-                "product_categories": self.product_categories,
-                "product_reviews": self.product_reviews}
+        return {n: getattr(self, n) for n in self._factories}
+
+
+SILVER_NAMES = ("customers", "products", "orders", "order_items", "product_categories",
+                "product_reviews")
+
+
+class SilverTables(TableSet):
+    """The six silver tables (stored, or computed lazily)."""
+
+    def __init__(self, customers=None, products=None, orders=None, order_items=None,
+                 product_categories=None, product_reviews=None):
+        given = dict(zip(SILVER_NAMES, (customers, products, orders, order_items,
+                                        product_categories, product_reviews)))
+        super().__init__(**{n: (lambda d: lambda: d)(df) for n, df in given.items()
+                            if df is not None})
+
+    @classmethod
+    def lazy(cls, **factories) -> "SilverTables":
+        tables = cls.__new__(cls)
+        TableSet.__init__(tables, **factories)
+        return tables
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> "SilverTables":
+        return cls.lazy(**{n: (lambda n: lambda: warehouse.table(SILVER, n))(n)
+                           for n in SILVER_NAMES})
 
 
 def first_load_silver(batches: SilverBatches, run_ts: datetime) -> SilverTables:
     """Silver as one run into empty tables leaves it, as lazy DataFrames (no writes)."""
-    return SilverTables(
-        customers=update_customers(None, customers_batch(batches.customers), run_ts),
-        products=update_products(None, products_batch(batches.products), run_ts),
-        orders=update_orders(None, orders_batch(batches.orders), run_ts),
-        order_items=update_order_items(None, order_items_batch(batches.order_items), run_ts),
-        product_categories=product_categories_batch(batches.product_categories),
-        product_reviews=update_product_reviews(
-            None, product_reviews_batch(batches.product_reviews, run_ts)),
-    )
+    return SilverTables.lazy(
+        customers=lambda: update_customers(None, customers_batch(batches.customers), run_ts),
+        products=lambda: update_products(None, products_batch(batches.products), run_ts),
+        orders=lambda: update_orders(None, orders_batch(batches.orders), run_ts),
+        order_items=lambda: update_order_items(None, order_items_batch(batches.order_items),
+                                               run_ts),
+        product_categories=lambda: product_categories_batch(batches.product_categories),
+        product_reviews=lambda: update_product_reviews(
+            None, product_reviews_batch(batches.product_reviews, run_ts)))
