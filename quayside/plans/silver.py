@@ -109,11 +109,19 @@ def orders_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> Dat
     df = _conformed(frames, ORDER_LOG_TO_CDM)
     df = surrogate_key(df, ["OrderID"], output_col="order_key")
     df = deduplicate(df, ["order_key", *per], "ModifiedDate")
+    return _order_rows(df).select(*ORDER_COLUMNS, *per)
+
+
+def _order_rows(df: DataFrame) -> DataFrame:
     df = quarantine_required(df, ["OrderID", "CustomerID", "OrderDate"])
     df = foreign_key(df, "CustomerID", "FK_CustomerKey")
-    df = cdm_rename(df, {"InsertDate": "src_insert_date",
-                         "ModifiedDate": "src_modified_date"})
-    return df.select(*ORDER_COLUMNS, *per)
+    return cdm_rename(df, {"InsertDate": "src_insert_date", "ModifiedDate": "src_modified_date"})
+
+
+def order_versions(frames: dict[str, DataFrame]) -> DataFrame:
+    """Every conformed, flagged order version (no dedup); usable on streams."""
+    df = surrogate_key(_conformed(frames, ORDER_LOG_TO_CDM), ["OrderID"], output_col="order_key")
+    return _order_rows(df).select(*ORDER_COLUMNS)
 
 
 def update_orders(current: DataFrame | None, batch: DataFrame, run_ts: datetime) -> DataFrame:
@@ -152,12 +160,16 @@ def product_categories_batch(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 # ---- product reviews: typed, checked, insert-only by review ID -------------------
-def product_reviews_batch(landed: DataFrame, run_ts: datetime) -> DataFrame:
-    """Reviews as bronze holds them (empty text already NULL) -> typed, flagged batch."""
+def review_rows(landed: DataFrame) -> DataFrame:
+    """Typed, flagged review rows (no dedup); usable on streams."""
     df = type_reviews(landed)
     df = quarantine_required(df, ["ReviewID", "ProductID", "CustomerID", "Rating"])
-    df = quarantine_rules(df, ~F.col("Rating").between(1, 5))
-    df = add_audit_columns(df, run_ts)
+    return quarantine_rules(df, ~F.col("Rating").between(1, 5)).select(*REVIEW_COLUMNS)
+
+
+def product_reviews_batch(landed: DataFrame, run_ts: datetime) -> DataFrame:
+    """Reviews as bronze holds them (empty text already NULL) -> typed, flagged batch."""
+    df = add_audit_columns(review_rows(landed), run_ts)
     df = deduplicate(df, ["ReviewID"], "ReviewDate")
     return df.select(*REVIEW_COLUMNS, *AUDIT)
 
