@@ -150,6 +150,7 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
             .option("encoding", "UTF-8").option("recursiveFileLookup", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
