@@ -60,10 +60,15 @@ def quarantine_summary(silver: SilverTables) -> DataFrame:
 
 def _orphans(name: str, referring: DataFrame, fk: str, target: DataFrame,
              key: str) -> DataFrame:
-    lost = referring.select(F.col(fk).alias("k")).join(
-        target.select(F.col(key).alias("k")), "k", "left_anti")
-    return lost.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                    F.count_distinct("k").alias("orphan_keys")) \
+    """Referring rows and distinct keys whose ``fk`` matches no ``key`` of ``target``.
+
+    References are first counted per key (a map-side-combined aggregate), so the
+    anti-join sees one row per key however many rows share a hot key.
+    """
+    refs = referring.groupBy(F.col(fk).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    lost = refs.join(target.select(F.col(key).alias("k")).distinct(), "k", "left_anti")
+    return lost.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                    F.count(F.lit(1)).alias("orphan_keys")) \
         .select(F.lit(name).alias("check_name"), "orphan_rows", "orphan_keys")
 
 
