@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.quality import (
     Expectation, apply_expectations, expectation_counts, expectation_metrics)
 from quayside.plans.silver import SilverTables, TableSet
+from quayside.session import run_concurrently
 from quayside.warehouse import Warehouse
 
 GOLD = "gold"
@@ -204,46 +205,65 @@ def expectation_report(silver: SilverTables, refreshed_at: datetime) -> DataFram
     return out
 
 
-def publish_table(warehouse: Warehouse, name: str, table_input: DataFrame,
-                  rules: list[Expectation], refreshed_at: datetime) -> int:
-    """Apply ``rules`` to ``table_input`` and fully replace gold table ``name``.
+def _write_checked(warehouse: Warehouse, name: str, table_input: DataFrame,
+                   rules: list[Expectation]) -> tuple[int, list[tuple]]:
+    """Apply ``rules`` and replace gold ``name``; returns rows written and rule counts.
 
     The input's rule counts and the written rows are observed during the write
-    itself (no second pass); the counts are appended to ``gold.expectation_log``.
-    Returns the number of rows written.
+    itself, so the table is not scanned a second time.
     """
-    spark = warehouse.spark
     before, after = Observation(f"{name}_rules"), Observation(f"{name}_rows")
     table = table_input
     if rules:
         table = apply_expectations(table_input.observe(before, *expectation_metrics(rules)),
                                    rules)
     warehouse.replace(GOLD, name, table.observe(after, F.count(F.lit(1)).alias("n")))
+    counts = []
     if rules:
         metrics = before.get
-        rows = [(name, r.name, r.action, int(metrics["input_rows"]),
-                 int(metrics[f"violations__{r.name}"])) for r in rules]
-        log = spark.createDataFrame(
-            rows, "table_name string, rule_name string, action string, input_rows bigint, "
-                  "violations bigint").withColumn("refreshed_at",
-                                                  F.lit(refreshed_at).cast("timestamp"))
-        warehouse.append(GOLD, "expectation_log", log)
-    return int(after.get["n"])
+        counts = [(name, r.name, r.action, int(metrics["input_rows"]),
+                   int(metrics[f"violations__{r.name}"])) for r in rules]
+    return int(after.get["n"]), counts
+
+
+def _log_rules(warehouse: Warehouse, counts: list[tuple], refreshed_at: datetime) -> None:
+    if not counts:
+        return
+    log = warehouse.spark.createDataFrame(
+        counts, "table_name string, rule_name string, action string, input_rows bigint, "
+                "violations bigint").withColumn("refreshed_at",
+                                                F.lit(refreshed_at).cast("timestamp"))
+    warehouse.append(GOLD, "expectation_log", log)
+
+
+def publish_table(warehouse: Warehouse, name: str, table_input: DataFrame,
+                  rules: list[Expectation], refreshed_at: datetime) -> int:
+    """Apply ``rules`` to ``table_input`` and fully replace gold table ``name``.
+
+    The rule counts are appended to ``gold.expectation_log``. Returns the number
+    of rows written.
+    """
+    rows, counts = _write_checked(warehouse, name, table_input, rules)
+    _log_rules(warehouse, counts, refreshed_at)
+    return rows
 
 
 def publish_gold(warehouse: Warehouse, silver: SilverTables, refreshed_at: datetime,
-                 calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END)) -> DataFrame:
+                 calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
+                 max_concurrent: int = 5) -> DataFrame:
     """Rebuild and fully replace the five gold tables; returns ``table_name, row_count``.
 
-    Every rule is counted on its table's input in the same pass as the write, and
-    the counts are kept in ``gold.expectation_log`` with the refresh time.
+    No gold table reads another, so they are written concurrently. Every rule is
+    counted on its table's input in the same pass as the write, and the counts are
+    kept in ``gold.expectation_log`` with the refresh time.
     """
     inputs = gold_inputs(silver, refreshed_at)
-    written = {name: publish_table(warehouse, name, inputs[name], rules, refreshed_at)
-               for name, rules in GOLD_RULES.items()}
-    written["dim_date"] = publish_table(warehouse, "dim_date",
-                                        dim_date(warehouse.spark, *calendar), [],
-                                        refreshed_at)
-    rows = [(n, written[n]) for n in
-            ("dim_customer", "dim_product", "dim_product_category", "dim_date", "fact_orders")]
+    inputs["dim_date"] = dim_date(warehouse.spark, *calendar)
+    names = ["dim_customer", "dim_product", "dim_product_category", "dim_date", "fact_orders"]
+    warehouse.ensure_layers(GOLD)
+    results = run_concurrently(
+        [(lambda n: lambda: _write_checked(warehouse, n, inputs[n], GOLD_RULES.get(n, [])))(n)
+         for n in names], max_concurrent)
+    _log_rules(warehouse, [c for _, counts in results for c in counts], refreshed_at)
+    rows = [(n, r[0]) for n, r in zip(names, results)]
     return warehouse.spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -23,6 +23,7 @@ from quayside.model import (
     PRODUCT_CATALOG_TO_CDM, STORE_A, STORE_B)
 from quayside.operators.dedup import deduplicate
 from quayside.operators.merge import merge_insert_only, merge_scd2
+from quayside.session import run_concurrently
 from quayside.warehouse import Warehouse
 
 SILVER = "silver"
@@ -211,7 +212,7 @@ class SilverBatches:
 
 
 def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
-               null_safe: bool = False) -> None:
+               null_safe: bool = False, max_concurrent: int = 6) -> None:
     """Apply one run's batches to the stored silver tables.
 
     Type-2 tables are rewritten into a new folder (the merge reads the table it
@@ -222,25 +223,28 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
     def current(name):
         return warehouse.table_or_none(SILVER, name)
 
+    tasks = []
     if batches.customers is not None:
-        warehouse.replace(SILVER, "customers", update_customers(
-            current("customers"), customers_batch(batches.customers), run_ts, null_safe))
+        tasks.append(lambda: warehouse.replace(SILVER, "customers", update_customers(
+            current("customers"), customers_batch(batches.customers), run_ts, null_safe)))
     if batches.products is not None:
-        warehouse.replace(SILVER, "products", update_products(
-            current("products"), products_batch(batches.products), run_ts, null_safe))
+        tasks.append(lambda: warehouse.replace(SILVER, "products", update_products(
+            current("products"), products_batch(batches.products), run_ts, null_safe)))
     if batches.product_categories is not None:
-        warehouse.replace(SILVER, "product_categories",
-                          product_categories_batch(batches.product_categories))
+        tasks.append(lambda: warehouse.replace(
+            SILVER, "product_categories", product_categories_batch(batches.product_categories)))
     if batches.orders is not None:
-        warehouse.append(SILVER, "orders", update_orders(
-            current("orders"), orders_batch(batches.orders), run_ts))
+        tasks.append(lambda: warehouse.append(SILVER, "orders", update_orders(
+            current("orders"), orders_batch(batches.orders), run_ts)))
     if batches.order_items is not None:
-        warehouse.append(SILVER, "order_items", update_order_items(
-            current("order_items"), order_items_batch(batches.order_items), run_ts))
+        tasks.append(lambda: warehouse.append(SILVER, "order_items", update_order_items(
+            current("order_items"), order_items_batch(batches.order_items), run_ts)))
     if batches.product_reviews is not None:
-        warehouse.append(SILVER, "product_reviews", update_product_reviews(
-            current("product_reviews"),
-            product_reviews_batch(batches.product_reviews, run_ts)))
+        tasks.append(lambda: warehouse.append(SILVER, "product_reviews", update_product_reviews(
+            current("product_reviews"), product_reviews_batch(batches.product_reviews, run_ts))))
+    # No silver table reads another, so the entities are written concurrently.
+    warehouse.ensure_layers(SILVER)
+    run_concurrently(tasks, max_concurrent)
 
 
 class TableSet:

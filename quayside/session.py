@@ -64,3 +64,21 @@ def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0,
         second: int = 0) -> datetime:
     """A timezone-aware UTC instant, used for injected run clocks."""
     return datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
+
+
+def run_concurrently(tasks, max_workers: int = 5) -> list:
+    """Run independent Spark jobs from driver threads; results in task order.
+
+    Small jobs on separate tables (one extract per source table, one silver or gold
+    table each) do not fill a cluster one at a time; submitting them together lets
+    the scheduler interleave their tasks. The first failure is raised after all
+    submitted jobs have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.sources.extract import extract_full, extract_incremental
-from quayside.sources.load_log import NEVER_LOADED, new_log_rows, since_date
+from quayside.session import run_concurrently
+from quayside.sources.load_log import NEVER_LOADED, new_log_rows, since_dates
 from quayside.sources.store import SourceSystem
 from quayside.warehouse import Warehouse
 
@@ -108,33 +109,44 @@ def write_bronze(warehouse: Warehouse, bronze_table: str, extract: DataFrame) ->
     return int(seen.get["n"])
 
 
-def extract_spec(sources: SourceSystem, spec: LoadSpec, load_log: DataFrame | None) -> DataFrame:
-    """The extract a spec asks for: everything, or rows from the log's date on."""
+def extract_spec(sources: SourceSystem, spec: LoadSpec, since: dict | None = None) -> DataFrame:
+    """The extract a spec asks for: everything, or rows from its watermark date on.
+
+    ``since`` maps ``(datasource, tablename)`` to the watermark date (see
+    :func:`quayside.sources.load_log.since_dates`); missing tables read everything.
+    """
     table = sources.read(spec.datasource, spec.tablename)
     if spec.is_full:
         return extract_full(table, spec.datasource)
-    since = since_date(load_log, spec.datasource, spec.tablename) \
-        if load_log is not None else NEVER_LOADED
-    return extract_incremental(table, spec.datasource, spec.watermark, since)
+    start = (since or {}).get((spec.datasource, spec.tablename), NEVER_LOADED)
+    return extract_incremental(table, spec.datasource, spec.watermark, start)
 
 
 def ingest_by_config(warehouse: Warehouse, sources: SourceSystem, config: DataFrame,
-                     run_ts: datetime, append_log: bool = True) -> DataFrame:
+                     run_ts: datetime, append_log: bool = True,
+                     max_concurrent: int = 5) -> DataFrame:
     """Archive, extract and land every active spec; returns this run's log rows.
 
-    The log rows are appended to the stored load log (``audit.load_log``) only
-    when ``append_log`` is true; a refresh passes False and appends them after
-    silver has been written, so a failed refresh is simply re-extracted.
+    All watermarks come from one aggregation of the log; then up to
+    ``max_concurrent`` specs are archived, extracted and landed at once. The log
+    rows are appended to the stored load log (``audit.load_log``) only when
+    ``append_log`` is true; a refresh passes False and appends them after silver
+    has been written, so a failed refresh is simply re-extracted.
     """
     spark = warehouse.spark
     load_log = warehouse.table_or_none(AUDIT, "load_log")
-    loads = []
-    for spec in active_specs(config):
-        extract = extract_spec(sources, spec, load_log)
+    since = since_dates(load_log) if load_log is not None else {}
+    specs = active_specs(config)
+    warehouse.ensure_layers(BRONZE)
+
+    def land(spec: LoadSpec):
+        extract = extract_spec(sources, spec, since)
         archive_snapshot(warehouse, spec.bronze_table, run_ts)
         rows = write_bronze(warehouse, spec.bronze_table, extract)
-        loads.append((spec.datasource, spec.tablename, rows,
-                      "" if spec.is_full else spec.watermark))
+        return (spec.datasource, spec.tablename, rows, "" if spec.is_full else spec.watermark)
+
+    loads = run_concurrently([(lambda s: lambda: land(s))(spec) for spec in specs],
+                             max_concurrent)
     log_rows = new_log_rows(spark, load_log, loads, run_ts)
     if append_log:
         warehouse.append(AUDIT, "load_log", log_rows)

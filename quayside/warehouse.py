@@ -36,6 +36,11 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                        f"LOCATION '{self.root}/{layer}'")
 
+    def ensure_layers(self, *layers: str) -> None:
+        """Create the layers' databases up front (before concurrent writers use them)."""
+        for layer in layers:
+            self._ensure_database(layer)
+
     # ---- reads --------------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"`{self.database(layer)}`.`{table}`")
