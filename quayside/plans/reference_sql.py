@@ -246,3 +246,78 @@ WHERE FK_ProductKey NOT IN (SELECT k FROM products)
 UNION ALL
 SELECT 'order_customer', count(*), count(DISTINCT FK_CustomerKey) FROM ord
 WHERE FK_CustomerKey NOT IN (SELECT k FROM customers)"""
+
+
+# ---- two runs of silver: run 1 over rows dated up to 2025-01-01, run 2 from it on ----
+def _latest(std: str, key: str, order_cols: str, where: str) -> str:
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY ModifiedDate DESC NULLS LAST, {order_cols}) AS rn FROM {std} "
+            f"WHERE {where}) WHERE rn = 1")
+
+
+_CUST_ORDER = ("CustomerID NULLS FIRST, FirstName NULLS FIRST, LastName NULLS FIRST, "
+               "Email NULLS FIRST, Phone NULLS FIRST, Address NULLS FIRST, City NULLS FIRST, "
+               "State NULLS FIRST, ZipCode NULLS FIRST, CreatedDate NULLS FIRST, "
+               "datasource NULLS FIRST")
+_CUST_TRACKED = ["FirstName", "LastName", "Email", "Phone", "Address", "City", "State",
+                 "ZipCode"]
+_CUST_FLAG = ("(CustomerID IS NULL OR trim(CustomerID, ' ') = '' OR Email IS NULL "
+              "OR trim(Email, ' ') = '' OR FirstName IS NULL OR trim(FirstName, ' ') = '')")
+
+
+def _changed(cols: list[str]) -> str:
+    return " OR ".join(f"coalesce(o.{c} <> n.{c}, false)" for c in cols)
+
+
+# Silver customers after two runs, one row per stored version with its flags.
+_TWO_RUN_CUSTOMERS = _CUSTOMERS.split("dim_customer AS")[0] + f"""
+run1 AS ({_latest('cust_std', 'customer_key', _CUST_ORDER, "ModifiedDate <= DATE '2025-01-01'")}),
+run2 AS ({_latest('cust_std', 'customer_key', _CUST_ORDER, "ModifiedDate >= DATE '2025-01-01'")}),
+changed AS (SELECT n.customer_key FROM run2 n JOIN run1 o USING (customer_key)
+            WHERE {_changed(_CUST_TRACKED)}),
+silver_customers AS (
+  SELECT customer_key, {_CUST_FLAG} AS is_quarantined,
+         customer_key NOT IN (SELECT customer_key FROM changed) AS is_current FROM run1
+  UNION ALL
+  SELECT customer_key, {_CUST_FLAG}, true FROM run2
+  WHERE customer_key NOT IN (SELECT customer_key FROM run1)
+     OR customer_key IN (SELECT customer_key FROM changed))"""
+
+QUARANTINE_COUNTS_SQL = "WITH " + _TWO_RUN_CUSTOMERS + """
+SELECT is_quarantined, count(*) AS cnt FROM silver_customers GROUP BY 1 ORDER BY 1"""
+
+SCD2_VERSION_COUNTS_SQL = "WITH " + _TWO_RUN_CUSTOMERS + """
+SELECT is_current, count(*) AS cnt FROM silver_customers GROUP BY 1 ORDER BY 1"""
+
+_PROD_ORDER = ("ProductID NULLS FIRST, ProductName NULLS FIRST, Category NULLS FIRST, "
+               "SubCategory NULLS FIRST, Price NULLS FIRST, StockQty NULLS FIRST, "
+               "Supplier NULLS FIRST, CreatedDate NULLS FIRST, datasource NULLS FIRST")
+_PROD_TRACKED = ["ProductName", "Category", "SubCategory", "Price", "StockQty", "Supplier"]
+
+TABLE_ROW_COUNTS_SQL = "WITH " + _TWO_RUN_CUSTOMERS + "," + \
+    _PRODUCTS.split("dim_product AS")[0] + f"""
+p1 AS ({_latest('prod_std', 'product_key', _PROD_ORDER, "ModifiedDate <= DATE '2025-01-01'")}),
+p2 AS ({_latest('prod_std', 'product_key', _PROD_ORDER, "ModifiedDate >= DATE '2025-01-01'")}),
+p_changed AS (SELECT n.product_key FROM p2 n JOIN p1 o USING (product_key)
+              WHERE {_changed(_PROD_TRACKED)}),
+item_rows AS (
+  SELECT concat_ws('-', OrderItemID, 'store-a') AS k, InsertDate AS d FROM a_order_items
+  UNION ALL SELECT concat_ws('-', DetailID, 'store-b'), CreateDt FROM b_order_details),
+items1 AS (SELECT * FROM item_rows WHERE d <= DATE '2025-01-01'),
+order_keys AS (
+  SELECT concat_ws('-', OrderID, 'store-a') AS k FROM a_orders
+  UNION ALL SELECT concat_ws('-', OrdID, 'store-b') FROM b_order_log)
+SELECT 'customers' AS table_name, count(*) AS row_count FROM silver_customers
+UNION ALL SELECT 'products', (SELECT count(*) FROM p1)
+  + (SELECT count(*) FROM p2 WHERE product_key NOT IN (SELECT product_key FROM p1))
+  + (SELECT count(*) FROM p_changed)
+UNION ALL SELECT 'orders', (SELECT count(DISTINCT k) FROM order_keys)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM items1)
+  + (SELECT count(*) FROM item_rows WHERE d >= DATE '2025-01-01'
+     AND k NOT IN (SELECT k FROM items1))
+UNION ALL SELECT 'product_categories',
+  (SELECT count(*) FROM a_product_categories) + (SELECT count(*) FROM b_product_categories)
+UNION ALL SELECT 'product_reviews', (SELECT count(DISTINCT ReviewID) FROM review_landing
+                                     WHERE ReviewID <> '')
+  + (SELECT CASE WHEN count(*) > 0 THEN 2 ELSE 0 END FROM review_landing
+     WHERE ReviewID IS NULL OR ReviewID = '')"""

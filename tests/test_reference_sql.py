@@ -31,6 +31,9 @@ CASES = [
     (jobs.quarantine_rules_job, ref.QUARANTINE_RULES_SQL, False),
     (jobs.duplicate_item_lines_job, ref.DUPLICATE_ITEM_LINES_SQL, False),
     (jobs.orphan_foreign_keys_job, ref.ORPHAN_FOREIGN_KEYS_SQL, False),
+    (jobs.quarantine_counts_job, ref.QUARANTINE_COUNTS_SQL, False),
+    (jobs.scd2_version_counts_job, ref.SCD2_VERSION_COUNTS_SQL, False),
+    (jobs.table_row_counts_job, ref.TABLE_ROW_COUNTS_SQL, False),
 ]
 
 
