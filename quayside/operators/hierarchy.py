@@ -25,7 +25,6 @@ def resolve_hierarchy(nodes: DataFrame, group_col: str, id_col: str, parent_col:
     chain caught in a cycle has NULL ``root_key``, ``depth`` and ``path`` and is
     ``broken``. Node IDs must be unique within a group.
     """
-    spark = nodes.sparkSession
     base = nodes.select(
         F.col(group_col).alias("g"), F.col(id_col).alias("id"),
         F.col(parent_col).alias("parent"), F.col(key_col).alias("key"),

@@ -321,3 +321,103 @@ UNION ALL SELECT 'product_reviews', (SELECT count(DISTINCT ReviewID) FROM review
                                      WHERE ReviewID <> '')
   + (SELECT CASE WHEN count(*) > 0 THEN 2 ELSE 0 END FROM review_landing
      WHERE ReviewID IS NULL OR ReviewID = '')"""
+
+
+# ---- first-load gold tables ------------------------------------------------------------
+FACT_ORDERS_SQL = f"""
+WITH {_ORDERS},
+line_full AS (
+  SELECT OrderItemID, OrderID, ProductID, Quantity, UnitPrice,
+         CAST(Discount AS DECIMAL(10,6)) AS Discount, LineTotal, 'store-a' AS datasource
+  FROM a_order_items
+  UNION ALL
+  SELECT DetailID, OrdID, ProdID, Qty, Price, CAST(DiscountPct * 0.01 AS DECIMAL(10,6)), Amount,
+         'store-b' FROM b_order_details)
+SELECT concat_ws('-', l.OrderItemID, l.datasource) AS order_item_key, o.order_key,
+       o.FK_CustomerKey, concat_ws('-', l.ProductID, l.datasource) AS FK_ProductKey,
+       CAST(strftime(o.OrderDate, '%Y%m%d') AS INTEGER) AS FK_DateKey, l.Quantity, l.UnitPrice,
+       l.Discount, l.LineTotal, o.TotalAmount AS OrderTotalAmount, o.PaymentMethod,
+       o.Status AS OrderStatus, o.datasource, TIMESTAMP '2026-01-01 03:00:00' AS refreshed_at
+FROM line_full l JOIN ord o ON concat_ws('-', l.OrderID, l.datasource) = o.order_key
+WHERE NOT o.is_quarantined
+  AND NOT (l.OrderItemID IS NULL OR trim(l.OrderItemID, ' ') = '' OR l.OrderID IS NULL
+           OR trim(l.OrderID, ' ') = '' OR l.ProductID IS NULL OR trim(l.ProductID, ' ') = ''
+           OR l.Quantity IS NULL OR l.Quantity <= 0)"""
+
+DIM_CUSTOMER_SQL = "WITH " + _CUSTOMERS + """
+SELECT customer_key, CustomerID AS src_customer_id, FirstName, LastName, Email, Phone, Address,
+       City, State, ZipCode, datasource FROM dim_customer"""
+
+DIM_PRODUCT_SQL = "WITH " + _PRODUCTS + """
+SELECT product_key, ProductID AS src_product_id, ProductName, Category, SubCategory, Price,
+       StockQty, Supplier, datasource FROM dim_product"""
+
+_CATEGORIES = """
+cat AS (
+  SELECT CategoryID, CategoryName, ParentCategory, 'store-a' AS datasource
+  FROM a_product_categories
+  UNION ALL SELECT CatID, CatName, ParentCat, 'store-b' FROM b_product_categories),
+silver_categories AS (
+  SELECT *, concat_ws('-', CategoryID, datasource) AS category_key,
+         (CategoryID IS NULL OR trim(CategoryID, ' ') = '' OR CategoryName IS NULL
+          OR trim(CategoryName, ' ') = '') AS is_quarantined FROM cat)"""
+
+SILVER_PRODUCT_CATEGORIES_SQL = "WITH " + _CATEGORIES + " SELECT * FROM silver_categories"
+
+DIM_PRODUCT_CATEGORY_SQL = "WITH " + _CATEGORIES + """
+SELECT category_key, CategoryID AS src_category_id, CategoryName, ParentCategory, datasource
+FROM silver_categories WHERE NOT is_quarantined"""
+
+PUBLISH_GOLD_SQL = "WITH " + _ORDERS + "," + _LINES + "," + _FACT.split(",\ncal_fact")[0] + \
+    "," + _CUSTOMERS + "," + _PRODUCTS + "," + _CATEGORIES + """
+SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dim_customer) AS row_count
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_product_category', (SELECT count(*) FROM silver_categories
+                                          WHERE NOT is_quarantined)
+UNION ALL SELECT 'dim_date', 1461
+UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact)"""
+
+EXPECTATION_REPORT_SQL = "WITH " + _ORDERS + "," + _LINES + "," + \
+    _FACT.split(",\ncal_fact")[0] + "," + _CUSTOMERS + "," + _PRODUCTS + "," + _CATEGORIES + """
+SELECT 'dim_customer' AS table_name, 'valid_key' AS rule_name, 'drop' AS action,
+       (SELECT count(*) FROM dim_customer) AS input_rows, 0 AS violations
+UNION ALL SELECT 'dim_customer', 'valid_email', 'drop', (SELECT count(*) FROM dim_customer),
+       (SELECT count(*) FROM dim_customer WHERE Email IS NULL)
+UNION ALL SELECT 'dim_product', 'valid_key', 'drop', (SELECT count(*) FROM dim_product), 0
+UNION ALL SELECT 'dim_product', 'positive_price', 'drop', (SELECT count(*) FROM dim_product),
+       (SELECT count(*) FROM dim_product WHERE NOT coalesce(Price > 0, false))
+UNION ALL SELECT 'dim_product_category', 'valid_key', 'drop',
+       (SELECT count(*) FROM silver_categories WHERE NOT is_quarantined), 0
+UNION ALL SELECT 'fact_orders', 'valid_order', 'drop', (SELECT count(*) FROM fact), 0
+UNION ALL SELECT 'fact_orders', 'valid_customer', 'drop', (SELECT count(*) FROM fact), 0
+UNION ALL SELECT 'fact_orders', 'positive_amount', 'warn', (SELECT count(*) FROM fact),
+       (SELECT count(*) FROM fact WHERE NOT coalesce(LineTotal > 0, false))"""
+
+# ---- two-run customer history in detail -------------------------------------------------
+_TWO_RUN_CUSTOMER_ROWS = _CUSTOMERS.split("dim_customer AS")[0] + f"""
+run1 AS ({_latest('cust_std', 'customer_key', _CUST_ORDER, "ModifiedDate <= DATE '2025-01-01'")}),
+run2 AS ({_latest('cust_std', 'customer_key', _CUST_ORDER, "ModifiedDate >= DATE '2025-01-01'")}),
+changed AS (SELECT n.customer_key FROM run2 n JOIN run1 o USING (customer_key)
+            WHERE {_changed(_CUST_TRACKED)}),
+history AS (
+  SELECT *, {_CUST_FLAG} AS is_quarantined,
+         customer_key NOT IN (SELECT customer_key FROM changed) AS is_current,
+         TIMESTAMP '2025-01-01 02:00:00' AS inserted_date,
+         CASE WHEN customer_key IN (SELECT customer_key FROM changed)
+              THEN TIMESTAMP '2026-01-01 02:00:00' ELSE TIMESTAMP '2025-01-01 02:00:00' END
+           AS modified_date
+  FROM run1
+  UNION ALL
+  SELECT *, {_CUST_FLAG}, true, TIMESTAMP '2026-01-01 02:00:00', TIMESTAMP '2026-01-01 02:00:00'
+  FROM run2 WHERE customer_key NOT IN (SELECT customer_key FROM run1)
+     OR customer_key IN (SELECT customer_key FROM changed))"""
+
+SCD2_KEY_HISTORY_SQL = "WITH " + _TWO_RUN_CUSTOMER_ROWS + """
+SELECT customer_key, City, is_current, inserted_date, modified_date FROM history
+WHERE starts_with(customer_key, 'A-CU-000000000') ORDER BY customer_key, inserted_date"""
+
+CUSTOMER_VERSION_AS_OF_SQL = "WITH " + _TWO_RUN_CUSTOMER_ROWS + """
+SELECT customer_key, FirstName, LastName, Email, Phone, Address, City, State, ZipCode,
+       is_quarantined, inserted_date FROM history
+WHERE inserted_date <= TIMESTAMP '2026-01-01 01:00:00'
+  AND (is_current OR modified_date > TIMESTAMP '2026-01-01 01:00:00')"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.model import SOURCE_TABLES
@@ -95,13 +95,12 @@ def source_batches(sources: SourceSystem, reviews: DataFrame | None,
 
 def apply_two_runs(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame | None,
                    first_run: datetime, second_run: datetime, boundary: date,
-                   entities=None) -> SilverTables | None:
+                   entities=None) -> None:
     """Run 1 over rows dated on or before ``boundary``, run 2 over rows on or after it."""
     run_silver(warehouse, source_batches(sources.at(boundary), reviews, None, entities),
                first_run)
     run_silver(warehouse, source_batches(sources.at(None), reviews, boundary, entities),
                second_run)
-    return None
 
 
 # ---- nightly backfill ------------------------------------------------------------
@@ -143,7 +142,6 @@ def nightly_backfill(sources: SourceSystem, reviews: DataFrame, first_night: dat
     lists and reviews are read whole each night. Per night: deduplicate within the
     batch, then type-2 merge, insert-only, or replace, at N ``run_hour``:00 UTC.
     """
-    spark = sources.spark
     entity = sources.entity
     run = _run_time("night", run_hour)
 

@@ -34,6 +34,15 @@ CASES = [
     (jobs.quarantine_counts_job, ref.QUARANTINE_COUNTS_SQL, False),
     (jobs.scd2_version_counts_job, ref.SCD2_VERSION_COUNTS_SQL, False),
     (jobs.table_row_counts_job, ref.TABLE_ROW_COUNTS_SQL, False),
+    (jobs.fact_orders_job, ref.FACT_ORDERS_SQL, False),
+    (jobs.dim_customer_job, ref.DIM_CUSTOMER_SQL, False),
+    (jobs.dim_product_job, ref.DIM_PRODUCT_SQL, False),
+    (jobs.dim_product_category_job, ref.DIM_PRODUCT_CATEGORY_SQL, False),
+    (jobs.silver_product_categories_job, ref.SILVER_PRODUCT_CATEGORIES_SQL, False),
+    (jobs.publish_gold_job, ref.PUBLISH_GOLD_SQL, False),
+    (jobs.expectation_report_job, ref.EXPECTATION_REPORT_SQL, False),
+    (jobs.scd2_key_history_job, ref.SCD2_KEY_HISTORY_SQL, True),
+    (jobs.customer_version_as_of_job, ref.CUSTOMER_VERSION_AS_OF_SQL, False),
 ]
 
 
