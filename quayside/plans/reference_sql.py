@@ -421,3 +421,165 @@ SELECT customer_key, FirstName, LastName, Email, Phone, Address, City, State, Zi
        is_quarantined, inserted_date FROM history
 WHERE inserted_date <= TIMESTAMP '2026-01-01 01:00:00'
   AND (is_current OR modified_date > TIMESTAMP '2026-01-01 01:00:00')"""
+
+
+# ---- two-run silver contents -------------------------------------------------------------
+SILVER_CUSTOMERS_SQL = "WITH " + _TWO_RUN_CUSTOMER_ROWS + """
+SELECT CustomerID, FirstName, LastName, Email, Phone, Address, City, State, ZipCode,
+       CreatedDate AS src_created_date, ModifiedDate AS src_modified_date, datasource,
+       customer_key, is_quarantined, inserted_date, modified_date, is_current FROM history"""
+
+_PROD_FLAG = ("(ProductID IS NULL OR trim(ProductID, ' ') = '' OR ProductName IS NULL "
+              "OR trim(ProductName, ' ') = '' OR Price IS NULL OR Price <= 0)")
+
+SILVER_PRODUCTS_SQL = "WITH " + _PRODUCTS.split("dim_product AS")[0] + f"""
+p1 AS ({_latest('prod_std', 'product_key', _PROD_ORDER, "ModifiedDate <= DATE '2025-01-01'")}),
+p2 AS ({_latest('prod_std', 'product_key', _PROD_ORDER, "ModifiedDate >= DATE '2025-01-01'")}),
+p_changed AS (SELECT n.product_key FROM p2 n JOIN p1 o USING (product_key)
+              WHERE {_changed(_PROD_TRACKED)}),
+history AS (
+  SELECT *, product_key NOT IN (SELECT product_key FROM p_changed) AS is_current,
+         TIMESTAMP '2025-01-01 02:00:00' AS inserted_date,
+         CASE WHEN product_key IN (SELECT product_key FROM p_changed)
+              THEN TIMESTAMP '2026-01-01 02:00:00' ELSE TIMESTAMP '2025-01-01 02:00:00' END
+           AS modified_date FROM p1
+  UNION ALL
+  SELECT *, true, TIMESTAMP '2026-01-01 02:00:00', TIMESTAMP '2026-01-01 02:00:00' FROM p2
+  WHERE product_key NOT IN (SELECT product_key FROM p1)
+     OR product_key IN (SELECT product_key FROM p_changed))
+SELECT ProductID, ProductName, Category, SubCategory, Price, StockQty, Supplier,
+       CreatedDate AS src_created_date, ModifiedDate AS src_modified_date, datasource,
+       product_key, {_PROD_FLAG} AS is_quarantined, inserted_date, modified_date, is_current
+FROM history"""
+
+_ORD_TIE = ("OrderID NULLS FIRST, CustomerID NULLS FIRST, OrderDate NULLS FIRST, "
+            "ShipDate NULLS FIRST, Status NULLS FIRST, TotalAmount NULLS FIRST, "
+            "PaymentMethod NULLS FIRST, ShippingAddress NULLS FIRST, InsertDate NULLS FIRST, "
+            "datasource NULLS FIRST")
+
+SILVER_ORDERS_SQL = "WITH " + _ORDERS + f"""
+, o1 AS ({_latest('ord_keyed', 'order_key', _ORD_TIE, "ModifiedDate <= DATE '2025-01-01'")}),
+o2 AS ({_latest('ord_keyed', 'order_key', _ORD_TIE, "ModifiedDate >= DATE '2025-01-01'")}),
+silver AS (
+  SELECT *, TIMESTAMP '2025-01-01 02:00:00' AS ts FROM o1
+  UNION ALL
+  SELECT *, TIMESTAMP '2026-01-01 02:00:00' FROM o2
+  WHERE order_key NOT IN (SELECT order_key FROM o1))
+SELECT OrderID, CustomerID, OrderDate, ShipDate, Status, TotalAmount, PaymentMethod,
+       ShippingAddress, InsertDate AS src_insert_date, ModifiedDate AS src_modified_date,
+       datasource, order_key, concat_ws('-', CustomerID, datasource) AS FK_CustomerKey,
+       (OrderID IS NULL OR trim(OrderID, ' ') = '' OR CustomerID IS NULL
+        OR trim(CustomerID, ' ') = '' OR OrderDate IS NULL) AS is_quarantined,
+       ts AS inserted_date, ts AS modified_date, true AS is_current
+FROM silver"""
+
+SILVER_ORDER_ITEMS_SQL = """
+WITH rows AS (
+  SELECT OrderItemID, OrderID, ProductID, Quantity, UnitPrice,
+         CAST(Discount AS DECIMAL(10,6)) AS Discount, LineTotal, InsertDate,
+         'store-a' AS datasource FROM a_order_items
+  UNION ALL
+  SELECT DetailID, OrdID, ProdID, Qty, Price, CAST(DiscountPct * 0.01 AS DECIMAL(10,6)), Amount,
+         CreateDt, 'store-b' FROM b_order_details),
+keyed AS (SELECT *, concat_ws('-', OrderItemID, datasource) AS order_item_key FROM rows),
+r1 AS (SELECT *, TIMESTAMP '2025-01-01 02:00:00' AS ts FROM keyed
+       WHERE InsertDate <= DATE '2025-01-01'),
+silver AS (
+  SELECT * FROM r1
+  UNION ALL
+  SELECT *, TIMESTAMP '2026-01-01 02:00:00' FROM keyed
+  WHERE InsertDate >= DATE '2025-01-01' AND order_item_key NOT IN (SELECT order_item_key FROM r1))
+SELECT OrderItemID, OrderID, ProductID, Quantity, UnitPrice, Discount, LineTotal,
+       InsertDate AS src_insert_date, datasource, order_item_key,
+       concat_ws('-', OrderID, datasource) AS FK_OrderKey,
+       concat_ws('-', ProductID, datasource) AS FK_ProductKey,
+       (OrderItemID IS NULL OR trim(OrderItemID, ' ') = '' OR OrderID IS NULL
+        OR trim(OrderID, ' ') = '' OR ProductID IS NULL OR trim(ProductID, ' ') = ''
+        OR Quantity IS NULL OR Quantity <= 0) AS is_quarantined,
+       ts AS inserted_date, ts AS modified_date, true AS is_current
+FROM silver"""
+
+# ---- ingestion counts ----------------------------------------------------------------------
+_WATERMARKS = """
+latest AS (
+  SELECT data_source, tablename,
+         CAST(max(loaddate) AT TIME ZONE 'UTC' AS DATE) AS since
+  FROM load_log GROUP BY ALL)"""
+
+
+def _copied(ds: str, table: str, source: str, column: str | None) -> str:
+    if column is None:
+        return f"SELECT '{ds}' AS data_source, '{table}' AS tablename, count(*) AS n, '' AS wm " \
+               f"FROM {source}"
+    return (f"SELECT '{ds}' AS data_source, '{table}' AS tablename, count(*) AS n, "
+            f"'{column}' AS wm FROM {source} "
+            f"WHERE {column} >= coalesce((SELECT since FROM latest WHERE data_source = '{ds}' "
+            f"AND tablename = '{table}'), DATE '1900-01-01')")
+
+
+INGEST_BY_CONFIG_SQL = "WITH " + _WATERMARKS + ", copied AS (" + " UNION ALL ".join([
+    _copied("store-a", "dbo.customers", "a_customers", "ModifiedDate"),
+    _copied("store-a", "dbo.products", "a_products", "ModifiedDate"),
+    _copied("store-a", "dbo.orders", "a_orders", "ModifiedDate"),
+    _copied("store-a", "dbo.order_items", "a_order_items", "InsertDate"),
+    _copied("store-a", "dbo.product_categories", "a_product_categories", None),
+    _copied("store-b", "dbo.customer_info", "b_customer_info", "UpdateDt"),
+    _copied("store-b", "dbo.product_catalog", "b_product_catalog", "UpdateDt"),
+    _copied("store-b", "dbo.order_log", "b_order_log", "UpdateDt"),
+    _copied("store-b", "dbo.order_details", "b_order_details", "CreateDt"),
+    _copied("store-b", "dbo.product_categories", "b_product_categories", None),
+]) + """)
+SELECT (SELECT max(id) FROM load_log) + row_number() OVER (ORDER BY data_source, tablename)
+         AS id, data_source, tablename, CAST(n AS INTEGER) AS numberofrowscopied,
+       wm AS watermarkcolumnname, TIMESTAMPTZ '2026-01-01 02:00:00+00' AS loaddate
+FROM copied"""
+
+ARCHIVE_SNAPSHOT_SQL = """
+SELECT *, 'store-a' AS datasource, DATE '2026-01-01' AS archive_date FROM a_customers
+WHERE ModifiedDate >= DATE '2025-12-15'"""
+
+# ---- monitoring ---------------------------------------------------------------------------
+LATE_ARRIVING_LINES_SQL = f"""
+WITH {_ORDERS},
+lines AS (
+  SELECT DISTINCT *, 'store-a' AS datasource FROM a_order_items
+  UNION ALL
+  SELECT DISTINCT DetailID, OrdID, ProdID, Qty, Price, DiscountPct, Amount, CreateDt, 'store-b'
+  FROM b_order_details)
+SELECT l.datasource, l.OrderItemID, l.OrderID, o.OrderDate, l.InsertDate,
+       CAST(l.InsertDate - o.OrderDate AS INTEGER) AS lag_days
+FROM lines l JOIN ord o ON l.datasource = o.datasource AND l.OrderID = o.OrderID
+WHERE l.InsertDate - o.OrderDate > 7"""
+
+TOP_PRODUCTS_APPROX_SQL = _GOLD + """
+, counts AS (SELECT datasource, FK_ProductKey AS product_key, count(*) AS lines FROM fact
+             GROUP BY ALL)
+SELECT datasource, product_key, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY datasource ORDER BY lines DESC, product_key) AS r
+  FROM counts) WHERE r <= 10 ORDER BY datasource, lines DESC, product_key"""
+
+CATEGORY_TREE_SQL = """
+WITH RECURSIVE cat AS (
+  SELECT CategoryID AS id, CategoryName AS name, ParentCategory AS parent,
+         'store-a' AS ds FROM a_product_categories
+  UNION ALL SELECT CatID, CatName, ParentCat, 'store-b' FROM b_product_categories),
+walk(start_id, ds, cur_id, parent, depth, path, seen) AS (
+  SELECT id, ds, id, parent, 0, name, [id] FROM cat
+  UNION ALL
+  SELECT w.start_id, w.ds, c.id, c.parent, w.depth + 1, c.name || ' > ' || w.path,
+         list_append(w.seen, c.id)
+  FROM walk w JOIN cat c ON c.ds = w.ds AND c.id = w.parent
+  WHERE NOT list_contains(w.seen, c.id)),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds, start_id ORDER BY depth DESC)
+                 AS r FROM walk) WHERE r = 1),
+ends AS (
+  SELECT l.*, p.id IS NOT NULL AS parent_found,
+         coalesce(list_contains(l.seen, l.parent), false) AS cyclic
+  FROM last l LEFT JOIN cat p ON p.ds = l.ds AND p.id = l.parent)
+SELECT concat_ws('-', start_id, ds) AS category_key,
+       CASE WHEN cyclic THEN NULL ELSE concat_ws('-', cur_id, ds) END AS root_key,
+       CASE WHEN cyclic THEN NULL ELSE depth END AS depth,
+       CASE WHEN cyclic THEN NULL ELSE path END AS path,
+       cyclic OR (parent IS NOT NULL AND NOT parent_found) AS broken
+FROM ends"""

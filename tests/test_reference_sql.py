@@ -43,6 +43,15 @@ CASES = [
     (jobs.expectation_report_job, ref.EXPECTATION_REPORT_SQL, False),
     (jobs.scd2_key_history_job, ref.SCD2_KEY_HISTORY_SQL, True),
     (jobs.customer_version_as_of_job, ref.CUSTOMER_VERSION_AS_OF_SQL, False),
+    (jobs.silver_customers_job, ref.SILVER_CUSTOMERS_SQL, False),
+    (jobs.silver_products_job, ref.SILVER_PRODUCTS_SQL, False),
+    (jobs.silver_orders_job, ref.SILVER_ORDERS_SQL, False),
+    (jobs.silver_order_items_job, ref.SILVER_ORDER_ITEMS_SQL, False),
+    (jobs.ingest_by_config_job, ref.INGEST_BY_CONFIG_SQL, False),
+    (jobs.archive_snapshot_job, ref.ARCHIVE_SNAPSHOT_SQL, False),
+    (jobs.late_arriving_lines_job, ref.LATE_ARRIVING_LINES_SQL, False),
+    (jobs.top_products_approx_job, ref.TOP_PRODUCTS_APPROX_SQL, True),
+    (jobs.category_tree_job, ref.CATEGORY_TREE_SQL, False),
 ]
 
 
