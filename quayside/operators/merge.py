@@ -58,16 +58,26 @@ def merge_scd2(target: DataFrame | None, batch: DataFrame, key_column: str,
     One full outer join of current rows and batch emits one or two rows per key;
     expired history passes through without a shuffle.
     """
-    stamped = add_audit_columns(batch, run_ts)
     if target is None:
+        return add_audit_columns(batch, run_ts)
+    history = target.filter(~F.col("is_current")).select(*batch.columns, *AUDIT_COLUMNS)
+    changes = merge_scd2_current(target.filter(F.col("is_current")), batch, key_column,
+                                 compare_columns, run_ts, null_safe)
+    return history.unionByName(changes)
+
+
+def merge_scd2_current(current: DataFrame | None, batch: DataFrame, key_column: str,
+                       compare_columns: list[str], run_ts: datetime,
+                       null_safe: bool = False) -> DataFrame:
+    """The merge's effect on the current rows: every row that is current afterwards,
+    plus the rows this run expires. Expired history is neither read nor needed.
+    """
+    stamped = add_audit_columns(batch, run_ts)
+    if current is None:
         return stamped
     columns = list(stamped.columns)
-    missing = set(columns).symmetric_difference(target.columns)
-    if missing:
-        raise ValueError(f"batch and history differ in columns: {sorted(missing)}")
-
-    history = target.filter(~F.col("is_current"))
-    current = target.filter(F.col("is_current")).select(
+    current = current.select(*columns)
+    current = current.select(
         *[F.col(f"`{c}`").alias(f"t__{c}") for c in columns], F.lit(True).alias("t__hit"))
     incoming = stamped.select(
         *[F.col(f"`{c}`").alias(f"b__{c}") for c in columns], F.lit(True).alias("b__hit"))
@@ -93,8 +103,7 @@ def merge_scd2(target: DataFrame | None, batch: DataFrame, key_column: str,
     emitted = F.filter(
         F.array(F.when(has_old, old_row), F.when(has_new & (~has_old | changed), new_row)),
         lambda r: r.isNotNull())
-    merged = joined.select(F.explode(emitted).alias("r")).select("r.*")
-    return history.unionByName(merged)
+    return joined.select(F.explode(emitted).alias("r")).select("r.*")
 
 
 def _version_flags(key_column: str, compare_columns: list[str], null_safe: bool):

@@ -145,13 +145,13 @@ def _two_run_silver(spark, source_dir, entities, purpose) -> Warehouse:
 
 
 def silver_customers_job(spark, source_dir):
-    return _two_run_silver(spark, source_dir, ["customers"], "silver-customers") \
-        .table(S.SILVER, "customers")
+    wh = _two_run_silver(spark, source_dir, ["customers"], "silver-customers")
+    return S.stored_table(wh, "customers")
 
 
 def silver_products_job(spark, source_dir):
-    return _two_run_silver(spark, source_dir, ["products"], "silver-products") \
-        .table(S.SILVER, "products")
+    wh = _two_run_silver(spark, source_dir, ["products"], "silver-products")
+    return S.stored_table(wh, "products")
 
 
 def silver_orders_job(spark, source_dir):
@@ -178,27 +178,27 @@ def silver_product_reviews_job(spark, source_dir):
 
 def table_row_counts_job(spark, source_dir):
     wh = _two_run_silver(spark, source_dir, list(SILVER_TABLES), "row-counts")
-    return monitoring.table_row_counts({t: wh.table(S.SILVER, t) for t in SILVER_TABLES})
+    return monitoring.table_row_counts({t: S.stored_table(wh, t) for t in SILVER_TABLES})
 
 
 def quarantine_counts_job(spark, source_dir):
     wh = _two_run_silver(spark, source_dir, ["customers"], "quarantine-counts")
-    return monitoring.quarantine_counts(wh.table(S.SILVER, "customers"))
+    return monitoring.quarantine_counts(S.stored_table(wh, "customers"))
 
 
 def scd2_version_counts_job(spark, source_dir):
     wh = _two_run_silver(spark, source_dir, ["customers"], "version-counts")
-    return monitoring.version_counts(wh.table(S.SILVER, "customers"))
+    return monitoring.version_counts(S.stored_table(wh, "customers"))
 
 
 def scd2_key_history_job(spark, source_dir, prefix: str = "A-CU-000000000"):
     wh = _two_run_silver(spark, source_dir, ["customers"], "key-history")
-    return monitoring.key_history(wh.table(S.SILVER, "customers"), prefix)
+    return monitoring.key_history(S.stored_table(wh, "customers"), prefix)
 
 
 def customer_version_as_of_job(spark, source_dir, as_of=utc(2026, 1, 1, 1)):
     wh = _two_run_silver(spark, source_dir, ["customers"], "customer-as-of")
-    return monitoring.customer_as_of(version_as_of(wh.table(S.SILVER, "customers"), as_of))
+    return monitoring.customer_as_of(version_as_of(S.stored_table(wh, "customers"), as_of))
 
 
 # ---- gold tables ----------------------------------------------------------------------------
@@ -400,7 +400,10 @@ def daily_refresh_replay_job(spark, source_dir, first_night=date(2024, 1, 2),
     silver = refresh.nightly_backfill(src, _reviews(spark, source_dir), first_night,
                                       last_night)
     for name, table in silver.as_dict().items():
-        wh.replace(S.SILVER, name, table)
+        if name in ("customers", "products"):
+            S.write_history(wh, name, table)
+        else:
+            wh.replace(S.SILVER, name, table)
     wh.replace(ingest.AUDIT, "load_log", refresh.nightly_load_log(src, first_night, last_night))
     return _counts(wh, S.SILVER, SILVER_TABLES)
 

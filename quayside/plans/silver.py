@@ -22,7 +22,7 @@ from quayside.model import (
     CATEGORIES_TO_CDM, CUSTOMER_INFO_TO_CDM, ORDER_DETAILS_TO_CDM, ORDER_LOG_TO_CDM,
     PRODUCT_CATALOG_TO_CDM, STORE_A, STORE_B)
 from quayside.operators.dedup import deduplicate
-from quayside.operators.merge import merge_insert_only, merge_scd2
+from quayside.operators.merge import merge_insert_only, merge_scd2, merge_scd2_current
 from quayside.session import run_concurrently
 from quayside.warehouse import Warehouse
 
@@ -185,6 +185,50 @@ def update_product_reviews(current: DataFrame | None, batch: DataFrame) -> DataF
 
 
 # ---- persisting -------------------------------------------------------------------
+# Type-2 tables are partitioned by version state: "current" holds every current row
+# and "expired-<run>" the versions that run expired. A merge reads only "current".
+VERSION_STATE = "version_state"
+CURRENT = "current"
+
+
+def version_state(run_column: str = "modified_date") -> F.Column:
+    """``current``, or the label of the run that expired the version."""
+    return F.when(F.col("is_current"), F.lit(CURRENT)).otherwise(
+        F.concat(F.lit("expired-"), F.date_format(F.col(run_column), "yyyyMMdd'T'HHmmss")))
+
+
+def write_history(warehouse: Warehouse, name: str, history_rows: DataFrame) -> None:
+    """Store rows of a type-2 table into their version-state partitions.
+
+    Only the partitions present in ``history_rows`` are replaced; "current" is
+    re-pointed last, so a run that stops early is recomputed from the unchanged
+    current rows and rewrites the same partitions.
+    """
+    warehouse.replace_partitions(SILVER, name,
+                                 history_rows.withColumn(VERSION_STATE, version_state()),
+                                 VERSION_STATE, point_last=CURRENT)
+
+
+def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored silver table with its columns only (no storage partition column)."""
+    table = warehouse.table(SILVER, name)
+    return table.drop(VERSION_STATE) if VERSION_STATE in table.columns else table
+
+
+def current_rows(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """The current rows of a stored type-2 table, read from its "current" partition."""
+    if not warehouse.exists(SILVER, name):
+        return None
+    return warehouse.table(SILVER, name).filter(F.col(VERSION_STATE) == CURRENT) \
+        .drop(VERSION_STATE)
+
+
+def _update_history(warehouse: Warehouse, name: str, batch: DataFrame, key: str,
+                    tracked: list[str], columns: list[str], run_ts: datetime,
+                    null_safe: bool) -> None:
+    changes = merge_scd2_current(current_rows(warehouse, name), batch, key, tracked, run_ts,
+                                 null_safe)
+    write_history(warehouse, name, changes.select(*columns, *AUDIT))
 class SilverBatches:
     """One run's input: both stores' bronze rows per entity, and the review feed.
 
@@ -225,11 +269,13 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
 
     tasks = []
     if batches.customers is not None:
-        tasks.append(lambda: warehouse.replace(SILVER, "customers", update_customers(
-            current("customers"), customers_batch(batches.customers), run_ts, null_safe)))
+        tasks.append(lambda: _update_history(
+            warehouse, "customers", customers_batch(batches.customers), "customer_key",
+            CUSTOMER_TRACKED, CUSTOMER_COLUMNS, run_ts, null_safe))
     if batches.products is not None:
-        tasks.append(lambda: warehouse.replace(SILVER, "products", update_products(
-            current("products"), products_batch(batches.products), run_ts, null_safe)))
+        tasks.append(lambda: _update_history(
+            warehouse, "products", products_batch(batches.products), "product_key",
+            PRODUCT_TRACKED, PRODUCT_COLUMNS, run_ts, null_safe))
     if batches.product_categories is not None:
         tasks.append(lambda: warehouse.replace(
             SILVER, "product_categories", product_categories_batch(batches.product_categories)))
@@ -290,7 +336,7 @@ class SilverTables(TableSet):
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "SilverTables":
-        return cls.lazy(**{n: (lambda n: lambda: warehouse.table(SILVER, n))(n)
+        return cls.lazy(**{n: (lambda n: lambda: stored_table(warehouse, n))(n)
                            for n in SILVER_NAMES})
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Warehouse:
@@ -82,28 +83,69 @@ class Warehouse:
 
     def replace_partition(self, layer: str, table: str, df: DataFrame,
                           column: str, value: str) -> None:
-        """Write ``df`` (without ``column``) as the partition ``column=value``.
+        """Write ``df`` (without ``column``) as the date partition ``column=value``.
 
-        The table is partitioned by ``column``; an existing partition of that value
-        is re-pointed at the new folder, other partitions are untouched.
+        An existing partition of that value is re-pointed at the new folder, even
+        when ``df`` is empty; other partitions are untouched.
         """
         folder = self._new_folder(layer, f"{table}/{column}={value}")
         df.write.mode("error").format("parquet").save(folder)
+        self._create_partitioned(layer, table, df.schema.fields, column, "date")
+        self._point_partition(layer, table, column, value, folder)
+        self.spark.catalog.refreshTable(self.ident(layer, table))
+
+    def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str,
+                           point_last: str | None = None) -> list[str]:
+        """Write ``df`` partitioned by ``column`` and re-point the partitions it holds.
+
+        All rows go to one new folder in one pass; each partition value found there
+        then replaces (or adds) that partition of the table, and partitions ``df``
+        has no rows for are untouched. ``point_last`` names a value to re-point after
+        all others, so a reader of that partition never sees a half-applied write.
+        Returns the partition values written.
+        """
+        folder = self._new_folder(layer, table)
+        df.write.mode("error").format("parquet").partitionBy(column).save(folder)
+        fields = [f for f in df.schema.fields if f.name != column]
+        self._create_partitioned(layer, table, fields, column,
+                                 df.schema[column].dataType.simpleString())
+        order = sorted(self._partition_values(folder, column),
+                       key=lambda v: (v == point_last, v))
+        for value in order:
+            self._point_partition(layer, table, column, value, f"{folder}/{column}={value}")
+        self.spark.catalog.refreshTable(self.ident(layer, table))
+        return order
+
+    def _create_partitioned(self, layer: str, table: str, fields, column: str,
+                            column_type: str) -> None:
+        if self.exists(layer, table):
+            return
+        self._ensure_database(layer)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields
+                         if f.name != column)
+        self.spark.sql(
+            f"CREATE TABLE {self.ident(layer, table)} ({cols}, `{column}` {column_type}) "
+            f"USING parquet PARTITIONED BY (`{column}`) "
+            f"LOCATION '{self.root}/{layer}/{table.replace('__', '/')}'")
+
+    def _point_partition(self, layer: str, table: str, column: str, value: str,
+                         folder: str) -> None:
         ident = self.ident(layer, table)
-        if not self.exists(layer, table):
-            self._ensure_database(layer)
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                             for f in df.schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE {ident} ({cols}, `{column}` date) USING parquet "
-                f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{layer}/{table}'")
         spec = f"(`{column}` = '{value}')"
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
         if f"{column}={value}" in existing:
             self.spark.sql(f"ALTER TABLE {ident} PARTITION {spec} SET LOCATION '{folder}'")
         else:
             self.spark.sql(f"ALTER TABLE {ident} ADD PARTITION {spec} LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(ident)
+
+    def _partition_values(self, folder: str, column: str) -> list[str]:
+        """The ``column=value`` subfolders a partitioned write created (names only)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{column}="
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
     def _point(self, layer: str, table: str, folder: str,
                partition_by: list[str] | None) -> None:
