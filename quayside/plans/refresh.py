@@ -106,8 +106,9 @@ def apply_two_runs(warehouse: Warehouse, sources: SourceSystem, reviews: DataFra
 # ---- nightly backfill ------------------------------------------------------------
 def _night_of(watermark: str, first_night: date) -> F.Column:
     """The night whose extract reads a row: the day after its watermark date, or the
-    first night for rows dated before it."""
-    return F.greatest(F.lit(first_night), F.date_add(F.col(watermark), 1))
+    first night for rows dated before it; NULL (never read) without a watermark."""
+    return F.when(F.col(watermark).isNotNull(),
+                  F.greatest(F.lit(first_night), F.date_add(F.col(watermark), 1)))
 
 
 def _run_time(night_col: str, hour: int) -> F.Column:
