@@ -402,6 +402,8 @@ def daily_refresh_replay_job(spark, source_dir, first_night=date(2024, 1, 2),
     for name, table in silver.as_dict().items():
         if name in ("customers", "products"):
             S.write_history(wh, name, table)
+        elif name in S.BUCKETS:
+            wh.append(S.SILVER, name, table, **S.BUCKETS[name])
         else:
             wh.replace(S.SILVER, name, table)
     wh.replace(ingest.AUDIT, "load_log", refresh.nightly_load_log(src, first_night, last_night))

@@ -185,6 +185,10 @@ def update_product_reviews(current: DataFrame | None, batch: DataFrame) -> DataF
 
 
 # ---- persisting -------------------------------------------------------------------
+# Insert-only tables are bucketed on the key of the fact join, so building the fact
+# joins orders and lines bucket by bucket without a shuffle, and the insert-only
+# merge of orders shuffles only the incoming batch.
+BUCKETS = {"orders": {"bucket_by": "order_key"}, "order_items": {"bucket_by": "FK_OrderKey"}}
 # Type-2 tables are partitioned by version state: "current" holds every current row
 # and "expired-<run>" the versions that run expired. A merge reads only "current".
 VERSION_STATE = "version_state"
@@ -281,10 +285,11 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
             SILVER, "product_categories", product_categories_batch(batches.product_categories)))
     if batches.orders is not None:
         tasks.append(lambda: warehouse.append(SILVER, "orders", update_orders(
-            current("orders"), orders_batch(batches.orders), run_ts)))
+            current("orders"), orders_batch(batches.orders), run_ts), **BUCKETS["orders"]))
     if batches.order_items is not None:
         tasks.append(lambda: warehouse.append(SILVER, "order_items", update_order_items(
-            current("order_items"), order_items_batch(batches.order_items), run_ts)))
+            current("order_items"), order_items_batch(batches.order_items), run_ts),
+            **BUCKETS["order_items"]))
     if batches.product_reviews is not None:
         tasks.append(lambda: warehouse.append(SILVER, "product_reviews", update_product_reviews(
             current("product_reviews"), product_reviews_batch(batches.product_reviews, run_ts))))

@@ -71,8 +71,19 @@ class Warehouse:
         self._point(layer, table, folder, partition_by)
         return folder
 
-    def append(self, layer: str, table: str, df: DataFrame) -> None:
-        """Add the rows of ``df``; creates the table on first use."""
+    def append(self, layer: str, table: str, df: DataFrame, bucket_by: str | None = None,
+               buckets: int | None = None) -> None:
+        """Add the rows of ``df``; creates the table on first use.
+
+        With ``bucket_by`` the table is hash-bucketed on that column (``buckets``
+        buckets, by default the session's shuffle partition count): joins on the
+        column then read matching buckets side by side without shuffling the
+        table. Each append is first repartitioned to the buckets, so it adds one
+        file per bucket.
+        """
+        if bucket_by is not None:
+            self._append_bucketed(layer, table, df, bucket_by, buckets)
+            return
         if not self.exists(layer, table):
             self.replace(layer, table, df)
             return
@@ -81,6 +92,26 @@ class Warehouse:
             .save(self.location(layer, table))
         self.spark.catalog.refreshTable(self.ident(layer, table))
 
+    def _append_bucketed(self, layer: str, table: str, df: DataFrame, column: str,
+                         buckets: int | None) -> None:
+        ident = self.ident(layer, table)
+        exists = self.exists(layer, table)
+        if exists:
+            spec = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()
+            info = {r[0]: r[1] for r in spec}
+            n = int(info.get("Num Buckets", buckets or 0))
+            df = df.select(*self.table(layer, table).columns)
+        else:
+            self._ensure_database(layer)
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = (df.repartition(n, column).write.format("parquet")
+                  .bucketBy(n, column).sortBy(column))
+        if exists:
+            writer.mode("append").saveAsTable(ident)
+        else:
+            writer.option("path", self._new_folder(layer, table)).saveAsTable(ident)
+        self.spark.catalog.refreshTable(ident)
+
     def replace_partition(self, layer: str, table: str, df: DataFrame,
                           column: str, value: str) -> None:
         """Write ``df`` (without ``column``) as the date partition ``column=value``.
