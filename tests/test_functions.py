@@ -1,4 +1,7 @@
-"""Column helpers: the basic cases plus edge cases (blank text, tabs, NULLs, decimals)."""
+"""Column helpers: the basic cases plus edge cases (blank text, tabs, NULLs, decimals).
+
+Names, IDs and e-mail addresses below are made up for the tests.
+"""
 
 from decimal import Decimal
 

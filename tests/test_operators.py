@@ -1,4 +1,4 @@
-"""Dedup, merges, history replay and hierarchy resolution."""
+"""Dedup, merges, history replay and hierarchy resolution (on rows made up for the tests)."""
 
 import random
 from datetime import date
