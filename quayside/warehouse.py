@@ -126,22 +126,29 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.ident(layer, table))
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str,
-                           point_last: str | None = None) -> list[str]:
+                           point_last: str | None = None,
+                           also_empty: list[str] | None = None) -> list[str]:
         """Write ``df`` partitioned by ``column`` and re-point the partitions it holds.
 
         All rows go to one new folder in one pass; each partition value found there
         then replaces (or adds) that partition of the table, and partitions ``df``
-        has no rows for are untouched. ``point_last`` names a value to re-point after
+        has no rows for are untouched, except the values in ``also_empty``, which are
+        re-pointed at an empty folder. ``point_last`` names a value to re-point after
         all others, so a reader of that partition never sees a half-applied write.
-        Returns the partition values written.
+        Returns the partition values replaced.
         """
         folder = self._new_folder(layer, table)
         df.write.mode("error").format("parquet").partitionBy(column).save(folder)
         fields = [f for f in df.schema.fields if f.name != column]
         self._create_partitioned(layer, table, fields, column,
                                  df.schema[column].dataType.simpleString())
-        order = sorted(self._partition_values(folder, column),
-                       key=lambda v: (v == point_last, v))
+        written = self._partition_values(folder, column)
+        empty = sorted(set(also_empty or []) - set(written))
+        if empty:
+            blank = df.sparkSession.createDataFrame([], df.drop(column).schema)
+            for value in empty:
+                blank.write.mode("error").format("parquet").save(f"{folder}/{column}={value}")
+        order = sorted(written + empty, key=lambda v: (v == point_last, v))
         for value in order:
             self._point_partition(layer, table, column, value, f"{folder}/{column}={value}")
         self.spark.catalog.refreshTable(self.ident(layer, table))
