@@ -21,6 +21,7 @@ from quayside.functions.quality import (
     is_blank,
     quarantine_required,
     quarantine_rules,
+    rule_outcomes,
     violated,
 )
 
@@ -29,5 +30,5 @@ __all__ = [
     "normalize_discount", "standardize_strings", "surrogate_key", "tag_source",
     "type_reviews", "union_sources", "Expectation", "apply_expectations",
     "expectation_counts", "expectation_metrics", "is_blank", "quarantine_required",
-    "quarantine_rules", "violated",
+    "quarantine_rules", "rule_outcomes", "violated",
 ]

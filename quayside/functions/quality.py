@@ -88,3 +88,24 @@ def expectation_counts(df: DataFrame, table_name: str,
                       stacked.alias("r")).select(
         "table_name", "r.rule_name", "r.action", "input_rows",
         F.col("r.violations").cast("bigint").alias("violations"))
+
+
+def rule_outcomes(df: DataFrame, table_name: str, rules: list[Expectation],
+                  action: str) -> DataFrame:
+    """Per rule of ``action``: ``table_name, rule_name, input_rows, violations, kept_rows``.
+
+    ``kept_rows`` counts the rows that pass every drop rule of the table, i.e. the
+    rows the published table keeps. One aggregation over the input computes all.
+    """
+    chosen = [r for r in rules if r.action == action]
+    drops = [F.coalesce(F.expr(r.predicate), F.lit(False)) for r in rules if r.action == "drop"]
+    keep = reduce(lambda a, b: a & b, drops) if drops else F.lit(True)
+    agg = df.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(keep).alias("kept_rows"),
+                 *[F.count_if(violated(r)).alias(f"violations__{r.name}") for r in chosen])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(r.name).alias("rule_name"),
+                 F.col(f"violations__{r.name}").alias("violations")) for r in chosen]))
+    return agg.select(F.lit(table_name).alias("table_name"), "input_rows", "kept_rows",
+                      stacked.alias("r")).select(
+        "table_name", "r.rule_name", "input_rows",
+        F.col("r.violations").cast("bigint").alias("violations"), "kept_rows")

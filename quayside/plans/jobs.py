@@ -483,3 +483,78 @@ def category_tree_job(spark, source_dir):
 def product_category_check_job(spark, source_dir):
     silver = first_load_silver(spark, source_dir)
     return monitoring.product_category_check(silver.products, silver.product_categories)
+
+
+# ---- single operators on the landed tables ------------------------------------------------
+def foreign_keys_job(spark, source_dir):
+    """Both stores' order lines with their computed order and product keys."""
+    lines = _conformed_lines(_sources(spark, source_dir))
+    out = conform.foreign_key(conform.foreign_key(lines, "OrderID", "FK_OrderKey"),
+                              "ProductID", "FK_ProductKey")
+    return out.select("OrderItemID", "OrderID", "ProductID", "datasource", "FK_OrderKey",
+                      "FK_ProductKey")
+
+
+def normalize_discount_job(spark, source_dir):
+    """Store B's percentage discounts as exact fractions, beside the original."""
+    details = _sources(spark, source_dir).read(STORE_B, "dbo.order_details")
+    renamed = conform.cdm_rename(details.withColumn("DiscountPct_source", F.col("DiscountPct")),
+                                 ORDER_DETAILS_TO_CDM)
+    return conform.normalize_discount(renamed).select(
+        "OrderItemID", F.col("DiscountPct_source").alias("DiscountPct"), "Discount")
+
+
+def cast_columns_job(spark, source_dir):
+    """The review feed with Rating as int and ReviewDate as date (bad values NULL)."""
+    return conform.type_reviews(_reviews(spark, source_dir))
+
+
+def audit_columns_job(spark, source_dir):
+    """Store A customers stamped with the first-load run time."""
+    return conform.add_audit_columns(_sources(spark, source_dir).read(STORE_A, "dbo.customers"),
+                                     FIRST_LOAD_TS)
+
+
+def bronze_roundtrip_job(spark, source_dir):
+    """Store A customers landed as a bronze Parquet extract and read back by name."""
+    wh = _warehouse(spark, "bronze-roundtrip")
+    table = extract.extract_full(_sources(spark, source_dir).read(STORE_A, "dbo.customers"),
+                                 STORE_A)
+    ingest.write_bronze(wh, "store_a__customers", table)
+    return wh.table(ingest.BRONZE, "store_a__customers")
+
+
+def table_overwrite_job(spark, source_dir):
+    """The category list written twice as a named table: the second write replaces the first."""
+    wh = _warehouse(spark, "table-overwrite")
+    batch = S.product_categories_batch(_sources(spark, source_dir).entity("product_categories"))
+    wh.replace(S.SILVER, "product_categories", batch)
+    wh.replace(S.SILVER, "product_categories", wh.table(S.SILVER, "product_categories"))
+    return wh.table(S.SILVER, "product_categories")
+
+
+def current_clean_rows_job(spark, source_dir):
+    """Current, non-quarantined customers of the two-day history, projected for gold."""
+    wh = _two_run_silver(spark, source_dir, ["customers"], "current-clean")
+    return G.dim_customer_input(S.stored_table(wh, "customers"))
+
+
+def _rule_outcomes(spark, source_dir, action: str) -> DataFrame:
+    silver = first_load_silver(spark, source_dir)
+    inputs = G.gold_inputs(silver, FIRST_LOAD_GOLD_TS)
+    parts = [quality.rule_outcomes(inputs[name], name, rules, action)
+             for name, rules in G.GOLD_RULES.items() if any(r.action == action for r in rules)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def expect_or_drop_job(spark, source_dir):
+    """Per drop rule: input rows, rows breaking it, and rows the table keeps after all rules."""
+    return _rule_outcomes(spark, source_dir, "drop")
+
+
+def expect_warn_job(spark, source_dir):
+    """Per warn rule: input rows, rows breaking it (kept and only counted), rows kept."""
+    return _rule_outcomes(spark, source_dir, "warn")

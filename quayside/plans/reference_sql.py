@@ -583,3 +583,66 @@ SELECT concat_ws('-', start_id, ds) AS category_key,
        CASE WHEN cyclic THEN NULL ELSE path END AS path,
        cyclic OR (parent IS NOT NULL AND NOT parent_found) AS broken
 FROM ends"""
+
+
+# ---- single operators -------------------------------------------------------------------------
+FOREIGN_KEYS_SQL = """
+SELECT OrderItemID, OrderID, ProductID, 'store-a' AS datasource,
+       concat_ws('-', OrderID, 'store-a') AS FK_OrderKey,
+       concat_ws('-', ProductID, 'store-a') AS FK_ProductKey FROM a_order_items
+UNION ALL
+SELECT DetailID, OrdID, ProdID, 'store-b', concat_ws('-', OrdID, 'store-b'),
+       concat_ws('-', ProdID, 'store-b') FROM b_order_details"""
+
+NORMALIZE_DISCOUNT_SQL = """
+SELECT DetailID AS OrderItemID, DiscountPct,
+       CAST(DiscountPct * 0.01 AS DECIMAL(10,6)) AS Discount FROM b_order_details"""
+
+CAST_COLUMNS_SQL = r"""
+SELECT nullif(ReviewID, '') AS ReviewID, nullif(ProductID, '') AS ProductID,
+       nullif(CustomerID, '') AS CustomerID,
+       CASE WHEN regexp_matches(Rating, '^\s*[+-]?[0-9]+\s*$')
+            THEN try_cast(regexp_replace(Rating, '^\s+|\s+$', '', 'g') AS INTEGER) END
+         AS Rating,
+       nullif(ReviewText, '') AS ReviewText,
+       CASE WHEN regexp_matches(ReviewDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN try_cast(ReviewDate AS DATE) END AS ReviewDate,
+       nullif(datasource, '') AS datasource
+FROM review_landing"""
+
+AUDIT_COLUMNS_SQL = """
+SELECT *, TIMESTAMP '2026-01-01 02:00:00' AS inserted_date,
+       TIMESTAMP '2026-01-01 02:00:00' AS modified_date, true AS is_current FROM a_customers"""
+
+BRONZE_ROUNDTRIP_SQL = "SELECT *, 'store-a' AS datasource FROM a_customers"
+
+TABLE_OVERWRITE_SQL = SILVER_PRODUCT_CATEGORIES_SQL
+
+CURRENT_CLEAN_ROWS_SQL = "WITH " + _TWO_RUN_CUSTOMER_ROWS + """
+SELECT customer_key, CustomerID AS src_customer_id, FirstName, LastName, Email, Phone, Address,
+       City, State, ZipCode, datasource FROM history
+WHERE is_current AND NOT is_quarantined"""
+
+_RULE_INPUTS = "WITH " + _ORDERS + "," + _LINES + "," + _FACT.split(",\ncal_fact")[0] + "," + \
+    _CUSTOMERS + "," + _PRODUCTS + "," + _CATEGORIES
+
+EXPECT_OR_DROP_SQL = _RULE_INPUTS + """
+, c AS (SELECT count(*) AS n, count(*) FILTER (WHERE Email IS NOT NULL) AS kept,
+               count(*) FILTER (WHERE Email IS NULL) AS bad FROM dim_customer),
+p AS (SELECT count(*) AS n, count(*) FILTER (WHERE coalesce(Price > 0, false)) AS kept,
+             count(*) FILTER (WHERE NOT coalesce(Price > 0, false)) AS bad FROM dim_product),
+k AS (SELECT count(*) AS n FROM silver_categories WHERE NOT is_quarantined),
+f AS (SELECT count(*) AS n FROM fact)
+SELECT 'dim_customer' AS table_name, 'valid_key' AS rule_name, n AS input_rows, 0 AS violations,
+       kept AS kept_rows FROM c
+UNION ALL SELECT 'dim_customer', 'valid_email', n, bad, kept FROM c
+UNION ALL SELECT 'dim_product', 'valid_key', n, 0, kept FROM p
+UNION ALL SELECT 'dim_product', 'positive_price', n, bad, kept FROM p
+UNION ALL SELECT 'dim_product_category', 'valid_key', n, 0, n FROM k
+UNION ALL SELECT 'fact_orders', 'valid_order', n, 0, n FROM f
+UNION ALL SELECT 'fact_orders', 'valid_customer', n, 0, n FROM f"""
+
+EXPECT_WARN_SQL = _RULE_INPUTS + """
+SELECT 'fact_orders' AS table_name, 'positive_amount' AS rule_name, count(*) AS input_rows,
+       count(*) FILTER (WHERE NOT coalesce(LineTotal > 0, false)) AS violations,
+       count(*) AS kept_rows FROM fact"""

@@ -52,6 +52,15 @@ CASES = [
     (jobs.late_arriving_lines_job, ref.LATE_ARRIVING_LINES_SQL, False),
     (jobs.top_products_approx_job, ref.TOP_PRODUCTS_APPROX_SQL, True),
     (jobs.category_tree_job, ref.CATEGORY_TREE_SQL, False),
+    (jobs.foreign_keys_job, ref.FOREIGN_KEYS_SQL, False),
+    (jobs.normalize_discount_job, ref.NORMALIZE_DISCOUNT_SQL, False),
+    (jobs.cast_columns_job, ref.CAST_COLUMNS_SQL, False),
+    (jobs.audit_columns_job, ref.AUDIT_COLUMNS_SQL, False),
+    (jobs.bronze_roundtrip_job, ref.BRONZE_ROUNDTRIP_SQL, False),
+    (jobs.table_overwrite_job, ref.TABLE_OVERWRITE_SQL, False),
+    (jobs.current_clean_rows_job, ref.CURRENT_CLEAN_ROWS_SQL, False),
+    (jobs.expect_or_drop_job, ref.EXPECT_OR_DROP_SQL, False),
+    (jobs.expect_warn_job, ref.EXPECT_WARN_SQL, False),
 ]
 
 
