@@ -646,3 +646,62 @@ EXPECT_WARN_SQL = _RULE_INPUTS + """
 SELECT 'fact_orders' AS table_name, 'positive_amount' AS rule_name, count(*) AS input_rows,
        count(*) FILTER (WHERE NOT coalesce(LineTotal > 0, false)) AS violations,
        count(*) AS kept_rows FROM fact"""
+
+
+# A refresh restarted after stopping between bronze and silver ends as an
+# uninterrupted two-day refresh does.
+REFRESH_RERUN_AFTER_FAILURE_SQL = TABLE_ROW_COUNTS_SQL
+
+# ---- reviews --------------------------------------------------------------------------------
+_REVIEWS = r"""
+rv_typed AS (
+  SELECT nullif(ReviewID, '') AS ReviewID, nullif(ProductID, '') AS ProductID,
+         nullif(CustomerID, '') AS CustomerID,
+         CASE WHEN regexp_matches(Rating, '^\s*[+-]?[0-9]+\s*$')
+              THEN try_cast(regexp_replace(Rating, '^\s+|\s+$', '', 'g') AS INTEGER) END
+           AS Rating,
+         nullif(ReviewText, '') AS ReviewText,
+         CASE WHEN regexp_matches(ReviewDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN try_cast(ReviewDate AS DATE) END AS ReviewDate,
+         nullif(datasource, '') AS datasource
+  FROM review_landing),
+rv_flagged AS (
+  SELECT *, (ReviewID IS NULL OR trim(ReviewID, ' ') = '' OR ProductID IS NULL
+             OR trim(ProductID, ' ') = '' OR CustomerID IS NULL OR trim(CustomerID, ' ') = ''
+             OR Rating IS NULL OR NOT coalesce(Rating BETWEEN 1 AND 5, false)) AS is_quarantined
+  FROM rv_typed),
+silver_reviews AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ReviewID ORDER BY ReviewDate DESC NULLS LAST,
+             ProductID NULLS FIRST, CustomerID NULLS FIRST, Rating NULLS FIRST,
+             ReviewText NULLS FIRST, datasource NULLS FIRST, is_quarantined NULLS FIRST) AS rn
+    FROM rv_flagged) WHERE rn = 1)"""
+
+SILVER_PRODUCT_REVIEWS_SQL = "WITH " + _REVIEWS + """
+SELECT *, TIMESTAMP '2026-01-01 02:00:00' AS inserted_date,
+       TIMESTAMP '2026-01-01 02:00:00' AS modified_date, true AS is_current
+FROM silver_reviews"""
+
+PRODUCT_RATING_SUMMARY_SQL = "WITH " + _REVIEWS + """
+SELECT datasource, ProductID, count(*) AS reviews, avg(Rating) AS avg_rating,
+       min(Rating) AS min_rating, max(Rating) AS max_rating, max(ReviewDate) AS last_review
+FROM silver_reviews WHERE NOT is_quarantined GROUP BY datasource, ProductID"""
+
+# ---- quarantine per table and store (first load) ---------------------------------------------
+QUARANTINE_SUMMARY_SQL = "WITH " + _ORDERS + "," + _LINES + "," + _REVIEWS + "," + \
+    _CATEGORIES + "," + _CUSTOMERS.split("dim_customer AS")[0] + \
+    _PRODUCTS.split("dim_product AS")[0] + f"""
+cust1 AS ({_latest('cust_std', 'customer_key', _CUST_ORDER, 'true')}),
+prod1 AS ({_latest('prod_std', 'product_key', _PROD_ORDER, 'true')})
+SELECT 'customers' AS table_name, datasource, count(*) AS total_rows,
+       count(*) FILTER (WHERE {_CUST_FLAG}) AS quarantined_rows FROM cust1 GROUP BY datasource
+UNION ALL SELECT 'products', datasource, count(*), count(*) FILTER (WHERE {_PROD_FLAG})
+  FROM prod1 GROUP BY datasource
+UNION ALL SELECT 'orders', datasource, count(*), count(*) FILTER (WHERE is_quarantined)
+  FROM ord GROUP BY datasource
+UNION ALL SELECT 'order_items', datasource, count(*), count(*) FILTER (WHERE is_quarantined)
+  FROM line GROUP BY datasource
+UNION ALL SELECT 'product_categories', datasource, count(*),
+  count(*) FILTER (WHERE is_quarantined) FROM silver_categories GROUP BY datasource
+UNION ALL SELECT 'product_reviews', datasource, count(*), count(*) FILTER (WHERE is_quarantined)
+  FROM silver_reviews GROUP BY datasource"""

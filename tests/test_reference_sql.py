@@ -61,6 +61,10 @@ CASES = [
     (jobs.current_clean_rows_job, ref.CURRENT_CLEAN_ROWS_SQL, False),
     (jobs.expect_or_drop_job, ref.EXPECT_OR_DROP_SQL, False),
     (jobs.expect_warn_job, ref.EXPECT_WARN_SQL, False),
+    (jobs.refresh_rerun_after_failure_job, ref.REFRESH_RERUN_AFTER_FAILURE_SQL, False),
+    (jobs.silver_product_reviews_job, ref.SILVER_PRODUCT_REVIEWS_SQL, False),
+    (jobs.product_rating_summary_job, ref.PRODUCT_RATING_SUMMARY_SQL, False),
+    (jobs.quarantine_summary_job, ref.QUARANTINE_SUMMARY_SQL, False),
 ]
 
 
