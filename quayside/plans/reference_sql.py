@@ -705,3 +705,23 @@ UNION ALL SELECT 'product_categories', datasource, count(*),
   count(*) FILTER (WHERE is_quarantined) FROM silver_categories GROUP BY datasource
 UNION ALL SELECT 'product_reviews', datasource, count(*), count(*) FILTER (WHERE is_quarantined)
   FROM silver_reviews GROUP BY datasource"""
+
+
+LOAD_LOG_APPEND_SQL = """
+WITH latest AS (
+  SELECT data_source, tablename, CAST(max(loaddate) AT TIME ZONE 'UTC' AS DATE) AS since
+  FROM load_log GROUP BY ALL),
+copied AS (
+  SELECT 'store-a' AS data_source, 'dbo.orders' AS tablename, count(*) AS n,
+         'ModifiedDate' AS wm FROM a_orders
+  WHERE ModifiedDate >= coalesce((SELECT since FROM latest WHERE data_source = 'store-a'
+                                  AND tablename = 'dbo.orders'), DATE '1900-01-01')
+  UNION ALL
+  SELECT 'store-b', 'dbo.order_details', count(*), 'CreateDt' FROM b_order_details
+  WHERE CreateDt >= coalesce((SELECT since FROM latest WHERE data_source = 'store-b'
+                              AND tablename = 'dbo.order_details'), DATE '1900-01-01'))
+SELECT * FROM load_log
+UNION ALL
+SELECT (SELECT max(id) FROM load_log) + row_number() OVER (ORDER BY data_source, tablename),
+       data_source, tablename, CAST(n AS INTEGER), wm, TIMESTAMPTZ '2026-01-01 02:00:00+00'
+FROM copied"""

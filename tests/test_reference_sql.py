@@ -65,6 +65,7 @@ CASES = [
     (jobs.silver_product_reviews_job, ref.SILVER_PRODUCT_REVIEWS_SQL, False),
     (jobs.product_rating_summary_job, ref.PRODUCT_RATING_SUMMARY_SQL, False),
     (jobs.quarantine_summary_job, ref.QUARANTINE_SUMMARY_SQL, False),
+    (jobs.load_log_append_job, ref.LOAD_LOG_APPEND_SQL, False),
 ]
 
 
