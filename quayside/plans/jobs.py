@@ -401,7 +401,8 @@ def daily_refresh_replay_job(spark, source_dir, first_night=date(2024, 1, 2),
                                       last_night)
     for name, table in silver.as_dict().items():
         if name in ("customers", "products"):
-            S.write_history(wh, name, table)
+            S.write_history(wh, name, table,
+                            expired_label=f"expired-through-{last_night:%Y%m%d}")
         elif name in S.BUCKETS:
             wh.append(S.SILVER, name, table, **S.BUCKETS[name])
         else:

@@ -201,16 +201,20 @@ def version_state(run_column: str = "modified_date") -> F.Column:
         F.concat(F.lit("expired-"), F.date_format(F.col(run_column), "yyyyMMdd'T'HHmmss")))
 
 
-def write_history(warehouse: Warehouse, name: str, history_rows: DataFrame) -> None:
+def write_history(warehouse: Warehouse, name: str, history_rows: DataFrame,
+                  expired_label: str | None = None) -> None:
     """Store rows of a type-2 table into their version-state partitions.
 
     Only the partitions present in ``history_rows`` are replaced; "current" is
     re-pointed last, so a run that stops early is recomputed from the unchanged
-    current rows and rewrites the same partitions.
+    current rows and rewrites the same partitions. ``expired_label`` puts every
+    expired row into one partition of that name (used when a backfill writes the
+    history of many runs at once).
     """
-    warehouse.replace_partitions(SILVER, name,
-                                 history_rows.withColumn(VERSION_STATE, version_state()),
-                                 VERSION_STATE, point_last=CURRENT)
+    state = version_state() if expired_label is None else F.when(
+        F.col("is_current"), F.lit(CURRENT)).otherwise(F.lit(expired_label))
+    rows = history_rows.withColumn(VERSION_STATE, state)
+    warehouse.replace_partitions(SILVER, name, rows, VERSION_STATE, point_last=CURRENT)
 
 
 def stored_table(warehouse: Warehouse, name: str) -> DataFrame:

@@ -149,8 +149,8 @@ class Warehouse:
             for value in empty:
                 blank.write.mode("error").format("parquet").save(f"{folder}/{column}={value}")
         order = sorted(written + empty, key=lambda v: (v == point_last, v))
-        for value in order:
-            self._point_partition(layer, table, column, value, f"{folder}/{column}={value}")
+        self._point_partitions(layer, table, column,
+                               [(v, f"{folder}/{column}={v}") for v in order])
         self.spark.catalog.refreshTable(self.ident(layer, table))
         return order
 
@@ -168,13 +168,32 @@ class Warehouse:
 
     def _point_partition(self, layer: str, table: str, column: str, value: str,
                          folder: str) -> None:
+        self._point_partitions(layer, table, column, [(value, folder)])
+
+    def _point_partitions(self, layer: str, table: str, column: str,
+                          targets: list[tuple[str, str]], chunk: int = 500) -> None:
+        """Point partitions at folders, in order: new ones are added together in one
+        statement per chunk, existing ones re-pointed one by one. A new partition
+        listed last is added on its own, after everything else."""
+        if not targets:
+            return
         ident = self.ident(layer, table)
-        spec = f"(`{column}` = '{value}')"
         existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
-        if f"{column}={value}" in existing:
-            self.spark.sql(f"ALTER TABLE {ident} PARTITION {spec} SET LOCATION '{folder}'")
-        else:
-            self.spark.sql(f"ALTER TABLE {ident} ADD PARTITION {spec} LOCATION '{folder}'")
+
+        def spec(value):
+            return f"(`{column}` = '{value}')"
+
+        last = targets[-1]
+        head = targets[:-1]
+        new = [(v, f) for v, f in head if f"{column}={v}" not in existing]
+        for i in range(0, len(new), chunk):
+            parts = " ".join(f"PARTITION {spec(v)} LOCATION '{f}'" for v, f in new[i:i + chunk])
+            self.spark.sql(f"ALTER TABLE {ident} ADD {parts}")
+        for v, f in head + [last]:
+            if f"{column}={v}" in existing:
+                self.spark.sql(f"ALTER TABLE {ident} PARTITION {spec(v)} SET LOCATION '{f}'")
+            elif (v, f) == last:
+                self.spark.sql(f"ALTER TABLE {ident} ADD PARTITION {spec(v)} LOCATION '{f}'")
 
     def _partition_values(self, folder: str, column: str) -> list[str]:
         """The ``column=value`` subfolders a partitioned write created (names only)."""
