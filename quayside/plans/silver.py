@@ -267,10 +267,12 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
                null_safe: bool = False, max_concurrent: int = 6) -> None:
     """Apply one run's batches to the stored silver tables.
 
-    Type-2 tables are rewritten into a new folder (the merge reads the table it
-    replaces); insert-only tables append only their new keys; categories are
-    replaced. Re-running the same batches changes nothing, except that review rows
-    with a NULL ID never match and are inserted again.
+    Type-2 tables merge the batch into their "current" partition and add one
+    partition of the versions the run expired; insert-only tables append only
+    their new keys (orders and lines into their buckets); categories are replaced.
+    The six tables are written concurrently. Re-running the same batches changes
+    nothing, except that review rows with a NULL ID never match and are inserted
+    again.
     """
     def current(name):
         return warehouse.table_or_none(SILVER, name)
