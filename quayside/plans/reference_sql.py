@@ -227,7 +227,7 @@ WITH lines AS (
   UNION ALL
   SELECT DetailID, OrdID, ProdID, Qty, Price, DiscountPct / 100, Amount, CreateDt, 'store-b'
   FROM b_order_details),
-whole AS (SELECT datasource, OrderItemID, count(*) AS n FROM lines GROUP BY ALL)
+whole AS (SELECT *, count(*) AS n FROM lines GROUP BY ALL)
 SELECT datasource, OrderItemID, sum(n) AS copies, count(*) AS distinct_rows
 FROM whole GROUP BY datasource, OrderItemID HAVING sum(n) > 1"""
 

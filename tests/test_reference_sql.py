@@ -69,9 +69,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, job, sql, ordered):
-    data_dir = os.path.join(data_root, "sf0.01")
+def test_job_matches_reference_sql(spark, data_root, job, sql, ordered, folder):
+    """At sf0.01 and on the small copy with NULLs, repeated rows and repeated keys."""
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables in this data folder")
     result = job(spark, data_dir)
     cols, want = duck_rows(data_dir, sql)
     assert result.columns == cols or len(result.columns) == len(cols)
