@@ -109,10 +109,11 @@ def late_arriving_lines(lines: DataFrame, orders: DataFrame, days: int = 7) -> D
     """Distinct line rows that landed more than ``days`` days after their order date."""
     latest = deduplicate(orders, ["datasource", "OrderID"], "ModifiedDate") \
         .select("datasource", "OrderID", "OrderDate")
-    distinct_lines = lines.dropDuplicates()
-    joined = distinct_lines.join(latest, ["datasource", "OrderID"])
     lag = F.datediff("InsertDate", "OrderDate")
-    return joined.filter(lag > days).select(
+    # Each order has one row here, so deduplicating line rows after the join and
+    # the filter is the same as before them, and shuffles only the late lines.
+    late = lines.join(latest, ["datasource", "OrderID"]).filter(lag > days)
+    return late.dropDuplicates(lines.columns).select(
         "datasource", "OrderItemID", "OrderID", "OrderDate", "InsertDate",
         lag.cast("int").alias("lag_days"))
 
