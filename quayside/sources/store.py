@@ -58,3 +58,42 @@ class SourceSystem:
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed table that is not a store table (the review feed, the load log)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+class JdbcSourceSystem(SourceSystem):
+    """The stores' tables read straight from their databases over JDBC.
+
+    ``urls`` maps each store to its JDBC URL and ``properties`` to its connection
+    properties (user, password, driver). ``partitioning`` maps ``(store, table)``
+    to ``(column, lower, upper, partitions)``: such tables are read by that many
+    parallel range queries on a numeric or date column; the bounds only shape
+    the ranges, no row is filtered by them. Incremental bounds and ``as_of``
+    filters are pushed into each query's WHERE clause by Spark.
+    """
+
+    def __init__(self, spark: SparkSession, urls: dict[str, str],
+                 properties: dict[str, dict] | None = None,
+                 partitioning: dict[tuple[str, str], tuple] | None = None,
+                 as_of: date | None = None):
+        super().__init__(spark, "", as_of)
+        self.urls = urls
+        self.properties = properties or {}
+        self.partitioning = partitioning or {}
+
+    def read(self, datasource: str, tablename: str) -> DataFrame:
+        props = self.properties.get(datasource, {})
+        spec = self.partitioning.get((datasource, tablename))
+        if spec:
+            column, lower, upper, partitions = spec
+            df = self.spark.read.jdbc(self.urls[datasource], tablename, column=column,
+                                      lowerBound=lower, upperBound=upper,
+                                      numPartitions=partitions, properties=props)
+        else:
+            df = self.spark.read.jdbc(self.urls[datasource], tablename, properties=props)
+        watermark = source_table(datasource, tablename).watermark
+        if self.as_of is not None and watermark:
+            df = df.filter(F.col(watermark) <= F.lit(self.as_of))
+        return df
+
+    def at(self, as_of: date | None) -> "JdbcSourceSystem":
+        return JdbcSourceSystem(self.spark, self.urls, self.properties, self.partitioning, as_of)
