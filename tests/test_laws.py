@@ -63,3 +63,20 @@ def test_merges_replay_cleanly_and_keep_one_current_row(spark, first, second):
     inserted = merge_insert_only(target, spark.createDataFrame(second, SCHEMA), ["key"])
     known = {r[0] for r in first if r[0] is not None}
     assert all(r.key not in known for r in inserted.collect())
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows, rows, rows)
+def test_expired_versions_never_change(spark, first, second, third):
+    def batch(data):
+        df = spark.createDataFrame(data, SCHEMA).filter(F.col("key").isNotNull())
+        return dedup_latest(df, ["key"], "d").drop("d")
+
+    history = None
+    expired_so_far = set()
+    for i, data in enumerate([first, second, third]):
+        history = merge_scd2(history, batch(data), "key", ["city", "phone"],
+                             utc(2025, 1 + i, 1)).checkpoint()
+        expired = set(_rows(history.filter("NOT is_current")))
+        assert expired_so_far <= expired
+        expired_so_far = expired
