@@ -136,7 +136,8 @@ def monthly_revenue_from_sources_job(spark, source_dir):
 
 
 # ---- silver tables ------------------------------------------------------------------------
-def _two_run_silver(spark, source_dir, entities, purpose) -> Warehouse:
+def two_day_silver(spark, source_dir, entities, purpose) -> Warehouse:
+    """A fresh warehouse holding the silver ``entities`` after the two daily runs."""
     wh = _warehouse(spark, purpose)
     reviews = _reviews(spark, source_dir) if "product_reviews" in entities else None
     refresh.apply_two_runs(wh, _sources(spark, source_dir), reviews, DAY1_TS, DAY2_TS,
@@ -145,27 +146,27 @@ def _two_run_silver(spark, source_dir, entities, purpose) -> Warehouse:
 
 
 def silver_customers_job(spark, source_dir):
-    wh = _two_run_silver(spark, source_dir, ["customers"], "silver-customers")
+    wh = two_day_silver(spark, source_dir, ["customers"], "silver-customers")
     return S.stored_table(wh, "customers")
 
 
 def silver_products_job(spark, source_dir):
-    wh = _two_run_silver(spark, source_dir, ["products"], "silver-products")
+    wh = two_day_silver(spark, source_dir, ["products"], "silver-products")
     return S.stored_table(wh, "products")
 
 
 def silver_orders_job(spark, source_dir):
-    return _two_run_silver(spark, source_dir, ["orders"], "silver-orders") \
+    return two_day_silver(spark, source_dir, ["orders"], "silver-orders") \
         .table(S.SILVER, "orders")
 
 
 def silver_order_items_job(spark, source_dir):
-    return _two_run_silver(spark, source_dir, ["order_items"], "silver-order-items") \
+    return two_day_silver(spark, source_dir, ["order_items"], "silver-order-items") \
         .table(S.SILVER, "order_items")
 
 
 def silver_product_categories_job(spark, source_dir):
-    return _two_run_silver(spark, source_dir, ["product_categories"], "silver-categories") \
+    return two_day_silver(spark, source_dir, ["product_categories"], "silver-categories") \
         .table(S.SILVER, "product_categories")
 
 
@@ -177,27 +178,27 @@ def silver_product_reviews_job(spark, source_dir):
 
 
 def table_row_counts_job(spark, source_dir):
-    wh = _two_run_silver(spark, source_dir, list(SILVER_TABLES), "row-counts")
+    wh = two_day_silver(spark, source_dir, list(SILVER_TABLES), "row-counts")
     return monitoring.table_row_counts({t: S.stored_table(wh, t) for t in SILVER_TABLES})
 
 
 def quarantine_counts_job(spark, source_dir):
-    wh = _two_run_silver(spark, source_dir, ["customers"], "quarantine-counts")
+    wh = two_day_silver(spark, source_dir, ["customers"], "quarantine-counts")
     return monitoring.quarantine_counts(S.stored_table(wh, "customers"))
 
 
 def scd2_version_counts_job(spark, source_dir):
-    wh = _two_run_silver(spark, source_dir, ["customers"], "version-counts")
+    wh = two_day_silver(spark, source_dir, ["customers"], "version-counts")
     return monitoring.version_counts(S.stored_table(wh, "customers"))
 
 
 def scd2_key_history_job(spark, source_dir, prefix: str = "A-CU-000000000"):
-    wh = _two_run_silver(spark, source_dir, ["customers"], "key-history")
+    wh = two_day_silver(spark, source_dir, ["customers"], "key-history")
     return monitoring.key_history(S.stored_table(wh, "customers"), prefix)
 
 
 def customer_version_as_of_job(spark, source_dir, as_of=utc(2026, 1, 1, 1)):
-    wh = _two_run_silver(spark, source_dir, ["customers"], "customer-as-of")
+    wh = two_day_silver(spark, source_dir, ["customers"], "customer-as-of")
     return monitoring.customer_as_of(version_as_of(S.stored_table(wh, "customers"), as_of))
 
 
@@ -536,7 +537,7 @@ def table_overwrite_job(spark, source_dir):
 
 def current_clean_rows_job(spark, source_dir):
     """Current, non-quarantined customers of the two-day history, projected for gold."""
-    wh = _two_run_silver(spark, source_dir, ["customers"], "current-clean")
+    wh = two_day_silver(spark, source_dir, ["customers"], "current-clean")
     return G.dim_customer_input(S.stored_table(wh, "customers"))
 
 

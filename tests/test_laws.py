@@ -19,7 +19,7 @@ def _rows(df, drop=()):
 def test_incremental_fact_equals_full_rebuild_from_two_run_silver(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     grown = jobs.fact_orders_incremental_job(spark, d)
-    wh = jobs._two_run_silver(spark, d, ["orders", "order_items"], "law-fact")
+    wh = jobs.two_day_silver(spark, d, ["orders", "order_items"], "law-fact")
     full = G.fact_orders(S.stored_table(wh, "order_items"), S.stored_table(wh, "orders"),
                          utc(2026, 1, 1, 3))
     assert _rows(grown, ["refreshed_at"]) == _rows(full, ["refreshed_at"])

@@ -42,3 +42,33 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, data_root):
 def test_top_k_per_store_limits_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.top_products_approx_job(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_fact_join_over_stored_silver_does_not_shuffle(spark, data_root):
+    from quayside.plans import gold as G, silver as S
+    from quayside.session import utc
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = jobs.two_day_silver(spark, os.path.join(data_root, "sf0.001"),
+                                 ["orders", "order_items"], "plan-fact")
+        silver = S.SilverTables.stored(wh)
+        plan = _plan(G.fact_orders(silver.order_items, silver.orders, utc(2026, 1, 1, 3)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert plan.count("Bucketed: true") == 2
+
+
+def test_type2_merge_reads_only_current_rows(spark, data_root):
+    from quayside.operators.merge import merge_scd2_current
+    from quayside.plans import silver as S
+    from quayside.session import utc
+    from quayside.sources.store import SourceSystem
+    d = os.path.join(data_root, "sf0.001")
+    wh = jobs.two_day_silver(spark, d, ["customers"], "plan-merge")
+    batch = S.customers_batch(SourceSystem(spark, d).entity("customers"))
+    plan = _plan(merge_scd2_current(S.current_rows(wh, "customers"), batch, "customer_key",
+                                    S.CUSTOMER_TRACKED, utc(2027, 1, 1)))
+    assert "PartitionFilters: [isnotnull(version_state" in plan
+    assert "(version_state#" in plan and "= current)" in plan
