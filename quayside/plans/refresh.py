@@ -26,9 +26,9 @@ from quayside.operators.merge import scd2_replay
 from quayside.plans import silver as S
 from quayside.plans.gold import GOLD, fact_orders, publish_gold
 from quayside.plans.silver import SilverBatches, SilverTables, run_silver
+from quayside.session import utc
 from quayside.sources.ingest import (
     AUDIT, BRONZE, REVIEWS_BRONZE, bronze_entity, ingest_by_config, read_load_config)
-from quayside.sources.load_log import NEVER_LOADED
 from quayside.sources.store import SourceSystem
 from quayside.warehouse import Warehouse
 
@@ -250,13 +250,9 @@ def grow_fact_orders(warehouse: Warehouse, silver: SilverTables,
 
 
 def utc_day(d: date, hour: int = 0, minute: int = 0) -> datetime:
-    from datetime import timezone
-    return datetime(d.year, d.month, d.day, hour, minute, tzinfo=timezone.utc)
-
-
-def day_before(d: date) -> date:
-    return d - timedelta(days=1)
+    """``d`` at ``hour:minute`` UTC."""
+    return utc(d.year, d.month, d.day, hour, minute)
 
 
 __all__ = ["refresh_day", "apply_two_runs", "nightly_backfill", "nightly_load_log",
-           "grow_fact_orders", "land_reviews", "source_batches", "NEVER_LOADED"]
+           "grow_fact_orders", "land_reviews", "source_batches"]
