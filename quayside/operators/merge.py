@@ -31,10 +31,17 @@ def merge_insert_only(target: DataFrame | None, batch: DataFrame,
     Existing rows are never updated. Every copy of a new key is inserted, repeats
     included. NULL keys never match, so they are always inserted. Only the key
     columns of the target are read.
+
+    The stored keys are first reduced to those the batch mentions (a semi-join
+    with the batch's distinct keys, which adaptive execution broadcasts when the
+    batch is small, so the stored side is scanned without a shuffle); the final
+    anti-join then pairs two small inputs.
     """
     if target is None:
         return batch
-    return batch.join(target.select(*key_columns), on=key_columns, how="left_anti")
+    mentioned = batch.select(*key_columns).distinct()
+    known = target.select(*key_columns).join(mentioned, on=key_columns, how="left_semi")
+    return batch.join(known, on=key_columns, how="left_anti")
 
 
 def _differs(old: Column, new: Column, null_safe: bool) -> Column:
