@@ -78,12 +78,20 @@ def merge_scd2_current(current: DataFrame | None, batch: DataFrame, key_column:
                        null_safe: bool = False) -> DataFrame:
     """The merge's effect on the current rows: every row that is current afterwards,
     plus the rows this run expires. Expired history is neither read nor needed.
+
+    Current rows whose key the batch does not mention pass through unchanged; only
+    those it mentions (found with a semi-join on the batch's distinct keys, which
+    adaptive execution broadcasts for an incremental batch) enter the full outer
+    join, so the bulk of the current rows is scanned but never shuffled.
     """
     stamped = add_audit_columns(batch, run_ts)
     if current is None:
         return stamped
     columns = list(stamped.columns)
     current = current.select(*columns)
+    mentioned = stamped.select(key_column).distinct()
+    untouched = current.join(mentioned, key_column, "left_anti")
+    current = current.join(mentioned, key_column, "left_semi")
     current = current.select(
         *[F.col(f"`{c}`").alias(f"t__{c}") for c in columns], F.lit(True).alias("t__hit"))
     incoming = stamped.select(
@@ -110,7 +118,8 @@ def merge_scd2_current(current: DataFrame | None, batch: DataFrame, key_column:
     emitted = F.filter(
         F.array(F.when(has_old, old_row), F.when(has_new & (~has_old | changed), new_row)),
         lambda r: r.isNotNull())
-    return joined.select(F.explode(emitted).alias("r")).select("r.*")
+    merged = joined.select(F.explode(emitted).alias("r")).select("r.*")
+    return untouched.select(*columns).unionByName(merged)
 
 
 def _version_flags(key_column: str, compare_columns: list[str], null_safe: bool):
