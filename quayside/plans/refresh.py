@@ -26,7 +26,7 @@ from quayside.operators.merge import scd2_replay
 from quayside.plans import silver as S
 from quayside.plans.gold import GOLD, fact_orders, publish_gold
 from quayside.plans.silver import SilverBatches, SilverTables, run_silver
-from quayside.session import utc
+from quayside.session import run_concurrently, utc
 from quayside.sources.ingest import (
     AUDIT, BRONZE, REVIEWS_BRONZE, bronze_entity, ingest_by_config, read_load_config)
 from quayside.sources.store import SourceSystem
@@ -60,8 +60,10 @@ def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
     layers would), leaving the load log untouched.
     """
     config = config if config is not None else read_load_config(warehouse.spark)
-    log_rows = ingest_by_config(warehouse, sources, config, run_ts, append_log=False)
-    land_reviews(warehouse, reviews)
+    warehouse.ensure_layers(BRONZE)
+    log_rows, _ = run_concurrently([
+        lambda: ingest_by_config(warehouse, sources, config, run_ts, append_log=False),
+        lambda: land_reviews(warehouse, reviews)], 2)
     if stop_after_bronze:
         return None
     run_silver(warehouse, bronze_batches(warehouse), run_ts)
