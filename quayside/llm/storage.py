@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quayside.session import new_work_folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
+
+    Later steps read the files instead of repeating the work, also after an executor
+    is lost.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
