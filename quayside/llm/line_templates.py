@@ -18,27 +18,34 @@ LEADING_TOKENS = 3
 SHORTEST_SPLIT = 10
 
 
-def template_leaves(line: Column) -> Column:
-    """Hashes of the leaves that a line reaches: two for long lines, else one."""
-    tokens = F.split(F.regexp_replace(F.trim(line), "[0-9]+", "0"), " +")
-    size = F.size(tokens)
-    half = ((size - LEADING_TOKENS) / 2).cast("int")
-    leading = F.slice(tokens, 1, LEADING_TOKENS)
-    first = F.slice(tokens, LEADING_TOKENS + 1, half)
-    second = F.slice(tokens, half + LEADING_TOKENS + 1, size)
-    return F.when(size >= SHORTEST_SPLIT, F.array(
-        F.xxhash64(size, leading, F.lit("first"), first),
-        F.xxhash64(size, leading, F.lit("second"), second))).otherwise(
-        F.array(F.xxhash64(size, tokens)))
+def _tokens(line: Column, count: Column | int) -> Column:
+    """The first ``count`` tokens of a line, or its last ones if ``count`` is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), F.lit(count))
+
+
+def with_template_leaves(lines: DataFrame) -> DataFrame:
+    """``lines`` with a row for each leaf that ``line`` reaches: two for long lines, else one."""
+    size = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    half = F.floor((F.col("size") - LEADING_TOKENS) / 2).cast("int")
+    line, size_of = F.col("line"), F.col("size")
+    leaves = F.when(size_of >= SHORTEST_SPLIT, F.array(
+        F.xxhash64(size_of, F.lit("first"), _tokens(line, half + LEADING_TOKENS)),
+        F.xxhash64(size_of, F.lit("second"), _tokens(line, LEADING_TOKENS),
+                   _tokens(line, half + LEADING_TOKENS - size_of)))).otherwise(
+        F.array(F.xxhash64(size_of, line)))
+    return lines.withColumn("size", size).withColumn("leaf", F.explode(leaves)).drop("line", "size")
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``own_id`` and ``positions`` (from 0) of each document's lines that are to be dropped."""
+    # Only texts with a digit pay for the replacement of numbers.
+    text = F.when(F.col(text_col).rlike("[0-9]"), F.regexp_replace(text_col, "[0-9]+", "0")
+                  ).otherwise(F.col(text_col))
     lines = docs.select(F.col(id_col).alias("own_id"), F.posexplode(
-        F.split(text_col, "\n")).alias("position", "line")).filter(F.trim("line") != "")
-    leaves = stored(lines.select("own_id", "position", F.explode(
-        template_leaves(F.col("line"))).alias("leaf")), "line-templates")
+        F.split(text, "\n")).alias("position", "line"))
+    trimmed = lines.withColumn("line", F.trim("line")).filter("line <> ''")
+    leaves = stored(with_template_leaves(trimmed), "line-templates")
     # Grouping by document first spreads a leaf that is in very many documents.
     recurring = (leaves.groupBy("leaf", "own_id").agg(F.min("position").alias("position"))
                  .groupBy("leaf").agg(F.count(F.lit(1)).alias("documents"),
