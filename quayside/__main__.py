@@ -15,7 +15,10 @@ from datetime import datetime, timezone
 
 
 def _instant(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    """The instant that ``text`` names; without an offset it is UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant.astimezone(timezone.utc) if instant.tzinfo else instant.replace(
+        tzinfo=timezone.utc)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -4,11 +4,10 @@ from quayside.functions.conform import (
     add_audit_columns,
     blank_to_null,
     cdm_rename,
-    drop_columns,
-    foreign_key,
+    columns_without,
+    entity_key,
     normalize_discount,
     standardize_strings,
-    surrogate_key,
     tag_source,
     type_reviews,
     union_sources,
@@ -26,8 +25,8 @@ from quayside.functions.quality import (
 )
 
 __all__ = [
-    "add_audit_columns", "blank_to_null", "cdm_rename", "drop_columns", "foreign_key",
-    "normalize_discount", "standardize_strings", "surrogate_key", "tag_source",
+    "add_audit_columns", "blank_to_null", "cdm_rename", "columns_without", "entity_key",
+    "normalize_discount", "standardize_strings", "tag_source",
     "type_reviews", "union_sources", "Expectation", "apply_expectations",
     "expectation_counts", "expectation_metrics", "is_blank", "quarantine_required",
     "quarantine_rules", "rule_outcomes", "violated",

@@ -233,6 +233,10 @@ def _log_rules(warehouse: Warehouse, counts: list[tuple], refreshed_at: datetime
         counts, "table_name string, rule_name string, action string, input_rows bigint, "
                 "violations bigint").withColumn("refreshed_at",
                                                 F.lit(refreshed_at).cast("timestamp"))
+    logged = warehouse.table_or_none(GOLD, "expectation_log")
+    if logged is not None:  # a repeated refresh keeps its first counts
+        log = log.join(logged, ["table_name", "rule_name", "refreshed_at"], "left_anti").select(
+            *log.columns)
     warehouse.append(GOLD, "expectation_log", log)
 
 

@@ -262,7 +262,7 @@ def surrogate_key_job(spark, source_dir):
         conform.tag_source(src.read(STORE_A, "dbo.orders").select("OrderID"), STORE_A),
         conform.tag_source(src.read(STORE_B, "dbo.order_log")
                            .select(F.col("OrdID").alias("OrderID")), STORE_B)])
-    return conform.surrogate_key(orders, ["OrderID"], output_col="order_key")
+    return orders.withColumn("order_key", conform.entity_key("OrderID"))
 
 
 def standardize_strings_job(spark, source_dir):
@@ -282,8 +282,8 @@ def quarantine_rules_job(spark, source_dir):
 
 
 def drop_columns_job(spark, source_dir):
-    return conform.drop_columns(_sources(spark, source_dir).read(STORE_A, "dbo.customers"),
-                                ["Email", "Phone", "Secret"])
+    customers = _sources(spark, source_dir).read(STORE_A, "dbo.customers")
+    return customers.select(conform.columns_without(customers, {"Email", "Phone", "Secret"}))
 
 
 def dedup_latest_job(spark, source_dir):
@@ -491,8 +491,8 @@ def product_category_check_job(spark, source_dir):
 def foreign_keys_job(spark, source_dir):
     """Both stores' order lines with their computed order and product keys."""
     lines = _conformed_lines(_sources(spark, source_dir))
-    out = conform.foreign_key(conform.foreign_key(lines, "OrderID", "FK_OrderKey"),
-                              "ProductID", "FK_ProductKey")
+    out = lines.withColumns({"FK_OrderKey": conform.entity_key("OrderID"),
+                             "FK_ProductKey": conform.entity_key("ProductID")})
     return out.select("OrderItemID", "OrderID", "ProductID", "datasource", "FK_OrderKey",
                       "FK_ProductKey")
 

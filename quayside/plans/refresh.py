@@ -29,6 +29,7 @@ from quayside.plans.silver import SilverBatches, SilverTables, run_silver
 from quayside.session import run_concurrently, utc
 from quayside.sources.ingest import (
     AUDIT, BRONZE, REVIEWS_BRONZE, bronze_entity, ingest_by_config, read_load_config)
+from quayside.sources.load_log import not_logged
 from quayside.sources.store import SourceSystem
 from quayside.warehouse import Warehouse
 
@@ -67,7 +68,9 @@ def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
     if stop_after_bronze:
         return None
     run_silver(warehouse, bronze_batches(warehouse), run_ts)
-    warehouse.append(AUDIT, "load_log", log_rows)
+    logged = warehouse.table_or_none(AUDIT, "load_log")
+    warehouse.append(AUDIT, "load_log",
+                     log_rows if logged is None else not_logged(log_rows, logged))
     return publish_gold(warehouse, SilverTables.stored(warehouse), gold_ts)
 
 

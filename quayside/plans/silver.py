@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conform import (
-    add_audit_columns, blank_to_null, cdm_rename, foreign_key, normalize_discount,
-    standardize_strings, surrogate_key, tag_source, type_reviews, union_sources)
+    add_audit_columns, blank_to_null, cdm_rename, entity_key, normalize_discount,
+    standardize_strings, tag_source, type_reviews, union_sources)
 from quayside.functions.quality import quarantine_required, quarantine_rules
 from quayside.model import (
     CATEGORIES_TO_CDM, CUSTOMER_INFO_TO_CDM, ORDER_DETAILS_TO_CDM, ORDER_LOG_TO_CDM,
@@ -71,7 +71,7 @@ def _conformed(frames: dict[str, DataFrame], to_cdm: dict[str, str]) -> DataFram
 def customers_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
     """``per`` names extra columns (such as a batch date) kept and deduplicated within."""
     df = _conformed(frames, CUSTOMER_INFO_TO_CDM)
-    df = surrogate_key(df, ["CustomerID"], output_col="customer_key")
+    df = df.withColumn("customer_key", entity_key("CustomerID"))
     df = standardize_strings(df, ["FirstName", "LastName", "City"])
     df = deduplicate(df, ["customer_key", *per], "ModifiedDate")
     df = quarantine_required(df, ["CustomerID", "Email", "FirstName"])
@@ -89,7 +89,7 @@ def update_customers(current: DataFrame | None, batch: DataFrame, run_ts: dateti
 # ---- products: type-2 history -------------------------------------------------
 def products_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
     df = _conformed(frames, PRODUCT_CATALOG_TO_CDM)
-    df = surrogate_key(df, ["ProductID"], output_col="product_key")
+    df = df.withColumn("product_key", entity_key("ProductID"))
     df = standardize_strings(df, ["ProductName", "Category", "SubCategory"])
     df = deduplicate(df, ["product_key", *per], "ModifiedDate")
     df = quarantine_required(df, ["ProductID", "ProductName", "Price"])
@@ -108,20 +108,20 @@ def update_products(current: DataFrame | None, batch: DataFrame, run_ts: datetim
 # ---- orders: insert-only, first loaded version is permanent --------------------
 def orders_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
     df = _conformed(frames, ORDER_LOG_TO_CDM)
-    df = surrogate_key(df, ["OrderID"], output_col="order_key")
+    df = df.withColumn("order_key", entity_key("OrderID"))
     df = deduplicate(df, ["order_key", *per], "ModifiedDate")
     return _order_rows(df).select(*ORDER_COLUMNS, *per)
 
 
 def _order_rows(df: DataFrame) -> DataFrame:
     df = quarantine_required(df, ["OrderID", "CustomerID", "OrderDate"])
-    df = foreign_key(df, "CustomerID", "FK_CustomerKey")
+    df = df.withColumn("FK_CustomerKey", entity_key("CustomerID"))
     return cdm_rename(df, {"InsertDate": "src_insert_date", "ModifiedDate": "src_modified_date"})
 
 
 def order_versions(frames: dict[str, DataFrame]) -> DataFrame:
     """Every conformed, flagged order version (no dedup); usable on streams."""
-    df = surrogate_key(_conformed(frames, ORDER_LOG_TO_CDM), ["OrderID"], output_col="order_key")
+    df = _conformed(frames, ORDER_LOG_TO_CDM).withColumn("order_key", entity_key("OrderID"))
     return _order_rows(df).select(*ORDER_COLUMNS)
 
 
@@ -136,9 +136,9 @@ def order_items_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -
     store_b = normalize_discount(cdm_rename(frames[STORE_B], ORDER_DETAILS_TO_CDM))
     df = union_sources([tag_source(frames[STORE_A], STORE_A), tag_source(store_b, STORE_B)])
     df = df.withColumn("Discount", F.col("Discount").cast("decimal(10,6)"))
-    df = surrogate_key(df, ["OrderItemID"], output_col="order_item_key")
-    df = foreign_key(df, "OrderID", "FK_OrderKey")
-    df = foreign_key(df, "ProductID", "FK_ProductKey")
+    df = df.withColumns({"order_item_key": entity_key("OrderItemID"),
+                         "FK_OrderKey": entity_key("OrderID"),
+                         "FK_ProductKey": entity_key("ProductID")})
     df = quarantine_required(df, ["OrderItemID", "OrderID", "ProductID", "Quantity"])
     df = quarantine_rules(df, F.col("Quantity") <= 0)
     df = cdm_rename(df, {"InsertDate": "src_insert_date"})
@@ -155,7 +155,7 @@ def update_order_items(current: DataFrame | None, batch: DataFrame,
 # ---- product categories: replaced on every run ----------------------------------
 def product_categories_batch(frames: dict[str, DataFrame]) -> DataFrame:
     df = _conformed(frames, CATEGORIES_TO_CDM)
-    df = surrogate_key(df, ["CategoryID"], output_col="category_key")
+    df = df.withColumn("category_key", entity_key("CategoryID"))
     df = quarantine_required(df, ["CategoryID", "CategoryName"])
     return df.select(*CATEGORY_COLUMNS)
 
@@ -181,6 +181,13 @@ def reviews_from_landing_table(landing: DataFrame) -> DataFrame:
 
 
 def update_product_reviews(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The reviews to append. One without an ID is new in every run, but not when the same
+    run is repeated."""
+    if current is not None:
+        written = current.filter(F.col("ReviewID").isNull()).select(
+            F.col("inserted_date").alias("written_at")).distinct()
+        batch = batch.join(written, F.col("ReviewID").isNull()
+                           & (F.col("inserted_date") == F.col("written_at")), "left_anti")
     return merge_insert_only(current, batch, ["ReviewID"])
 
 
@@ -195,10 +202,14 @@ VERSION_STATE = "version_state"
 CURRENT = "current"
 
 
+def expired_label(run_time: F.Column) -> F.Column:
+    """The partition of the versions that a run expired, named by its UTC time in microseconds."""
+    return F.concat(F.lit("expired-"), F.unix_micros(run_time).cast("string"))
+
+
 def version_state(run_column: str = "modified_date") -> F.Column:
     """``current``, or the label of the run that expired the version."""
-    return F.when(F.col("is_current"), F.lit(CURRENT)).otherwise(
-        F.concat(F.lit("expired-"), F.date_format(F.col(run_column), "yyyyMMdd'T'HHmmss")))
+    return F.when(F.col("is_current"), F.lit(CURRENT)).otherwise(expired_label(F.col(run_column)))
 
 
 def write_history(warehouse: Warehouse, name: str, history_rows: DataFrame,
@@ -235,8 +246,17 @@ def _update_history(warehouse: Warehouse, name: str, batch: DataFrame, key: str,
                     tracked: list[str], columns: list[str], run_ts: datetime,
                     null_safe: bool) -> None:
     changes = merge_scd2_current(current_rows(warehouse, name), batch, key, tracked, run_ts,
-                                 null_safe)
-    write_history(warehouse, name, changes.select(*columns, *AUDIT))
+                                 null_safe).select(*columns, *AUDIT)
+    if warehouse.exists(SILVER, name):
+        # A run that is repeated finds versions it expired before; they stay in its partition.
+        label = F.lit(run_ts).cast("timestamp")
+        before = warehouse.table(SILVER, name).filter(
+            F.col(VERSION_STATE) == expired_label(label)).select(*columns, *AUDIT)
+        again = changes.filter(~F.col("is_current")).select(key, "inserted_date")
+        changes = changes.unionByName(before.join(again, [key, "inserted_date"], "left_anti"))
+    write_history(warehouse, name, changes)
+
+
 class SilverBatches:
     """One run's input: both stores' bronze rows per entity, and the review feed.
 
@@ -270,9 +290,7 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
     Type-2 tables merge the batch into their "current" partition and add one
     partition of the versions the run expired; insert-only tables append only
     their new keys (orders and lines into their buckets); categories are replaced.
-    The six tables are written concurrently. Re-running the same batches changes
-    nothing, except that review rows with a NULL ID never match and are inserted
-    again.
+    The six tables are written concurrently. Repeating a run changes nothing.
     """
     def current(name):
         return warehouse.table_or_none(SILVER, name)

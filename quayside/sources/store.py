@@ -3,7 +3,7 @@
 A :class:`SourceSystem` hands out each source table as a DataFrame. The landed
 form used here is one Parquet file or folder per table, named
 ``<store prefix><table>.parquet`` (``a_customers.parquet`` for store A's
-``dbo.customers``); a JDBC reader (:mod:`quayside.sources.jdbc`) has the same role
+``dbo.customers``); a :class:`JdbcSourceSystem` has the same role
 when extracting straight from a store's database.
 """
 

@@ -1,6 +1,6 @@
-"""Column helpers: the basic cases plus edge cases (blank text, tabs, NULLs, decimals).
+"""Column helpers: ordinary and odd values (blank text, tabs, NULLs, decimals).
 
-Names, IDs and e-mail addresses below are made up for the tests.
+All rows are made up for the tests.
 """
 
 from decimal import Decimal
@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions import (
-    Expectation, add_audit_columns, apply_expectations, cdm_rename, drop_columns,
-    expectation_counts, normalize_discount, quarantine_required, quarantine_rules,
-    standardize_strings, surrogate_key, type_reviews, union_sources)
+    Expectation, add_audit_columns, apply_expectations, cdm_rename, columns_without,
+    entity_key, expectation_counts, normalize_discount, quarantine_required, quarantine_rules,
+    standardize_strings, type_reviews, union_sources)
 from quayside.session import utc
 
 
@@ -19,13 +19,10 @@ def strings(spark, cols, rows):
     return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
 
 
-def test_cdm_rename_renames_and_ignores_missing(spark):
-    df = strings(spark, ["CustID", "FName", "LName"], [("C001", "John", "Doe")])
-    out = cdm_rename(df, {"CustID": "CustomerID", "FName": "FirstName", "LName": "LastName"})
-    assert out.columns == ["CustomerID", "FirstName", "LastName"]
-    two = cdm_rename(strings(spark, ["CustID", "FName"], [("C001", "John")]),
-                     {"CustID": "CustomerID", "Missing": "Nothing"})
-    assert two.columns == ["CustomerID", "FName"]
+def test_cdm_rename_keeps_unmapped_columns_and_ignores_absent_ones(spark):
+    parcels = strings(spark, ["Wt", "Depot"], [("2 kg", "Kiel")])
+    out = cdm_rename(parcels, {"Wt": "Weight", "Ht": "Height"})
+    assert [r.asDict() for r in out.collect()] == [{"Weight": "2 kg", "Depot": "Kiel"}]
 
 
 def test_cdm_rename_is_case_sensitive_and_ordered(spark):
@@ -35,27 +32,12 @@ def test_cdm_rename_is_case_sensitive_and_ordered(spark):
     assert cdm_rename(df, {"A": "B", "B": "C"}).columns == ["custid", "C"]
 
 
-def test_surrogate_key_joins_id_and_store(spark):
-    df = strings(spark, ["CustomerID", "datasource"], [("C001", "store-a"), ("C002", "store-b")])
-    keys = [r.surrogate_key for r in surrogate_key(df, ["CustomerID"]).collect()]
-    assert keys == ["C001-store-a", "C002-store-b"]
-
-
-def test_surrogate_key_skips_null_but_keeps_empty(spark):
-    df = strings(spark, ["CustomerID", "datasource"], [(None, "store-a"), ("", "store-a")])
-    keys = [r.k for r in surrogate_key(df, ["CustomerID"], output_col="k").collect()]
-    assert keys == ["store-a", "-store-a"]
-
-
-def test_quarantine_required_flags_missing_values(spark):
-    df = strings(spark, ["CustomerID", "Email"],
-                 [("C001", "a@x"), (None, "b@x"), ("C003", None)])
-    flags = [r.is_quarantined for r in
-             quarantine_required(df, ["CustomerID", "Email"]).orderBy("Email").collect()]
-    assert sorted(flags) == [False, True, True]
-    clean = strings(spark, ["CustomerID", "Email"], [("C1", "a"), ("C2", "b")])
-    assert not any(r.is_quarantined for r in
-                   quarantine_required(clean, ["CustomerID", "Email"]).collect())
+@pytest.mark.parametrize("number, key", [
+    (7, "7-harbour"), (None, "harbour"), ("", "-harbour"), ("7-8", "7-8-harbour")])
+def test_entity_key(spark, number, key):
+    kind = "int" if isinstance(number, int) else "string"
+    row = spark.createDataFrame([(number, "harbour")], f"Berth {kind}, datasource string")
+    assert row.select(entity_key("Berth")).first()[0] == key
 
 
 def test_quarantine_required_blank_means_spaces_only(spark):
@@ -81,11 +63,11 @@ def test_quarantine_rules_never_clears_a_flag(spark):
 
 def test_standardize_strings_trims_spaces_and_title_cases(spark):
     df = strings(spark, ["FirstName", "LastName", "Other"],
-                 [("  john  ", "  DOE  ", " keep "), ("o'BRIEN", "non-FICTION", None),
+                 [(" anna MARIA ", "VAN  dyk", " keep "), ("o'BRIEN", "non-FICTION", None),
                   (None, "kestrel\t", "x"), ("mary-kate", "ÉCOLE d'été", "y")])
     out = standardize_strings(df, ["FirstName", "LastName", "Nickname"]).collect()
     assert [(r.FirstName, r.LastName, r.Other) for r in out] == [
-        ("John", "Doe", " keep "), ("O'brien", "Non-fiction", None), (None, "Kestrel\t", "x"),
+        ("Anna Maria", "Van  Dyk", " keep "), ("O'brien", "Non-fiction", None), (None, "Kestrel\t", "x"),
         ("Mary-kate", "École D'été", "y")]
 
 
@@ -105,22 +87,22 @@ def test_normalize_discount_is_exact(spark):
 
 
 def test_add_audit_columns_stamps_run_time(spark):
-    out = add_audit_columns(strings(spark, ["ID"], [("C001",)]), utc(2025, 3, 15, 2))
+    out = add_audit_columns(strings(spark, ["ID"], [("pier 4",)]), utc(2025, 3, 15, 2))
     row = out.collect()[0]
     assert out.columns == ["ID", "inserted_date", "modified_date", "is_current"]
     assert row.is_current is True and row.inserted_date == row.modified_date
 
 
-def test_drop_columns_ignores_missing(spark):
-    df = strings(spark, ["ID", "Name", "Secret"], [("1", "n", "s")])
-    assert drop_columns(df, ["Secret", "Nope"]).columns == ["ID", "Name"]
+def test_columns_without_matches_exact_names(spark):
+    df = strings(spark, ["Berth", "Captain", "captain2"], [])
+    assert columns_without(df, {"Captain", "berth", "Crew"}) == ["Berth", "captain2"]
 
 
 def test_union_sources_matches_by_name_and_fails_on_missing(spark):
-    a = strings(spark, ["ID", "Name"], [("1", "a")])
+    a = strings(spark, ["ID", "Name"], [("1", "a"), ("1", "a")])
     b = strings(spark, ["Name", "ID"], [("b", "2")])
     rows = sorted((r.ID, r.Name) for r in union_sources([a, b]).collect())
-    assert rows == [("1", "a"), ("2", "b")]
+    assert rows == [("1", "a"), ("1", "a"), ("2", "b")]  # repeated rows stay
     with pytest.raises(ValueError):
         union_sources([a, strings(spark, ["ID"], [("3",)])])
 

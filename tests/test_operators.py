@@ -14,14 +14,11 @@ from quayside.session import utc
 T0, T1, T2, T3 = utc(2025, 1, 1), utc(2025, 2, 1), utc(2025, 3, 1), utc(2025, 4, 1)
 
 
-def test_dedup_latest_keeps_newest_row_per_key(spark):
-    df = spark.createDataFrame(
-        [("C001", date(2024, 1, 1), "Old Address"), ("C001", date(2024, 6, 15), "New Address"),
-         ("C002", date(2024, 3, 1), "Only Address")],
-        "CustomerID string, ModifiedDate date, Address string")
-    out = {r.CustomerID: r.Address for r in
-           dedup_latest(df, ["CustomerID"], "ModifiedDate").collect()}
-    assert out == {"C001": "New Address", "C002": "Only Address"}
+def test_dedup_keeps_one_whole_row_per_key(spark):
+    days = [(dock, date(2024, 5, day), f"{dock}{day}") for dock in "NS" for day in (9, 3, 27)]
+    df = spark.createDataFrame(days, "dock string, day date, ship string")
+    assert {r.ship for r in dedup_latest(df, ["dock"], "day").collect()} == {"N27", "S27"}
+    assert {r.ship for r in dedup_earliest(df, ["dock"], "day").collect()} == {"N3", "S3"}
 
 
 def test_dedup_nulls_lose_descending_win_ascending_and_null_keys_group(spark):

@@ -134,11 +134,30 @@ def test_two_day_refresh_history_and_rerun(spark, landed, tmp_path):
     log = wh.table(ingest.AUDIT, "load_log")
     assert log.count() == 20 and log.select("id").distinct().count() == 20
 
-    before = {n: wh.table(S.SILVER, n).count() for n in ("customers", "products", "orders",
-                                                        "order_items")}
+    stored = [(S.SILVER, n) for n in S.SILVER_NAMES] + [
+        ("gold", n) for n in ("dim_customer", "dim_product", "dim_product_category",
+                              "fact_orders", "expectation_log")] + [(ingest.AUDIT, "load_log")]
+
+    def contents():
+        return {t: sorted(map(repr, wh.table(*t).collect())) for t in stored}
+
+    before = contents()
     refresh.refresh_day(wh, src, reviews, utc(2026, 1, 1, 2), utc(2026, 1, 1, 3))
-    after = {n: wh.table(S.SILVER, n).count() for n in before}
-    assert before == after  # a rerun of a day changes no history
+    assert contents() == before  # repeating a day changes no table
+
+
+def test_a_repeated_run_keeps_the_versions_it_expired_before(spark, landed, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    frames = SourceSystem(spark, landed).at(D(2025, 1, 1)).entity("customers")
+    moved = lambda condition: {**frames, "store-a": frames["store-a"].withColumn(
+        "Town", F.when(F.expr(condition), "Turin").otherwise(F.col("City"))).withColumn(
+        "City", F.col("Town")).drop("Town")}
+    S.run_silver(wh, S.SilverBatches(customers=frames), utc(2025, 1, 1, 2))
+    S.run_silver(wh, S.SilverBatches(customers=moved("CustomerID = 'C1'")), utc(2025, 1, 2, 2))
+    S.run_silver(wh, S.SilverBatches(customers=moved("true")), utc(2025, 1, 2, 2))
+    history = wh.table(S.SILVER, "customers").filter("datasource = 'store-a'")
+    expired = {r.customer_key for r in history.filter("not is_current").collect()}
+    assert expired == {"C1-store-a", "C2-store-a"} and history.count() == 4
 
 
 def test_rerun_after_a_stop_between_bronze_and_silver(spark, landed, tmp_path):
