@@ -120,8 +120,8 @@ def train(labelled: DataFrame, statistics_col: str = "statistics", label_col: st
           seed: int = 7) -> QualityModel | None:
     """Fit the classifier on rows of text statistics and a 0/1 label.
 
-    Of more than ``max_rows`` labelled rows, about that many are used, chosen by a hash of
-    their statistics. ``fold_col`` (an integer) holds back every row with fold 0 from the
+    Of more than ``max_rows`` labelled rows, a random sample of about that many is used.
+    ``fold_col`` (an integer) holds back every row with fold 0 from the
     regression; these calibrate it. Rows without a label are ignored; without labelled
     rows there is no model (None).
     """
@@ -132,8 +132,7 @@ def train(labelled: DataFrame, statistics_col: str = "statistics", label_col: st
     if count == 0:
         return None
     if count > max_rows:
-        share = F.pmod(F.xxhash64("statistics"), F.lit(1_000_000)) / 1_000_000
-        rows = rows.filter(share < max_rows / count)
+        rows = rows.sample(max_rows / count, seed=seed)
     # A fixed number of partitions bounds what their sums bring to the driver.
     rows = rows.repartition(16).cache()
     try:
