@@ -144,5 +144,9 @@ def _offsets(placed: DataFrame, id_col: str, number: Column) -> DataFrame:
 def packed_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's pieces with their token ids, sequences and offsets."""
-    return pack(stored(token_pieces(docs, ranks_path, capacity, id_col, text_col), "packing"),
-                capacity, id_col)
+    pieces = stored(token_pieces(docs, ranks_path, capacity, id_col, text_col)
+                    .withColumn("piece_number", F.monotonically_increasing_id()), "packing")
+    # Places are found without the token ids, which cross a single shuffle.
+    places = pack(pieces.select("piece_number", "start", "length"), capacity, "piece_number")
+    return pieces.join(places.select("piece_number", "sequence_id", "offset"),
+                       "piece_number").drop("piece_number")
