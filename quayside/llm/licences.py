@@ -97,8 +97,9 @@ def _examples(docs: DataFrame, text_col: str, max_negatives: int) -> DataFrame:
     stretches = notices.withColumn("cut", F.explode(F.sequence(F.lit(0), (size / 3).cast("int")))) \
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.col("cut") + 1))) \
         .select("label", F.slice("whole", F.col("start"), size - F.col("cut")).alias("words"))
-    paragraphs = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")) \
-        .filter(~F.lower("text").rlike(ANCHORS)).orderBy("key").limit(max_negatives) \
+    share = min(1.0, max_negatives / max(1, docs.count()))
+    paragraphs = docs.select(F.col(text_col).alias("text")).sample(share, seed=7) \
+        .filter(~F.lower("text").rlike(ANCHORS)) \
         .select(F.lit(0.0).alias("label"), words(F.substring_index("text", "\n", 1)).alias("words"))
     return stretches.unionByName(paragraphs)
 
@@ -124,8 +125,8 @@ def find_licences(docs: DataFrame, min_similarity: float = 0.7, precision: float
     Paragraphs are lines, counted from 0. ``probability`` is the classifier's;
     ``similarity`` is the share of the shorter word set, of paragraph or template, that the
     other one holds. The threshold on the probability is the lowest at which held-back
-    examples reach ``precision``. ``max_negatives`` bounds the ordinary paragraphs that the
-    classifier learns from; every paragraph is searched. Null and empty texts have no
+    examples reach ``precision``. The classifier learns from the first paragraphs of about
+    ``max_negatives`` sampled texts; every paragraph is searched. Null and empty texts have no
     notices, repeated rows give repeated results, and other columns are ignored.
     """
     examples = stored(_examples(docs, text_col, max_negatives), "licence-examples")
