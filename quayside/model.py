@@ -2,7 +2,8 @@
 
 Store A's column names are the common model. Store B names the same things
 differently; each mapping below renames store B's columns to store A's. Adding a
-third store means adding its mappings and a load spec per table.
+third store means adding its tables to ``SOURCE_TABLES``, with their mappings, and a load
+spec per table.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ class SourceTable:
     entity: str               # silver entity it feeds
     to_cdm: dict              # rename map onto the common model (empty for store A)
     watermark: str | None     # source column of the incremental bound; None = full load
+    percent_discount: bool = False  # Discount is a percentage, not a fraction
 
     @property
     def short_name(self) -> str:
@@ -99,7 +101,8 @@ SOURCE_TABLES = (
     SourceTable(STORE_B, "dbo.customer_info", "customers", CUSTOMER_INFO_TO_CDM, "UpdateDt"),
     SourceTable(STORE_B, "dbo.product_catalog", "products", PRODUCT_CATALOG_TO_CDM, "UpdateDt"),
     SourceTable(STORE_B, "dbo.order_log", "orders", ORDER_LOG_TO_CDM, "UpdateDt"),
-    SourceTable(STORE_B, "dbo.order_details", "order_items", ORDER_DETAILS_TO_CDM, "CreateDt"),
+    SourceTable(STORE_B, "dbo.order_details", "order_items", ORDER_DETAILS_TO_CDM, "CreateDt",
+                percent_discount=True),
     SourceTable(STORE_B, "dbo.product_categories", "product_categories", CATEGORIES_TO_CDM, None),
 )
 

@@ -122,17 +122,14 @@ def merge_scd2_current(current: DataFrame | None, batch: DataFrame, key_column:
     return untouched.select(*columns).unionByName(merged)
 
 
-def _version_flags(key_column: str, compare_columns: list[str], null_safe: bool):
+def _version_flags(key_column: str, compare_columns: list[str]):
     """A per-partition fold marking the rows that start a new version.
 
     Rows arrive sorted by key and batch order; the state is the key's current row,
     carried across Arrow batches, so no group is ever collected into memory.
     """
     def differs(old, new) -> bool:
-        old_null, new_null = old is None, new is None
-        if null_safe:
-            return old_null != new_null or (not old_null and old != new)
-        return not old_null and not new_null and old != new
+        return old is not None and new is not None and old != new
 
     def fold(batches):
         last_key, current = object(), None
@@ -165,29 +162,41 @@ def scd2_replay(batches: DataFrame, key_column: str, compare_columns: list[str],
     those of the last row that started a version); such a row is inserted at its
     run time and expires at the run time of the key's next version.
 
-    Keys are independent, so the work is hash-partitioned by key and each
-    partition is folded once in key and batch order; the only per-row Python is
-    the comparison with the key's current row.
+    A row equal to its predecessor never starts a version, and is dropped first. When NULLs
+    count as values, and for keys without NULLs, every other row does start one. Where a
+    comparison with NULL is no difference, a row must be held against the key's current
+    row, which may lie far back: only the keys with NULLs are folded in Python for this.
     """
     order = [batch_column] + list(tie_breakers or [])
+    by_key = Window.partitionBy(key_column)
+    in_order = by_key.orderBy(*order)
+    compared = F.struct(*compare_columns)
+    has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in compare_columns])
+    changed = (batches.withColumns({
+        "__changed": ~compared.eqNullSafe(F.lag(compared).over(in_order)),
+        "__nulls": F.max(has_null).over(by_key)})
+        .filter("__changed").drop("__changed"))
+
+    def dated(versions: DataFrame) -> DataFrame:
+        started, ended = F.col(run_ts_column).cast("timestamp"), F.col("__next_run")
+        return versions.withColumn(
+            "__next_run", F.lead(F.col(run_ts_column)).over(in_order).cast("timestamp")
+        ).withColumns({
+            "inserted_date": started,
+            "modified_date": F.coalesce(ended, started),
+            "is_current": ended.isNull(),
+        }).drop("__next_run")
+
+    if null_safe:
+        return dated(changed.drop("__nulls"))
     flagged_schema = T.StructType(batches.schema.fields + [
         T.StructField("__starts_version", T.BooleanType(), False)])
-    flagged = (batches.repartition(key_column)
-               .sortWithinPartitions(key_column, *order)
-               .mapInPandas(_version_flags(key_column, compare_columns, null_safe),
-                            flagged_schema))
-    versions = flagged.filter("__starts_version").drop("__starts_version")
-    window = Window.partitionBy(key_column).orderBy(*[F.col(c) for c in order])
-    next_run = F.lead(F.col(run_ts_column)).over(window)
-    return (versions
-            .withColumn("__next_run", next_run)
-            .withColumns({
-                "inserted_date": F.col(run_ts_column).cast("timestamp"),
-                "modified_date": F.coalesce(F.col("__next_run"),
-                                            F.col(run_ts_column)).cast("timestamp"),
-                "is_current": F.col("__next_run").isNull(),
-            })
-            .drop("__next_run"))
+    folded = (changed.filter("__nulls").drop("__nulls").repartition(key_column)
+              .sortWithinPartitions(key_column, *order)
+              .mapInPandas(_version_flags(key_column, compare_columns),
+                           flagged_schema)
+              .filter("__starts_version").drop("__starts_version"))
+    return dated(changed.filter("NOT __nulls").drop("__nulls")).unionByName(dated(folded))
 
 
 def version_as_of(history: DataFrame, as_of: datetime) -> DataFrame:

@@ -8,9 +8,8 @@ Plans are shaped for skewed data: one product sits on about a tenth of all lines
 and one customer places about a twentieth of the orders. Where a report groups by
 a dimension attribute, the fact is first aggregated by its foreign key (a
 map-side-combined hash aggregate), so the join to the dimension sees one row per
-key instead of one per line, and no hot key reaches a join. The calendar has a
-proven size bound and is broadcast; other dimensions grow with the data and are
-left to adaptive execution, which broadcasts them only after measuring them.
+key instead of one per line, and no hot key reaches a join. Spark broadcasts the
+calendar and other dimensions only where their known or measured size allows it.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ def revenue(column: str = "LineTotal") -> F.Column:
 
 
 def _calendar(gold: Gold, *columns: str) -> DataFrame:
-    return F.broadcast(gold.dim_date.select("date_key", *columns))
+    return gold.dim_date.select("date_key", *columns)
 
 
 def _fact_on_calendar(gold: Gold, *columns: str) -> DataFrame:

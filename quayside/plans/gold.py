@@ -17,15 +17,13 @@ from quayside.functions.quality import (
     Expectation, apply_expectations, expectation_counts, expectation_metrics)
 from quayside.plans.silver import SilverTables, TableSet
 from quayside.session import run_concurrently
-from quayside.warehouse import Warehouse
+from quayside.warehouse import MICRO_BATCH, Warehouse
 
 GOLD = "gold"
 
 # The reporting calendar.
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
-# A calendar is broadcast to every task; this bounds its size (about 200 years).
-MAX_CALENDAR_DAYS = 75_000
 
 DIM_CUSTOMER_RULES = [
     Expectation("valid_key", "customer_key IS NOT NULL", "drop"),
@@ -139,8 +137,8 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START,
     is ``FQ`` plus the calendar quarter.
     """
     days = (end - start).days + 1
-    if days <= 0 or days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {days} days is outside 1..{MAX_CALENDAR_DAYS}")
+    if days <= 0:
+        raise ValueError(f"the calendar ends on {end}, before it starts on {start}")
     d = F.col("full_date")
     return (spark.range(days)
             .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("full_date"))
@@ -163,12 +161,31 @@ GOLD_NAMES = ("dim_customer", "dim_product", "dim_product_category", "dim_date",
               "fact_orders")
 
 
+def first_version_facts(pairs: DataFrame) -> DataFrame:
+    """The fact among ``pairs`` of a clean line and any version of its order.
+
+    Each line goes with its order's first version, and is left out when that version is
+    quarantined. ``order_version`` ranks the versions of an order.
+    """
+    rest = [c for c in FACT_ORDERS_COLUMNS if c != "order_item_key"] + ["order_quarantined"]
+    first = pairs.groupBy("order_item_key").agg(
+        F.min_by(F.struct(*rest), "order_version").alias("row"))
+    return first.select("order_item_key", "row.*").filter(~F.col("order_quarantined")) \
+        .select(*FACT_ORDERS_COLUMNS)
+
+
+def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored gold table; a fact that a stream appends to is read by first order version."""
+    table = warehouse.table(GOLD, name)
+    return first_version_facts(table) if MICRO_BATCH in table.columns else table
+
+
 class Gold(TableSet):
     """The star schema as DataFrames, each planned on first use."""
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "Gold":
-        return cls(**{n: (lambda n: lambda: warehouse.table(GOLD, n))(n) for n in GOLD_NAMES})
+        return cls(**{n: (lambda n: lambda: stored_table(warehouse, n))(n) for n in GOLD_NAMES})
 
 
 def build_gold(silver: SilverTables, refreshed_at: datetime,

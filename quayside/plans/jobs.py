@@ -335,16 +335,24 @@ def load_history_job(spark, source_dir):
 def _warehouse_with_log(spark, source_dir, purpose) -> Warehouse:
     """A warehouse whose stored load log starts as the landed log."""
     wh = _warehouse(spark, purpose)
-    wh.replace(ingest.AUDIT, "load_log", read_landed(spark, source_dir, "load_log"))
+    log = read_landed(spark, source_dir, "load_log")
+    wh.replace(ingest.AUDIT, "load_log", log.withColumn(
+        "numberofrowscopied", F.col("numberofrowscopied").cast("bigint")))
     return wh
 
 
+def _log_rows(wh: Warehouse) -> DataFrame:
+    """The stored load log with its row counts as the landed log has them (``int``)."""
+    return wh.table(ingest.AUDIT, "load_log").withColumn(
+        "numberofrowscopied", F.col("numberofrowscopied").cast("int"))
+
+
 def ingest_by_config_job(spark, source_dir):
     wh = _warehouse_with_log(spark, source_dir, "ingest")
     new_rows = ingest.ingest_by_config(wh, _sources(spark, source_dir),
                                        ingest.read_load_config(spark), FIRST_LOAD_TS)
     ids = new_rows.select("id")
-    return wh.table(ingest.AUDIT, "load_log").join(ids, "id", "left_semi")
+    return _log_rows(wh).join(ids, "id", "left_semi")
 
 
 def load_log_append_job(spark, source_dir):
@@ -353,7 +361,7 @@ def load_log_append_job(spark, source_dir):
         ((F.col("datasource") == STORE_A) & (F.col("tablename") == "dbo.orders"))
         | ((F.col("datasource") == STORE_B) & (F.col("tablename") == "dbo.order_details")))
     ingest.ingest_by_config(wh, _sources(spark, source_dir), config, FIRST_LOAD_TS)
-    return wh.table(ingest.AUDIT, "load_log")
+    return _log_rows(wh)
 
 
 def archive_snapshot_job(spark, source_dir):

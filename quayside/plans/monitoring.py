@@ -146,8 +146,7 @@ def product_category_check(products: DataFrame, categories: DataFrame) -> DataFr
     """Current products whose (Category, SubCategory) does not fit the store's tree.
 
     A pair fits when a category named SubCategory has a parent named Category
-    (names compared trimmed and case-insensitively). The category list is a small
-    reference table of fixed size and is broadcast.
+    (names compared trimmed and case-insensitively).
     """
     cats = categories.select("datasource", "CategoryID", "ParentCategory",
                              _norm("CategoryName").alias("name"))
@@ -161,8 +160,8 @@ def product_category_check(products: DataFrame, categories: DataFrame) -> DataFr
     current = products.filter(F.col("is_current")).select(
         "product_key", "datasource", "Category", "SubCategory",
         _norm("Category").alias("cat"), _norm("SubCategory").alias("sub"))
-    misfits = current.join(F.broadcast(pairs), ["datasource", "sub", "cat"], "left_anti")
-    named = misfits.join(F.broadcast(names.withColumn("known", F.lit(True))),
+    misfits = current.join(pairs, ["datasource", "sub", "cat"], "left_anti")
+    named = misfits.join(names.withColumn("known", F.lit(True)),
                          ["datasource", "sub"], "left")
     return named.select(
         "product_key", "Category", "SubCategory",

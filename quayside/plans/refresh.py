@@ -28,7 +28,8 @@ from quayside.plans.gold import GOLD, fact_orders, publish_gold
 from quayside.plans.silver import SilverBatches, SilverTables, run_silver
 from quayside.session import run_concurrently, utc
 from quayside.sources.ingest import (
-    AUDIT, BRONZE, REVIEWS_BRONZE, bronze_entity, ingest_by_config, read_load_config)
+    AUDIT, BRONZE, REVIEWS_BRONZE, bronze_entity, ingest_by_config, load_specs,
+    read_load_config)
 from quayside.sources.load_log import not_logged
 from quayside.sources.store import SourceSystem
 from quayside.warehouse import Warehouse
@@ -40,16 +41,12 @@ def land_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     return warehouse.table(BRONZE, REVIEWS_BRONZE)
 
 
-def bronze_batches(warehouse: Warehouse) -> SilverBatches:
-    """Silver's input: the current bronze extracts and the landed reviews."""
-    return SilverBatches(
-        customers=bronze_entity(warehouse, "customers"),
-        products=bronze_entity(warehouse, "products"),
-        orders=bronze_entity(warehouse, "orders"),
-        order_items=bronze_entity(warehouse, "order_items"),
-        product_categories=bronze_entity(warehouse, "product_categories"),
-        product_reviews=warehouse.table(BRONZE, REVIEWS_BRONZE),
-    )
+def bronze_batches(warehouse: Warehouse, config: DataFrame) -> SilverBatches:
+    """Silver's input: the bronze extracts that the config names, and the landed reviews."""
+    specs = load_specs(config)
+    stores = {e: bronze_entity(warehouse, specs, e) for e in S.SilverBatches.FIELDS
+              if e != "product_reviews"}
+    return SilverBatches(product_reviews=warehouse.table(BRONZE, REVIEWS_BRONZE), **stores)
 
 
 def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
@@ -67,7 +64,7 @@ def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
         lambda: land_reviews(warehouse, reviews)], 2)
     if stop_after_bronze:
         return None
-    run_silver(warehouse, bronze_batches(warehouse), run_ts)
+    run_silver(warehouse, bronze_batches(warehouse, config), run_ts)
     logged = warehouse.table_or_none(AUDIT, "load_log")
     warehouse.append(AUDIT, "load_log",
                      log_rows if logged is None else not_logged(log_rows, logged))
@@ -166,17 +163,15 @@ def nightly_backfill(sources: SourceSystem, reviews: DataFrame, first_night: dat
     # Insert-only: a key is inserted by the first night that extracts it.
     orders = S.orders_batch(_with_nights(entity("orders"), "orders", first_night,
                                          last_night), per=("night",))
-    first = Window.partitionBy("order_key").orderBy("night")
-    orders = (orders.withColumn("__first", F.min("night").over(first.rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)))
+    orders = (orders.withColumn("__first", F.min("night").over(Window.partitionBy("order_key")))
         .filter(F.col("night") == F.col("__first"))
         .withColumns({"inserted_date": run, "modified_date": run, "is_current": F.lit(True)})
         .select(*S.ORDER_COLUMNS, *S.AUDIT))
 
     items = S.order_items_batch(_with_nights(entity("order_items"), "order_items",
                                              first_night, last_night), per=("night",))
-    first_item = items.groupBy("order_item_key").agg(F.min("night").alias("__first"))
-    items = (items.join(first_item, "order_item_key")
+    items = (items.withColumn("__first", F.min("night").over(
+        Window.partitionBy("order_item_key")))
              .filter(F.col("night") == F.col("__first"))
              .withColumns({"inserted_date": run, "modified_date": run,
                            "is_current": F.lit(True)})
@@ -209,7 +204,7 @@ def nightly_load_log(sources: SourceSystem, first_night: date, last_night: date,
         if t.watermark:
             counted = (df.select(_night_of(t.watermark, first_night).alias("night"))
                        .groupBy("night").agg(F.count(F.lit(1)).alias("n")))
-            per_night = F.broadcast(nights).join(counted, "night", "left") \
+            per_night = nights.join(counted, "night", "left") \
                 .select("night", F.coalesce("n", F.lit(0)).alias("n"))
         else:
             per_night = (df.agg(F.count(F.lit(1)).alias("n"))
@@ -217,7 +212,7 @@ def nightly_load_log(sources: SourceSystem, first_night: date, last_night: date,
                              F.lit(first_night), F.lit(last_night)))))
         parts.append(per_night.select(
             F.lit(t.datasource).alias("data_source"), F.lit(t.tablename).alias("tablename"),
-            F.col("n").cast("int").alias("numberofrowscopied"),
+            F.col("n").alias("numberofrowscopied"),
             F.lit(t.watermark or "").alias("watermarkcolumnname"),
             _run_time("night", run_hour).alias("loaddate")))
     log = parts[0]
@@ -232,26 +227,20 @@ def nightly_load_log(sources: SourceSystem, first_night: date, last_night: date,
 # ---- incremental fact ------------------------------------------------------------
 def grow_fact_orders(warehouse: Warehouse, silver: SilverTables,
                      refreshed_at: datetime) -> None:
-    """Append fact rows for line-order pairs that became joinable since the last refresh.
+    """Append fact rows for the line-order pairs that the fact does not hold yet.
 
-    Silver orders and lines are insert-only and never change once stored, so a
-    pair is new exactly when its later side was inserted after the previous
-    refresh; the previous refresh time is the fact's greatest ``refreshed_at``.
-    Existing fact rows are never rewritten, and a rerun adds nothing.
+    Silver is insert-only, and all rows of a line key arrive together, so the rows of a
+    pair become joinable together too: a pair is wholly in the fact or wholly missing.
+    The fact itself says what is done, whatever the run times were. A rerun adds nothing,
+    and existing rows are never rewritten. Orders, lines and the fact are bucketed on the
+    order key, so both joins read bucket by bucket without a shuffle.
     """
+    rows = fact_orders(silver.order_items, silver.orders, refreshed_at)
     existing = warehouse.table_or_none(GOLD, "fact_orders")
-    last = existing.agg(F.max("refreshed_at")).first()[0] if existing is not None else None
-    if last is None:
-        warehouse.replace(GOLD, "fact_orders",
-                          fact_orders(silver.order_items, silver.orders, refreshed_at))
-        return
-    since = F.lit(last).cast("timestamp")
-    new_items = silver.order_items.filter(F.col("inserted_date") > since)
-    old_items = silver.order_items.filter(F.col("inserted_date") <= since)
-    new_orders = silver.orders.filter(F.col("inserted_date") > since)
-    delta = fact_orders(new_items, silver.orders, refreshed_at).unionByName(
-        fact_orders(old_items, new_orders, refreshed_at))
-    warehouse.append(GOLD, "fact_orders", delta)
+    if existing is not None:
+        pair = ["order_key", "order_item_key"]
+        rows = rows.join(existing.select(*pair), pair, "left_anti").select(*existing.columns)
+    warehouse.append(GOLD, "fact_orders", rows, bucket_by="order_key")
 
 
 def utc_day(d: date, hour: int = 0, minute: int = 0) -> datetime:

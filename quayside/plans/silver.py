@@ -18,13 +18,11 @@ from quayside.functions.conform import (
     add_audit_columns, blank_to_null, cdm_rename, entity_key, normalize_discount,
     standardize_strings, tag_source, type_reviews, union_sources)
 from quayside.functions.quality import quarantine_required, quarantine_rules
-from quayside.model import (
-    CATEGORIES_TO_CDM, CUSTOMER_INFO_TO_CDM, ORDER_DETAILS_TO_CDM, ORDER_LOG_TO_CDM,
-    PRODUCT_CATALOG_TO_CDM, STORE_A, STORE_B)
+from quayside.model import entity_sources
 from quayside.operators.dedup import deduplicate
 from quayside.operators.merge import merge_insert_only, merge_scd2, merge_scd2_current
 from quayside.session import run_concurrently
-from quayside.warehouse import Warehouse
+from quayside.warehouse import MICRO_BATCH, Warehouse
 
 SILVER = "silver"
 
@@ -59,18 +57,20 @@ REVIEW_COLUMNS = ["ReviewID", "ProductID", "CustomerID", "Rating", "ReviewText",
 AUDIT = ["inserted_date", "modified_date", "is_current"]
 
 
-def _conformed(frames: dict[str, DataFrame], to_cdm: dict[str, str]) -> DataFrame:
-    """Store A as it is, store B renamed; each tagged with its store; stacked."""
-    return union_sources([
-        tag_source(frames[STORE_A], STORE_A),
-        tag_source(cdm_rename(frames[STORE_B], to_cdm), STORE_B),
-    ])
+def _conformed(frames: dict[str, DataFrame], entity: str) -> DataFrame:
+    """Every store's rows under the common column names, tagged with the store and stacked."""
+    tables = entity_sources(entity)
+    stores = []
+    for store, rows in frames.items():
+        rows = tag_source(cdm_rename(rows, tables[store].to_cdm), store)
+        stores.append(normalize_discount(rows) if tables[store].percent_discount else rows)
+    return union_sources(stores)
 
 
 # ---- customers: type-2 history ------------------------------------------------
 def customers_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
     """``per`` names extra columns (such as a batch date) kept and deduplicated within."""
-    df = _conformed(frames, CUSTOMER_INFO_TO_CDM)
+    df = _conformed(frames, "customers")
     df = df.withColumn("customer_key", entity_key("CustomerID"))
     df = standardize_strings(df, ["FirstName", "LastName", "City"])
     df = deduplicate(df, ["customer_key", *per], "ModifiedDate")
@@ -88,7 +88,7 @@ def update_customers(current: DataFrame | None, batch: DataFrame, run_ts: dateti
 
 # ---- products: type-2 history -------------------------------------------------
 def products_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
-    df = _conformed(frames, PRODUCT_CATALOG_TO_CDM)
+    df = _conformed(frames, "products")
     df = df.withColumn("product_key", entity_key("ProductID"))
     df = standardize_strings(df, ["ProductName", "Category", "SubCategory"])
     df = deduplicate(df, ["product_key", *per], "ModifiedDate")
@@ -107,7 +107,7 @@ def update_products(current: DataFrame | None, batch: DataFrame, run_ts: datetim
 
 # ---- orders: insert-only, first loaded version is permanent --------------------
 def orders_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
-    df = _conformed(frames, ORDER_LOG_TO_CDM)
+    df = _conformed(frames, "orders")
     df = df.withColumn("order_key", entity_key("OrderID"))
     df = deduplicate(df, ["order_key", *per], "ModifiedDate")
     return _order_rows(df).select(*ORDER_COLUMNS, *per)
@@ -121,7 +121,7 @@ def _order_rows(df: DataFrame) -> DataFrame:
 
 def order_versions(frames: dict[str, DataFrame]) -> DataFrame:
     """Every conformed, flagged order version (no dedup); usable on streams."""
-    df = _conformed(frames, ORDER_LOG_TO_CDM).withColumn("order_key", entity_key("OrderID"))
+    df = _conformed(frames, "orders").withColumn("order_key", entity_key("OrderID"))
     return _order_rows(df).select(*ORDER_COLUMNS)
 
 
@@ -133,8 +133,7 @@ def update_orders(current: DataFrame | None, batch: DataFrame, run_ts: datetime)
 
 # ---- order items: insert-only, no deduplication ---------------------------------
 def order_items_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
-    store_b = normalize_discount(cdm_rename(frames[STORE_B], ORDER_DETAILS_TO_CDM))
-    df = union_sources([tag_source(frames[STORE_A], STORE_A), tag_source(store_b, STORE_B)])
+    df = _conformed(frames, "order_items")
     df = df.withColumn("Discount", F.col("Discount").cast("decimal(10,6)"))
     df = df.withColumns({"order_item_key": entity_key("OrderItemID"),
                          "FK_OrderKey": entity_key("OrderID"),
@@ -154,7 +153,7 @@ def update_order_items(current: DataFrame | None, batch: DataFrame,
 
 # ---- product categories: replaced on every run ----------------------------------
 def product_categories_batch(frames: dict[str, DataFrame]) -> DataFrame:
-    df = _conformed(frames, CATEGORIES_TO_CDM)
+    df = _conformed(frames, "product_categories")
     df = df.withColumn("category_key", entity_key("CategoryID"))
     df = quarantine_required(df, ["CategoryID", "CategoryName"])
     return df.select(*CATEGORY_COLUMNS)
@@ -228,10 +227,22 @@ def write_history(warehouse: Warehouse, name: str, history_rows: DataFrame,
     warehouse.replace_partitions(SILVER, name, rows, VERSION_STATE, point_last=CURRENT)
 
 
+# Keys whose rows a stream may send again in a later micro-batch.
+STREAM_KEYS = {"orders": "order_key", "product_reviews": "ReviewID"}
+
+
 def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """A stored silver table with its columns only (no storage partition column)."""
+    """A stored silver table with its columns only (no storage partition column).
+
+    In a table that a stream appends to, the latest micro-batch holding a key has its row.
+    """
     table = warehouse.table(SILVER, name)
-    return table.drop(VERSION_STATE) if VERSION_STATE in table.columns else table
+    if MICRO_BATCH in table.columns and name in STREAM_KEYS:
+        key = STREAM_KEYS[name]
+        rest = [c for c in table.columns if c not in (key, MICRO_BATCH)]
+        newest = table.groupBy(key).agg(F.max_by(F.struct(*rest), MICRO_BATCH).alias("row"))
+        return newest.select(key, "row.*").select(*[c for c in table.columns if c != MICRO_BATCH])
+    return table.drop(VERSION_STATE, MICRO_BATCH)
 
 
 def current_rows(warehouse: Warehouse, name: str) -> DataFrame | None:
@@ -290,36 +301,38 @@ def run_silver(warehouse: Warehouse, batches: SilverBatches, run_ts: datetime,
     Type-2 tables merge the batch into their "current" partition and add one
     partition of the versions the run expired; insert-only tables append only
     their new keys (orders and lines into their buckets); categories are replaced.
-    The six tables are written concurrently. Repeating a run changes nothing.
+    Tables that others refer to come first: customers, products and categories, then orders
+    and reviews, then order lines; each of these groups is written concurrently. Repeating
+    a run changes nothing.
     """
     def current(name):
         return warehouse.table_or_none(SILVER, name)
 
-    tasks = []
+    first, second, third = [], [], []
     if batches.customers is not None:
-        tasks.append(lambda: _update_history(
+        first.append(lambda: _update_history(
             warehouse, "customers", customers_batch(batches.customers), "customer_key",
             CUSTOMER_TRACKED, CUSTOMER_COLUMNS, run_ts, null_safe))
     if batches.products is not None:
-        tasks.append(lambda: _update_history(
+        first.append(lambda: _update_history(
             warehouse, "products", products_batch(batches.products), "product_key",
             PRODUCT_TRACKED, PRODUCT_COLUMNS, run_ts, null_safe))
     if batches.product_categories is not None:
-        tasks.append(lambda: warehouse.replace(
+        first.append(lambda: warehouse.replace(
             SILVER, "product_categories", product_categories_batch(batches.product_categories)))
     if batches.orders is not None:
-        tasks.append(lambda: warehouse.append(SILVER, "orders", update_orders(
+        second.append(lambda: warehouse.append(SILVER, "orders", update_orders(
             current("orders"), orders_batch(batches.orders), run_ts), **BUCKETS["orders"]))
     if batches.order_items is not None:
-        tasks.append(lambda: warehouse.append(SILVER, "order_items", update_order_items(
+        third.append(lambda: warehouse.append(SILVER, "order_items", update_order_items(
             current("order_items"), order_items_batch(batches.order_items), run_ts),
             **BUCKETS["order_items"]))
     if batches.product_reviews is not None:
-        tasks.append(lambda: warehouse.append(SILVER, "product_reviews", update_product_reviews(
+        second.append(lambda: warehouse.append(SILVER, "product_reviews", update_product_reviews(
             current("product_reviews"), product_reviews_batch(batches.product_reviews, run_ts))))
-    # No silver table reads another, so the entities are written concurrently.
     warehouse.ensure_layers(SILVER)
-    run_concurrently(tasks, max_concurrent)
+    for tasks in (first, second, third):
+        run_concurrently(tasks, max_concurrent)
 
 
 class TableSet:

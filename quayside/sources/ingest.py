@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.model import SOURCE_TABLES
+from quayside.model import SOURCE_TABLES, entity_sources
 from quayside.sources.extract import extract_full, extract_incremental
 from quayside.session import run_concurrently
 from quayside.sources.load_log import NEVER_LOADED, new_log_rows, since_dates
@@ -67,8 +67,13 @@ def read_load_config(spark: SparkSession, path: str | None = None) -> DataFrame:
 
 
 def active_specs(config: DataFrame) -> list[LoadSpec]:
-    """Specs whose ``is_active`` is exactly '1' (a small table, one row per source)."""
-    rows = config.filter(F.col("is_active") == "1").collect()
+    """Specs whose ``is_active`` is exactly '1'."""
+    return load_specs(config.filter(F.col("is_active") == "1"))
+
+
+def load_specs(config: DataFrame) -> list[LoadSpec]:
+    """All specs of a load config (a small table, one row per source table)."""
+    rows = config.collect()
     return [LoadSpec(r["datasource"], r["tablename"], r["loadtype"],
                      r["watermark"] or "", r["targetpath"]) for r in rows]
 
@@ -81,9 +86,8 @@ def archive_snapshot(warehouse: Warehouse, bronze_table: str, run_ts: datetime)
     """
     if not warehouse.exists(BRONZE, bronze_table):
         return False
-    current = warehouse.table(BRONZE, bronze_table)
-    warehouse.replace_partition(BRONZE, f"{bronze_table}_archive", current, "archive_date",
-                                run_ts.astimezone(timezone.utc).date().isoformat())
+    warehouse.archive(BRONZE, bronze_table, f"{bronze_table}_archive", "archive_date",
+                      run_ts.astimezone(timezone.utc).date().isoformat())
     return True
 
 
@@ -157,11 +161,15 @@ def ingest_reviews_csv(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.table(BRONZE, REVIEWS_BRONZE)
 
 
-def bronze_entity(warehouse: Warehouse, entity: str) -> dict[str, DataFrame]:
-    """The current bronze extracts of both stores for one silver entity."""
-    out = {}
-    for t in SOURCE_TABLES:
-        if t.entity == entity:
-            name = f"{t.datasource.replace('-', '_')}__{t.short_name}"
-            out[t.datasource] = warehouse.table(BRONZE, name).drop("datasource")
-    return out
+def bronze_entity(warehouse: Warehouse, specs: list[LoadSpec],
+                  entity: str) -> dict[str, DataFrame] | None:
+    """The latest bronze extracts that feed one silver entity, by store.
+
+    An inactive spec contributes the extract of its last load; a store that was never
+    loaded is left out. None when no store has any.
+    """
+    tables = {t.datasource: t.tablename for t in entity_sources(entity).values()}
+    found = {s.datasource: warehouse.table(BRONZE, s.bronze_table).drop("datasource")
+             for s in specs if tables.get(s.datasource) == s.tablename
+             and warehouse.exists(BRONZE, s.bronze_table)}
+    return found or None

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.model import STORE_A, STORE_B, SOURCE_TABLES, source_table
+from quayside.model import STORE_A, STORE_B, entity_sources, source_table
 
 # File-name prefix of each store's landed tables.
 LANDED_PREFIX = {STORE_A: "a_", STORE_B: "b_"}
@@ -50,9 +50,9 @@ class SourceSystem:
         return SourceSystem(self.spark, self.root, as_of, self.prefixes)
 
     def entity(self, entity: str) -> dict[str, DataFrame]:
-        """Both stores' source tables feeding one silver entity, by store."""
-        return {t.datasource: self.read(t.datasource, t.tablename)
-                for t in SOURCE_TABLES if t.entity == entity}
+        """The stores' source tables feeding one silver entity, by store."""
+        return {store: self.read(store, t.tablename)
+                for store, t in entity_sources(entity).items()}
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:

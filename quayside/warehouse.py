@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Partition column of the tables that streams append to: the micro-batch that wrote a row.
+MICRO_BATCH = "micro_batch"
+
 
 class Warehouse:
     """Catalog databases ``<name>_<layer>`` with data under ``<root>/<layer>/``."""
@@ -74,54 +77,95 @@ class Warehouse:
                buckets: int | None = None) -> None:
         """Add the rows of ``df``; creates the table on first use.
 
-        With ``bucket_by`` the table is hash-bucketed on that column (``buckets``
-        buckets, by default the session's shuffle partition count): joins on the
-        column then read matching buckets side by side without shuffling the
-        table. Each append is first repartitioned to the buckets, so it adds one
-        file per bucket.
+        With ``bucket_by`` a new table is hash-bucketed on that column: joins on the
+        column then read matching buckets side by side without shuffling the table.
+        The bucket count is ``buckets``, else the setting ``spark.quayside.tableBuckets``,
+        else the session's shuffle partitions. It is stored with the table, later appends
+        keep to it, and :meth:`rebucket` changes it. One task joins one bucket, so choose
+        a count that leaves a bucket of the grown table well below an executor's memory.
         """
-        if bucket_by is not None:
-            self._append_bucketed(layer, table, df, bucket_by, buckets)
-            return
         if not self.exists(layer, table):
-            self.replace(layer, table, df)
+            if bucket_by is None:
+                self.replace(layer, table, df)
+            else:
+                self._ensure_database(layer)
+                self._write_buckets(layer, table, df, bucket_by, buckets or self._default_buckets())
+            return
+        df = df.select(*self.table(layer, table).columns)
+        stored = self.bucketing(layer, table)
+        if stored is not None:
+            self._write_buckets(layer, table, df, *stored)
             return
-        target = self.table(layer, table)
-        df.select(*target.columns).write.mode("append").format("parquet") \
-            .save(self.location(layer, table))
+        df.write.mode("append").format("parquet").save(self.location(layer, table))
         self.spark.catalog.refreshTable(self.ident(layer, table))
 
-    def _append_bucketed(self, layer: str, table: str, df: DataFrame, column: str,
-                         buckets: int | None) -> None:
+    def bucketing(self, layer: str, table: str) -> tuple[str, int] | None:
+        """The column and count of the table's buckets, if it has any."""
+        info = {r[0]: r[1] for r in self.spark.sql(
+            f"DESCRIBE TABLE EXTENDED {self.ident(layer, table)}").collect()}
+        if "Num Buckets" not in info:
+            return None
+        return info["Bucket Columns"].strip("[]`"), int(info["Num Buckets"])
+
+    def rebucket(self, layer: str, table: str, buckets: int) -> None:
+        """Rewrite a bucketed table with another bucket count (while nothing writes to it)."""
+        column, _ = self.bucketing(layer, table)
+        fresh = f"{table}__{buckets}_buckets"
+        self._write_buckets(layer, fresh, self.table(layer, table), column, buckets)
+        # Tables are external: dropping the old entry leaves its files in place.
+        self.spark.sql(f"DROP TABLE {self.ident(layer, table)}")
+        self.spark.sql(f"ALTER TABLE {self.ident(layer, fresh)} RENAME TO {self.ident(layer, table)}")
+
+    def _default_buckets(self) -> int:
+        conf = self.spark.conf
+        return int(conf.get("spark.quayside.tableBuckets", None)
+                   or conf.get("spark.sql.shuffle.partitions"))
+
+    def _write_buckets(self, layer: str, table: str, df: DataFrame, column: str,
+                       buckets: int) -> None:
+        """Append to a bucketed table, creating it if needed; one file per bucket."""
         ident = self.ident(layer, table)
-        exists = self.exists(layer, table)
-        if exists:
-            spec = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()
-            info = {r[0]: r[1] for r in spec}
-            n = int(info.get("Num Buckets", buckets or 0))
-            df = df.select(*self.table(layer, table).columns)
-        else:
-            self._ensure_database(layer)
-            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = (df.repartition(n, column).write.format("parquet")
-                  .bucketBy(n, column).sortBy(column))
-        if exists:
+        writer = (df.repartition(buckets, column).write.format("parquet")
+                  .bucketBy(buckets, column).sortBy(column))
+        if self.exists(layer, table):
             writer.mode("append").saveAsTable(ident)
         else:
             writer.option("path", self._new_folder(layer, table)).saveAsTable(ident)
         self.spark.catalog.refreshTable(ident)
 
     def replace_partition(self, layer: str, table: str, df: DataFrame,
-                          column: str, value: str) -> None:
-        """Write ``df`` (without ``column``) as the date partition ``column=value``.
+                          column: str, value: str, column_type: str = "date") -> None:
+        """Write ``df`` (without ``column``) as the partition ``column=value``.
 
         An existing partition of that value is re-pointed at the new folder, even
         when ``df`` is empty; other partitions are untouched.
         """
         folder = self._new_folder(layer, f"{table}/{column}={value}")
         df.write.mode("error").format("parquet").save(folder)
-        self._create_partitioned(layer, table, df.schema.fields, column, "date")
-        self._point_partition(layer, table, column, value, folder)
+        self._adopt(layer, table, df, column, value, column_type, folder)
+
+    def append_micro_batch(self, layer: str, table: str, df: DataFrame, number: int) -> None:
+        """Add a stream's micro-batch as a partition of its own.
+
+        No earlier file is read or rewritten, and a micro-batch that is replayed after
+        a failure takes the place of its first attempt.
+        """
+        self.replace_partition(layer, table, df, MICRO_BATCH, str(number), "bigint")
+
+    def archive(self, layer: str, table: str, archive: str, column: str, value: str) -> None:
+        """Keep the present content of ``table`` as the date partition ``column=value`` of
+        ``archive``.
+
+        Replacing a table leaves its old folder alone, so the partition points at that
+        folder and no data is copied.
+        """
+        self._adopt(layer, archive, self.table(layer, table), column, value, "date",
+                    self.location(layer, table))
+
+    def _adopt(self, layer: str, table: str, df: DataFrame, column: str, value: str,
+               column_type: str, folder: str) -> None:
+        self._create_partitioned(layer, table, df.schema.fields, column, column_type)
+        self._point_partitions(layer, table, column, [(value, folder)])
         self.spark.catalog.refreshTable(self.ident(layer, table))
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str,
@@ -165,10 +209,6 @@ class Warehouse:
             f"USING parquet PARTITIONED BY (`{column}`) "
             f"LOCATION '{self.root}/{layer}/{table.replace('__', '/')}'")
 
-    def _point_partition(self, layer: str, table: str, column: str, value: str,
-                         folder: str) -> None:
-        self._point_partitions(layer, table, column, [(value, folder)])
-
     def _point_partitions(self, layer: str, table: str, column: str,
                           targets: list[tuple[str, str]], chunk: int = 500) -> None:
         """Point partitions at folders, in order: new ones are added together in one

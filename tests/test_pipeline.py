@@ -5,12 +5,14 @@ The store rows below are made up for the tests; they follow the landed layout
 """
 
 import os
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import model
 from quayside.plans import analytics, gold as G, monitoring, refresh, silver as S
 from quayside.session import utc
 from quayside.sources import ingest, load_log as LL
@@ -278,3 +280,52 @@ def test_reviews_are_typed_flagged_and_deduplicated(spark, landed):
     assert out["V2"].Rating is None and out["V2"].ReviewDate is None and out["V2"].is_quarantined
     assert out["V3"].is_quarantined and out["V3"].CustomerID is None
     assert out[None].is_quarantined  # a missing ID is a required field
+
+
+def test_refresh_follows_the_load_config(spark, landed, tmp_path, monkeypatch):
+    """An inactive table, another target folder and a third store that looks like store A."""
+    third = tuple(replace(t, datasource="store-c") for t in model.SOURCE_TABLES
+                  if t.datasource == "store-a")
+    monkeypatch.setattr(model, "SOURCE_TABLES", model.SOURCE_TABLES + third)
+    config = ingest.read_load_config(spark)
+    config = config.unionByName(config.filter("datasource = 'store-a'")
+                                .withColumn("datasource", F.lit("store-c"))
+                                .withColumn("targetpath", F.lit("shop3")))
+    config = config.withColumn("is_active", F.when(
+        F.col("tablename") == "dbo.customer_info", "0").otherwise("1"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    sources = SourceSystem(spark, landed, prefixes={"store-a": "a_", "store-b": "b_", "store-c": "a_"})
+    reviews = S.reviews_from_landing_table(spark.read.parquet(f"{landed}/review_landing.parquet"))
+    refresh.refresh_day(wh, sources, reviews, utc(2026, 1, 1, 2), utc(2026, 1, 1, 3), config)
+    assert wh.exists(ingest.BRONZE, "shop3__orders")
+
+    def stores(name):
+        counts = S.stored_table(wh, name).groupBy("datasource").count().collect()
+        return {r.datasource: r["count"] for r in counts}
+
+    assert set(stores("customers")) == {"store-a", "store-c"}
+    assert set(stores("orders")) == {"store-a", "store-b", "store-c"}
+    assert stores("order_items")["store-c"] == stores("order_items")["store-a"]
+
+
+def test_the_load_log_holds_counts_beyond_32_bits(spark):
+    rows = LL.new_log_rows(spark, None, [("store-a", "dbo.orders", 1 << 40, "ModifiedDate")],
+                           utc(2026, 1, 1, 2))
+    assert rows.first().numberofrowscopied == 1 << 40
+
+
+def test_lines_stored_under_an_earlier_run_time_reach_the_fact(spark, landed, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    source = SourceSystem(spark, landed)
+    batches = refresh.source_batches(source, None, entities=["orders", "order_items"])
+    S.run_silver(wh, refresh.source_batches(source, None, entities=["orders"]), utc(2026, 1, 1, 2))
+    silver = S.SilverTables.lazy(
+        orders=lambda: S.stored_table(wh, "orders"),
+        order_items=lambda: S.first_load_silver(batches, utc(2026, 1, 1, 2)).order_items.limit(0))
+    refresh.grow_fact_orders(wh, silver, utc(2026, 1, 1, 3))
+    S.run_silver(wh, batches, utc(2025, 1, 1, 2))
+    stored = S.SilverTables.stored(wh)
+    for _ in range(2):  # the second call adds nothing
+        refresh.grow_fact_orders(wh, stored, utc(2026, 1, 1, 4))
+        want = G.fact_orders(stored.order_items, stored.orders, utc(2026, 1, 1, 4)).count()
+        assert wh.table(G.GOLD, "fact_orders").count() == want > 0

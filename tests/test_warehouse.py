@@ -46,3 +46,24 @@ def test_bucketed_appends_keep_the_bucket_spec(spark, workdir):
     info = {r[0]: r[1] for r in spark.sql(
         f"DESCRIBE TABLE EXTENDED {wh.ident('silver', 'b')}").collect()}
     assert info["Num Buckets"] == "4" and wh.table("silver", "b").count() == 40
+
+
+def test_bucket_count_is_kept_by_appends_and_can_be_changed(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.append("silver", "orders", spark.range(50), bucket_by="id", buckets=3)
+    wh.append("silver", "orders", spark.range(50, 60), bucket_by="id", buckets=7)
+    assert wh.bucketing("silver", "orders") == ("id", 3)
+    wh.rebucket("silver", "orders", 5)
+    assert wh.bucketing("silver", "orders") == ("id", 5)
+    wh.append("silver", "orders", spark.range(60, 70))
+    assert sorted(r.id for r in wh.table("silver", "orders").collect()) == list(range(70))
+
+
+def test_archiving_writes_no_files_and_outlives_a_replacement(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.replace("bronze", "t", spark.range(4))
+    before = _files(workdir)
+    wh.archive("bronze", "t", "t_archive", "archive_date", "2026-01-01")
+    assert _files(workdir) == before
+    wh.replace("bronze", "t", spark.range(1))
+    assert wh.table("bronze", "t_archive").count() == 4
