@@ -78,5 +78,5 @@ def test_job_matches_reference_sql(spark, data_root, job, sql, ordered, folder):
         pytest.skip(f"no {folder} tables in this data folder")
     result = job(spark, data_dir)
     cols, want = duck_rows(data_dir, sql)
-    assert result.columns == cols or len(result.columns) == len(cols)
+    assert result.columns == cols
     assert_same_rows(result.collect(), want, ordered=ordered)
