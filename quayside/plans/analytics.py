@@ -149,3 +149,67 @@ def order_total_reconciliation(gold: Gold) -> DataFrame:
     return agg.select("order_key", "TotalAmount", "lines_total",
                       (F.col("TotalAmount") - F.col("lines_total")).cast("decimal(23,2)")
                       .alias("difference"))
+
+
+def products_bought_together(gold: Gold, k: int = 10) -> DataFrame:
+    """For every product, the ``k`` products that most orders hold together with it.
+
+    An order counts once per pair, however often its lines repeat. The join makes each pair
+    of an order once; the counted pairs are then listed from both sides. Ties rank by key.
+    """
+    bought = gold.fact_orders.select("order_key", F.col("FK_ProductKey").alias("product")).distinct()
+    other = bought.select("order_key", F.col("product").alias("partner"))
+    pairs = (bought.join(other, "order_key").filter(F.col("product") < F.col("partner"))
+             .groupBy("product", "partner").agg(F.count(F.lit(1)).alias("shared_orders")))
+    both = F.explode(F.array(
+        F.struct(F.col("product").alias("product_key"), F.col("partner").alias("other_product_key")),
+        F.struct(F.col("partner").alias("product_key"), F.col("product").alias("other_product_key"))))
+    best_first = Window.partitionBy("product_key").orderBy(
+        F.col("shared_orders").desc(), F.col("other_product_key").asc())
+    return (pairs.select(both.alias("pair"), "shared_orders").select("pair.*", "shared_orders")
+            .withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
+            .select("product_key", "rank", "other_product_key", "shared_orders"))
+
+
+def revenue_by_state_when_ordered(gold: Gold, customer_versions: DataFrame) -> DataFrame:
+    """Orders and revenue per year and the state in which the customer lived when ordering.
+
+    ``customer_versions`` holds every source row of a customer (``customer_key``, ``State``,
+    ``ModifiedDate``). A version holds from its date until the next one's, the earliest also
+    before its date; of versions with one date, the smallest state counts. Orders of unknown
+    customers have a NULL state.
+    """
+    dated = customer_versions.groupBy("customer_key", "ModifiedDate").agg(F.min("State").alias("state"))
+    by_date = Window.partitionBy("customer_key").orderBy(F.col("ModifiedDate").asc_nulls_last())
+    lived = dated.select(
+        "customer_key", "state",
+        F.when(F.row_number().over(by_date) > 1, F.col("ModifiedDate"))
+         .otherwise(F.lit("0001-01-01").cast("date")).alias("since"),
+        F.coalesce(F.lead("ModifiedDate").over(by_date), F.lit("9999-12-31").cast("date")).alias("until"))
+    orders = gold.fact_orders.groupBy("order_key", "FK_CustomerKey", "FK_DateKey").agg(
+        F.sum("LineTotal").alias("amount")).withColumn(
+        "ordered", F.to_date(F.col("FK_DateKey").cast("string"), "yyyyMMdd"))
+    placed = orders.join(lived, (F.col("FK_CustomerKey") == F.col("customer_key"))
+                         & (F.col("ordered") >= F.col("since"))
+                         & (F.col("ordered") < F.col("until")), "left")
+    return placed.groupBy(F.year("ordered").alias("year"), "state").agg(
+        F.count(F.lit(1)).alias("total_orders"), revenue("amount").alias("total_revenue"))
+
+
+def cross_store_customers(customers: DataFrame, store: str, other_store: str) -> DataFrame:
+    """Pairs of customers of two stores who have used the same email address.
+
+    ``customers`` holds every source row of both stores (``datasource``, ``customer_key``,
+    ``Email``). Addresses are compared without surrounding spaces and letter case; blank ones
+    match nothing.
+    """
+    address = F.lower(F.trim("Email"))
+    used = customers.select("datasource", "customer_key", address.alias("address")).filter(
+        F.col("address") != "").distinct()
+
+    def keys(name: str, column: str) -> DataFrame:
+        return used.filter(F.col("datasource") == name).select(
+            F.col("customer_key").alias(column), "address")
+
+    return keys(store, "store_a_key").join(keys(other_store, "store_b_key"), "address").groupBy(
+        "store_a_key", "store_b_key").agg(F.count(F.lit(1)).alias("shared_emails"))

@@ -101,6 +101,21 @@ def order_total_reconciliation_job(spark, source_dir):
     return analytics.order_total_reconciliation(first_load_gold(spark, source_dir))
 
 
+def products_bought_together_job(spark, source_dir):
+    return analytics.products_bought_together(first_load_gold(spark, source_dir))
+
+
+def revenue_by_state_when_ordered_job(spark, source_dir):
+    return analytics.revenue_by_state_when_ordered(
+        first_load_gold(spark, source_dir),
+        S.customer_versions(_sources(spark, source_dir).entity("customers")))
+
+
+def cross_store_customers_job(spark, source_dir):
+    return analytics.cross_store_customers(
+        S.customer_versions(_sources(spark, source_dir).entity("customers")), STORE_A, STORE_B)
+
+
 def order_value_percentiles_job(spark, source_dir):
     return monitoring.order_value_percentiles(first_load_silver(spark, source_dir).orders)
 
@@ -202,6 +217,24 @@ def customer_version_as_of_job(spark, source_dir, as_of=utc(2026, 1, 1, 1)):
     return monitoring.customer_as_of(version_as_of(S.stored_table(wh, "customers"), as_of))
 
 
+def silver_history_partitions_job(spark, source_dir):
+    """Versions per run after two days, the second one repeated when the source had moved on."""
+    wh, src = _warehouse(spark, "history-partitions"), _sources(spark, source_dir)
+    entities = ["customers", "products"]
+    runs = [(src.at(DAY_BOUNDARY), None, DAY1_TS), (src.at(date(2025, 7, 1)), DAY_BOUNDARY, DAY2_TS),
+            (src.at(None), DAY_BOUNDARY, DAY2_TS)]
+    for seen, since, run_ts in runs:
+        for name in entities:
+            if wh.exists(S.SILVER, name):
+                wh.replace(ingest.AUDIT, f"{name}_expired",
+                           S.stored_table(wh, name).filter(~F.col("is_current")))
+        S.run_silver(wh, refresh.source_batches(seen, None, since, entities), run_ts)
+    customers, products = [
+        monitoring.history_parts(name, S.stored_table(wh, name),
+                                 wh.table(ingest.AUDIT, f"{name}_expired")) for name in entities]
+    return customers.unionByName(products)
+
+
 # ---- gold tables ----------------------------------------------------------------------------
 def _publish_one(spark, source_dir, name):
     wh = _warehouse(spark, f"gold-{name}")
@@ -450,6 +483,10 @@ def quarantine_summary_job(spark, source_dir):
     return monitoring.quarantine_summary(first_load_silver(spark, source_dir))
 
 
+def quarantine_review_list_job(spark, source_dir):
+    return monitoring.quarantine_review_list(first_load_silver(spark, source_dir))
+
+
 def orphan_foreign_keys_job(spark, source_dir):
     return monitoring.orphan_foreign_keys(first_load_silver(spark, source_dir))
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import deduplicate
 from quayside.operators.hierarchy import resolve_hierarchy
-from quayside.plans.silver import SilverTables
+from quayside.functions.quality import is_blank
+from quayside.plans.silver import OUT_OF_RANGE, REQUIRED, SilverTables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -58,6 +59,43 @@ def quarantine_summary(silver: SilverTables) -> DataFrame:
         for name, t in silver.as_dict().items()])
 
 
+# The column that names a row of each silver table.
+ROW_KEYS = {"customers": "customer_key", "products": "product_key", "orders": "order_key",
+            "order_items": "order_item_key", "product_categories": "category_key",
+            "product_reviews": "ReviewID"}
+
+
+def quarantine_review_list(silver: SilverTables) -> DataFrame:
+    """Every quarantined silver row with the columns at fault, in the table's column order."""
+    def faulty(name: str, table: DataFrame) -> F.Column:
+        ranges = OUT_OF_RANGE.get(name, {})
+        return F.concat_ws(", ", *[
+            F.when(is_blank(c) | F.expr(ranges.get(c, "false")), F.lit(c))
+            for c in table.columns if c in REQUIRED[name]])
+
+    return _union([
+        table.filter("is_quarantined").select(
+            F.lit(name).alias("table_name"), F.col(ROW_KEYS[name]).alias("row_key"), "datasource",
+            faulty(name, table).alias("faulty_columns"))
+        for name, table in silver.as_dict().items()])
+
+
+def history_parts(name: str, table: DataFrame, expired_before: DataFrame) -> DataFrame:
+    """Rows per part of a type-2 table: the current versions, and those each run expired.
+
+    ``expired_before`` holds versions that earlier merges expired; ``lost_rows`` counts those
+    of them that ``table`` no longer holds unchanged.
+    """
+    def part(rows: DataFrame, count: int, lost: int) -> DataFrame:
+        return rows.select(F.when(~F.col("is_current"), F.col("modified_date")).alias("expired_at"),
+                           F.lit(count).alias("count"), F.lit(lost).alias("lost"))
+
+    rows = part(table, 1, 0).unionByName(part(expired_before.exceptAll(table), 0, 1))
+    return rows.groupBy("expired_at").agg(
+        F.sum("count").alias("row_count"), F.sum("lost").alias("lost_rows")).select(
+        F.lit(name).alias("table_name"), "expired_at", "row_count", "lost_rows")
+
+
 def _orphans(name: str, referring: DataFrame, fk: str, target: DataFrame,
              key: str) -> DataFrame:
     """Referring rows and distinct keys whose ``fk`` matches no ``key`` of ``target``.

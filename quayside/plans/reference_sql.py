@@ -725,3 +725,44 @@ UNION ALL
 SELECT (SELECT max(id) FROM load_log) + row_number() OVER (ORDER BY data_source, tablename),
        data_source, tablename, CAST(n AS INTEGER), wm, TIMESTAMPTZ '2026-01-01 02:00:00+00'
 FROM copied"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _GOLD + """,
+bought AS (SELECT DISTINCT order_key, FK_ProductKey AS product FROM fact),
+pair AS (SELECT a.product AS product_key, b.product AS other_product_key,
+                count(*) AS shared_orders
+         FROM bought a JOIN bought b ON a.order_key = b.order_key AND a.product <> b.product
+         GROUP BY a.product, b.product)
+SELECT product_key, row_number() OVER (PARTITION BY product_key
+         ORDER BY shared_orders DESC, other_product_key) AS rank,
+       other_product_key, shared_orders
+FROM pair QUALIFY rank <= 10"""
+
+_CUSTOMER_ROWS = """
+customer_row AS (
+  SELECT concat_ws('-', CustomerID, 'store-a') AS customer_key, 'store-a' AS datasource, Email,
+         State, ModifiedDate FROM a_customers
+  UNION ALL
+  SELECT concat_ws('-', CustID, 'store-b'), 'store-b', EmailAddr, Region, UpdateDt
+  FROM b_customer_info)"""
+
+REVENUE_BY_STATE_WHEN_ORDERED_SQL = _GOLD + "," + _CUSTOMER_ROWS + """,
+placed AS (SELECT order_key, FK_CustomerKey, OrderDate, sum(LineTotal) AS amount
+           FROM fact GROUP BY ALL),
+lived AS (
+  SELECT p.order_key, c.State FROM placed p JOIN customer_row c
+    ON p.FK_CustomerKey = c.customer_key
+  QUALIFY row_number() OVER (PARTITION BY p.order_key ORDER BY
+    CASE WHEN c.ModifiedDate <= p.OrderDate THEN 0 ELSE 1 END,
+    CASE WHEN c.ModifiedDate <= p.OrderDate THEN c.ModifiedDate END DESC,
+    c.ModifiedDate NULLS LAST, c.State NULLS LAST) = 1)
+SELECT year(p.OrderDate) AS year, l.State AS state, count(*) AS total_orders,
+       sum(p.amount) AS total_revenue
+FROM placed p LEFT JOIN lived l ON p.order_key = l.order_key GROUP BY ALL"""
+
+CROSS_STORE_CUSTOMERS_SQL = "WITH " + _CUSTOMER_ROWS + """,
+used AS (SELECT DISTINCT datasource, customer_key, lower(trim(Email, ' ')) AS address
+         FROM customer_row WHERE trim(Email, ' ') <> '')
+SELECT a.customer_key AS store_a_key, b.customer_key AS store_b_key, count(*) AS shared_emails
+FROM used a JOIN used b ON a.address = b.address
+WHERE a.datasource = 'store-a' AND b.datasource = 'store-b'
+GROUP BY ALL"""

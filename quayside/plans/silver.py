@@ -56,6 +56,29 @@ REVIEW_COLUMNS = ["ReviewID", "ProductID", "CustomerID", "Rating", "ReviewText",
 
 AUDIT = ["inserted_date", "modified_date", "is_current"]
 
+# A row is quarantined when a required column is blank or a value is out of range.
+REQUIRED = {
+    "customers": ["CustomerID", "Email", "FirstName"],
+    "products": ["ProductID", "ProductName", "Price"],
+    "orders": ["OrderID", "CustomerID", "OrderDate"],
+    "order_items": ["OrderItemID", "OrderID", "ProductID", "Quantity"],
+    "product_categories": ["CategoryID", "CategoryName"],
+    "product_reviews": ["ReviewID", "ProductID", "CustomerID", "Rating"],
+}
+OUT_OF_RANGE = {
+    "products": {"Price": "Price <= 0"},
+    "order_items": {"Quantity": "Quantity <= 0"},
+    "product_reviews": {"Rating": "Rating NOT BETWEEN 1 AND 5"},
+}
+
+
+def _flagged(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with ``is_quarantined`` by the rules of the silver ``table``."""
+    df = quarantine_required(df, REQUIRED[table])
+    for bad in OUT_OF_RANGE.get(table, {}).values():
+        df = quarantine_rules(df, F.expr(bad))
+    return df
+
 
 def _conformed(frames: dict[str, DataFrame], entity: str) -> DataFrame:
     """Every store's rows under the common column names, tagged with the store and stacked."""
@@ -68,13 +91,17 @@ def _conformed(frames: dict[str, DataFrame], entity: str) -> DataFrame:
 
 
 # ---- customers: type-2 history ------------------------------------------------
+def customer_versions(frames: dict[str, DataFrame]) -> DataFrame:
+    """Every source row of both stores' customers under the common names, with its key."""
+    return _conformed(frames, "customers").withColumn("customer_key", entity_key("CustomerID"))
+
+
 def customers_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> DataFrame:
     """``per`` names extra columns (such as a batch date) kept and deduplicated within."""
-    df = _conformed(frames, "customers")
-    df = df.withColumn("customer_key", entity_key("CustomerID"))
+    df = customer_versions(frames)
     df = standardize_strings(df, ["FirstName", "LastName", "City"])
     df = deduplicate(df, ["customer_key", *per], "ModifiedDate")
-    df = quarantine_required(df, ["CustomerID", "Email", "FirstName"])
+    df = _flagged(df, "customers")
     df = cdm_rename(df, {"CreatedDate": "src_created_date",
                          "ModifiedDate": "src_modified_date"})
     return df.select(*CUSTOMER_COLUMNS, *per)
@@ -92,8 +119,7 @@ def products_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> D
     df = df.withColumn("product_key", entity_key("ProductID"))
     df = standardize_strings(df, ["ProductName", "Category", "SubCategory"])
     df = deduplicate(df, ["product_key", *per], "ModifiedDate")
-    df = quarantine_required(df, ["ProductID", "ProductName", "Price"])
-    df = quarantine_rules(df, F.col("Price") <= 0)
+    df = _flagged(df, "products")
     df = cdm_rename(df, {"CreatedDate": "src_created_date",
                          "ModifiedDate": "src_modified_date"})
     return df.select(*PRODUCT_COLUMNS, *per)
@@ -114,7 +140,7 @@ def orders_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -> Dat
 
 
 def _order_rows(df: DataFrame) -> DataFrame:
-    df = quarantine_required(df, ["OrderID", "CustomerID", "OrderDate"])
+    df = _flagged(df, "orders")
     df = df.withColumn("FK_CustomerKey", entity_key("CustomerID"))
     return cdm_rename(df, {"InsertDate": "src_insert_date", "ModifiedDate": "src_modified_date"})
 
@@ -138,8 +164,7 @@ def order_items_batch(frames: dict[str, DataFrame], per: tuple[str, ...] = ()) -
     df = df.withColumns({"order_item_key": entity_key("OrderItemID"),
                          "FK_OrderKey": entity_key("OrderID"),
                          "FK_ProductKey": entity_key("ProductID")})
-    df = quarantine_required(df, ["OrderItemID", "OrderID", "ProductID", "Quantity"])
-    df = quarantine_rules(df, F.col("Quantity") <= 0)
+    df = _flagged(df, "order_items")
     df = cdm_rename(df, {"InsertDate": "src_insert_date"})
     return df.select(*ORDER_ITEM_COLUMNS, *per)
 
@@ -155,16 +180,14 @@ def update_order_items(current: DataFrame | None, batch: DataFrame,
 def product_categories_batch(frames: dict[str, DataFrame]) -> DataFrame:
     df = _conformed(frames, "product_categories")
     df = df.withColumn("category_key", entity_key("CategoryID"))
-    df = quarantine_required(df, ["CategoryID", "CategoryName"])
+    df = _flagged(df, "product_categories")
     return df.select(*CATEGORY_COLUMNS)
 
 
 # ---- product reviews: typed, checked, insert-only by review ID -------------------
 def review_rows(landed: DataFrame) -> DataFrame:
     """Typed, flagged review rows (no dedup); usable on streams."""
-    df = type_reviews(landed)
-    df = quarantine_required(df, ["ReviewID", "ProductID", "CustomerID", "Rating"])
-    return quarantine_rules(df, ~F.col("Rating").between(1, 5)).select(*REVIEW_COLUMNS)
+    return _flagged(type_reviews(landed), "product_reviews").select(*REVIEW_COLUMNS)
 
 
 def product_reviews_batch(landed: DataFrame, run_ts: datetime) -> DataFrame:

@@ -66,6 +66,9 @@ CASES = [
     (jobs.product_rating_summary_job, ref.PRODUCT_RATING_SUMMARY_SQL, False),
     (jobs.quarantine_summary_job, ref.QUARANTINE_SUMMARY_SQL, False),
     (jobs.load_log_append_job, ref.LOAD_LOG_APPEND_SQL, False),
+    (jobs.products_bought_together_job, ref.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (jobs.revenue_by_state_when_ordered_job, ref.REVENUE_BY_STATE_WHEN_ORDERED_SQL, False),
+    (jobs.cross_store_customers_job, ref.CROSS_STORE_CUSTOMERS_SQL, False),
 ]
 
 
