@@ -24,10 +24,9 @@ def _with_text(docs: DataFrame, original: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier scores at or above the threshold."""
-    labels = read_landed(spark, source_dir, "labels")
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", quality.statistics(F.col("text")).alias("statistics"))
-    model = jobs.train_quality_model(labelled, labels)
+    # Measured before the join with the labels, so that no text is shuffled.
+    measured = docs.select("doc_id", quality.statistics(F.col("text")).alias("statistics"))
+    model = jobs.train_quality_model(measured, read_landed(spark, source_dir, "labels"))
     if model is None:
         return docs
     return docs.filter(model.score(quality.statistics(F.col("text"))) >= jobs.KEEP_FROM_SCORE)
