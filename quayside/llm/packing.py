@@ -27,6 +27,8 @@ PIECES_PER_GROUP = 100_000
 # The split pattern published with the byte-level vocabulary.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
+# The vocabulary's tokens that stand for a whole marker, wherever a text holds it.
+MARKERS = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=2)
@@ -35,7 +37,7 @@ def _encoding(ranks_path: str):
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=MARKERS)
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -58,7 +60,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024,
     Columns: ``id_col``, ``start`` (tokens before the piece), ``length``, ``doc_tokens``
     and ``token_ids`` (little-endian unsigned 32-bit numbers). ``ranks_path`` names a
     byte-level vocabulary that every executor can open. A null or empty text is one
-    piece that holds only the end token. Strings of special tokens are ordinary text.
+    piece that holds only the end token. Markers in a text become their single tokens.
     """
     id_type = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -70,7 +72,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024,
                 batch = whole.slice(first, 512)
                 source, start, length, total, ids = [], [], [], [], []
                 for row, text in enumerate(batch.column(1)):
-                    tokens = encoding.encode_ordinary(text.as_py())
+                    tokens = encoding.encode(text.as_py(), allowed_special="all")
                     tokens.append(END_OF_DOCUMENT)
                     raw = np.array(tokens, "<u4").tobytes()
                     at = 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quayside.llm import packing, pieces, quality, vector_graph
 
 TEXTS = [None, "", " ", "Hello  world \t\n x ", "日本語 𐍈 ​", "a\u0000b", "<|endoftext|>",
+         "one <|endoftext|><|endoftext|>\n\n two<|endoftext|",
          "word " * 9000, "same", "same", "x" * 5000]
 
 
@@ -39,7 +40,6 @@ def test_segmentation_has_the_greatest_score(vocabulary):
 def test_packing_keeps_every_token_once(documents, vocabulary):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(vocabulary, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = documents(TEXTS)
     rows = packing.packed_documents(
         docs, os.path.join(vocabulary, "byte_bpe_50k.tiktoken"), 64).collect()
