@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,10 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}(?:\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*)?")
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
+# Line breaks and slashes of a key inside a JSON or source string may be escaped.
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                      r"([A-Za-z0-9+/=\s]*(?:\\+[nrt/][A-Za-z0-9+/=\s]*)*)-----END")
+NOT_ENCODED = re.compile(r"\s|\\+[nrt]|\\")
 SHORTEST_KEY = 32  # bytes
 
 DER_INTEGER, DER_OCTETS, DER_OBJECT_ID, DER_SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -107,14 +111,18 @@ def _found(text: str) -> Iterator[tuple[str, int, int]]:
         yield "access", match.start(), match.end()
     for match in HEX.finditer(text):
         yield "hex", match.start(), match.end()
+    armoured = [match.span(1) for match in ARMOURED.finditer(text)
+                if is_private_key(_decoded(NOT_ENCODED.sub("", match[1])))]
+    for start, end in armoured:
+        yield "private_key", start, end
     for match in ENCODED.finditer(text):
+        earlier = bisect_right(armoured, (match.start(), len(text)))
+        if earlier and match.start() < armoured[earlier - 1][1]:
+            continue  # a part of an armoured key
         if "." in match[0] and is_signed_token(match[0]):
             yield "signed_token", match.start(), match.end()
         elif is_private_key(raw := _decoded(match[0].split(".")[0])) and len(raw) >= SHORTEST_KEY:
             yield "private_key", match.start(), match.start() + len(match[0].split(".")[0])
-    for match in ARMOURED.finditer(text):
-        if "\n" in match[1].strip() and is_private_key(_decoded("".join(match[1].split()))):
-            yield "private_key", match.start(1), match.end(1)
 
 
 def secrets_in(text: str | None) -> list[tuple[str, int, int]]:

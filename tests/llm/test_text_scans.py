@@ -30,6 +30,18 @@ def test_secrets(text, found):
     assert secret_scan.secrets_in(text) == found
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", " ", "", "\\n", "\\r\\n", "\\\\n"])
+@pytest.mark.parametrize("width", [64, 100])
+def test_armoured_keys_with_any_line_breaks(line_break, width):
+    encoded = base64.b64encode(KEY).decode()
+    lines = [encoded[i:i + width] for i in range(0, len(encoded), width)]
+    body = line_break.join(["", *lines, ""])
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    assert secret_scan.secrets_in(f'{{"key": "{begin}{body}{end}"}}') == [
+        ("private_key", 9 + len(begin), 9 + len(begin) + len(body))]
+    assert secret_scan.secrets_in(f"{begin}{body[:-20]}{end}") == []
+
+
 def test_secrets_of_a_table(documents):
     text = "the password = hunter2hunter2 and more"
     docs = documents([text, None, "", "clean " * 20000])
