@@ -75,8 +75,9 @@ OTHER_USES = [
     "The software was released in spring, free of errors.",
 ]
 
-# Every notice holds one of these; a paragraph without any cannot match a template.
-ANCHORS = "licen[sc]e|copyright|permi(t|ssion)|rights reserved"
+# Paragraphs with one of these may be notices, so they are no examples of ordinary text.
+ANCHORS = (r"licen[sc]e|copyright|permi(t|ssion)|rights reserved|redistribut|public domain"
+           r"|creative commons|\bcc0?\b|\bgnu\b|gpl|apache|mozilla|free software")
 
 
 def words(text: Column) -> Column:
@@ -142,10 +143,10 @@ def find_licences(docs: DataFrame, min_similarity: float = 0.7, precision: float
         if hits >= precision * rows:
             threshold = cell["cell"] / 100
 
-    paragraphs = docs.filter(F.lower(text_col).rlike(ANCHORS)).select(
+    paragraphs = docs.select(
         F.col(id_col).alias("own_id"),
         F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text")).filter(
-        F.lower("text").rlike(ANCHORS)).withColumn("words", words(F.col("text")))
+        F.col("text").rlike("[A-Za-z]")).withColumn("words", words(F.col("text")))
     templates = docs.sparkSession.createDataFrame(
         [(float(FAMILIES.index(f)), f, n) for f, group in NOTICES.items() for n in group],
         "prediction double, family string, notice string").groupBy("prediction", "family").agg(

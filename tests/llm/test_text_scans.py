@@ -93,8 +93,11 @@ def test_licence_notices(documents):
     ordinary = [f"plain paragraph {i} about the weather\nand a second one" for i in range(60)]
     texts = ["Intro\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.",
              "the GNU General Public License, version 3", "He lost his driving license in May.",
-             None, "", "© All rights reserved", *ordinary]
+             None, "", "© All rights reserved",
+             "This work has been dedicated to the public domain under CC0 1.0.", "CC BY-SA 4.0",
+             *ordinary]
     rows = licences.find_licences(documents(texts)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in rows} == {
-        (0, 1, "mit"), (1, 0, "cc-by-nc"), (2, 0, "gpl"), (6, 0, "all-rights-reserved")}
+        (0, 1, "mit"), (1, 0, "cc-by-nc"), (2, 0, "gpl"), (6, 0, "all-rights-reserved"),
+        (7, 0, "public-domain"), (8, 0, "cc-by-sa")}
     assert licences.find_licences(documents(texts).limit(0)).count() == 0
