@@ -2,8 +2,10 @@
 
 A line descends a tree of fixed depth: by its number of tokens, then by its leading tokens,
 then by one half of the remaining ones. Numbers are variable fields everywhere, and the
-other half may vary, so lines that differ in a name or a date share a leaf. A template that
-recurs in many documents is boilerplate: its first line stays, all others are dropped.
+other half may vary, so lines that differ in a name or a date share a leaf. A short template
+that recurs in many documents is boilerplate, a long one already when two documents hold it:
+its first line stays, all others are dropped. Copies of a document count as that document
+and keep what it keeps, so that whole copies can still be recognised as such.
 """
 
 from __future__ import annotations
@@ -16,6 +18,12 @@ from quayside.llm.storage import stored
 LEADING_TOKENS = 3
 # Shorter lines have no halves worth comparing; all their tokens must agree.
 SHORTEST_SPLIT = 10
+# Lines of so many tokens hardly agree by chance; two documents make them recur.
+LONG_LINE = 30
+LONG_LINE_DOCUMENTS = 2
+# Documents are copies if lines they share make up so much of the longer one. With less in
+# common, a search for near-duplicates would not link them either.
+COPY_SHARE = 0.8
 
 
 def _tokens(line: Column, count: Column | int) -> Column:
@@ -33,7 +41,27 @@ def with_template_leaves(lines: DataFrame) -> DataFrame:
         F.xxhash64(size_of, F.lit("second"), _tokens(line, LEADING_TOKENS),
                    _tokens(line, half + LEADING_TOKENS - size_of)))).otherwise(
         F.array(F.xxhash64(size_of, line)))
-    return lines.withColumn("size", size).withColumn("leaf", F.explode(leaves)).drop("line", "size")
+    return lines.withColumn("size", size).withColumn("leaf", F.explode(leaves)).withColumn(
+        "long", size_of >= LONG_LINE).withColumn("chars", F.length("line")).drop("line", "size")
+
+
+def _copies(found: DataFrame) -> DataFrame:
+    """``own_id`` and ``original``, the smallest id of a document that it is a copy of.
+
+    Each document is compared only with the first one that holds each of its lines.
+    """
+    first = found.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.min(F.struct("own_id", "text_chars")).alias("first")).filter("documents > 1")
+    shared = found.join(first.select("leaf", "first"), "leaf").filter(
+        F.col("own_id") != F.col("first.own_id"))
+    # A line that reaches two leaves counts once.
+    lines = shared.groupBy("own_id", "first", F.get("positions", F.lit(0))).agg(
+        F.max("chars").alias("chars"), F.max("text_chars").alias("text_chars"))
+    return lines.groupBy("own_id", "first").agg(
+        F.sum("chars").alias("shared"), F.max("text_chars").alias("text_chars")).filter(
+        F.col("shared") >= COPY_SHARE * F.greatest("text_chars", "first.text_chars")).groupBy(
+        "own_id").agg(F.min("first.own_id").alias("original"))
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id",
@@ -42,17 +70,28 @@ def repeated_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_
     # Only texts with a digit pay for the replacement of numbers.
     text = F.when(F.col(text_col).rlike("[0-9]"), F.regexp_replace(text_col, "[0-9]+", "0")
                   ).otherwise(F.col(text_col))
-    lines = docs.select(F.col(id_col).alias("own_id"), F.posexplode(
-        F.split(text, "\n")).alias("position", "line"))
+    # Measured before the lines are spread, so once for each text.
+    texts = docs.select(F.col(id_col).alias("own_id"), F.length(text).alias("text_chars"),
+                        F.split(text, "\n").alias("lines"))
+    lines = texts.select("own_id", "text_chars", F.posexplode("lines").alias("position", "line"))
     trimmed = lines.withColumn("line", F.trim("line")).filter("line <> ''")
-    leaves = stored(with_template_leaves(trimmed), "line-templates")
     # Grouping by document first spreads a leaf that is in very many documents.
-    recurring = (leaves.groupBy("leaf", "own_id").agg(F.min("position").alias("position"))
-                 .groupBy("leaf").agg(F.count(F.lit(1)).alias("documents"),
-                                      F.min(F.struct("own_id", "position")).alias("first"))
-                 .filter(F.col("documents") >= min_documents).select("leaf", "first"))
-    dropped = leaves.join(recurring, "leaf").filter(
-        F.struct("own_id", "position") != F.col("first"))
+    found = stored(with_template_leaves(trimmed).groupBy("leaf", "own_id").agg(
+        F.sort_array(F.collect_set("position")).alias("positions"), F.sum("chars").alias("chars"),
+        F.max("text_chars").alias("text_chars"), F.first("long").alias("long")),
+        "line-templates")
+    copies = stored(_copies(found), "document-copies")
+    known = found.select("leaf", "own_id", "positions", "long").join(copies, "own_id", "left") \
+        .withColumn("original", F.coalesce("original", "own_id"))
+    needed = F.when(F.col("long"), F.least(F.lit(LONG_LINE_DOCUMENTS), F.lit(min_documents))
+                    ).otherwise(F.lit(min_documents))
+    recurring = (known.groupBy("leaf", "original", "long").agg(F.lit(1).alias("one"))
+                 .groupBy("leaf", "long").agg(F.count(F.lit(1)).alias("documents"),
+                                              F.min("original").alias("first"))
+                 .filter(F.col("documents") >= needed).select("leaf", "first"))
+    dropped = known.join(recurring, "leaf").select("own_id", F.explode(
+        F.when(F.col("original") == F.col("first"), F.slice("positions", 2, F.size("positions")))
+        .otherwise(F.col("positions"))).alias("position"))
     return dropped.groupBy("own_id").agg(F.collect_set("position").alias("positions"))
 
 
@@ -61,8 +100,9 @@ def without_repeated_lines(docs: DataFrame, min_documents: int = 10, id_col: str
     """``docs`` with recurring boilerplate lines removed from ``text_col``.
 
     All rows and columns stay, and ``dropped_lines`` is added (a column of that name is
-    replaced). A template recurs when it is in at least ``min_documents`` documents; the
-    line with the smallest id and position is kept. Blank lines are never dropped. A text
+    replaced). A template recurs when it is in at least ``min_documents`` documents, or in
+    LONG_LINE_DOCUMENTS if it is long; copies of a document count once. The line with the
+    smallest id and position is kept, also in the copies of its document. Blank lines are never dropped. A text
     whose lines all recur becomes empty; null texts, and rows without an id, stay as they
     are. Rows with the same id count as one document.
     """

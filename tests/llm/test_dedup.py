@@ -107,6 +107,20 @@ def test_recurring_lines_are_dropped_but_for_the_first(documents):
     assert line_templates.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_are_dropped_from_the_second_document_on(documents):
+    def prose(name, lines):
+        return [" ".join(f"{name}{chr(97 + i)}{chr(97 + j)}" for j in range(20)) for i in range(lines)]
+
+    passage = " ".join(f"passage{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(55))
+    original = [*prose("o", 8), passage]
+    texts = ["\n".join(t) for t in (
+        original, [*prose("p", 9), passage], original, [*original, "one more line"], prose("q", 3),
+        [passage], *[[*prose("c", 5), "short end"]] * 12)]
+    rows = {r.doc_id: r.text for r in line_templates.without_repeated_lines(documents(texts)).collect()}
+    changed = {1: "\n".join(prose("p", 9)), 5: ""}
+    assert rows == {i: changed.get(i, t) for i, t in enumerate(texts)}
+
+
 def test_lines_with_other_words_stay(documents):
     texts = [f"The very same start but word{chr(97 + i)} then {chr(97 + i)}x or {chr(98 + i)}y "
              f"and {chr(99 + i)}z" for i in range(12)]
