@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import (
-    exact_dedup, licences, line_templates, packing, personal_data, pieces, quality, secret_scan, simhash,
-    spans, vector_graph)
+    best_fit_packing, exact_dedup, filter_audit, licences, line_templates, packing, personal_data, pieces,
+    quality, secret_scan, simhash, source_divergence, spans, vector_graph)
 from quayside.llm.storage import stored
 from quayside.sources.store import read_landed
 
@@ -33,6 +33,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def word_vocabulary() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def exact_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which copy of each text stays, with the digest of every normalised text."""
     digest = exact_dedup.text_digest(F.col("text")).alias("text_sha256")
@@ -124,3 +129,22 @@ def nearest_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence notices of all documents, with their families."""
     return licences.find_licences(read_landed(spark, source_dir, "documents"))
+
+
+def filter_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    return filter_audit.filter_interactions(filter_audit.failure_patterns(
+        read_landed(spark, source_dir, "documents"), read_landed(spark, source_dir, "labels")))
+
+
+def source_divergence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the words of each source diverge from the other sources and from its language."""
+    return source_divergence.source_divergence(read_landed(spark, source_dir, "documents"))
+
+
+def whole_document_packing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each whole document lies in training sequences of 4096 tokens."""
+    pieces = best_fit_packing.document_pieces(
+        read_landed(spark, source_dir, "documents"), word_vocabulary())
+    slim = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return best_fit_packing.pack_whole(stored(slim, "whole-documents"))
