@@ -1,9 +1,10 @@
 """The common data model and how each store's tables map onto it.
 
 Store A's column names are the common model. Store B names the same things
-differently; each mapping below renames store B's columns to store A's. Adding a
-third store means adding its tables to ``SOURCE_TABLES``, with their mappings, and a load
-spec per table.
+differently; each mapping below renames store B's columns to store A's. A third store whose
+tables look like one of these needs nothing here: a load config names its tables, and their
+columns tell which entity they hold and how to rename them. A store with columns of its own
+needs its mappings in ``SOURCE_TABLES``.
 """
 
 from __future__ import annotations
@@ -107,11 +108,26 @@ SOURCE_TABLES = (
 )
 
 
-def source_table(datasource: str, tablename: str) -> SourceTable:
-    for table in SOURCE_TABLES:
-        if table.datasource == datasource and table.tablename == tablename:
-            return table
-    raise KeyError(f"unknown source table {datasource} {tablename}")
+def _named_columns(table: SourceTable) -> set[str]:
+    """The columns a table has as its store names them."""
+    common = {name for t in SOURCE_TABLES if t.entity == table.entity for name in t.to_cdm.values()}
+    return set(table.to_cdm) or common
+
+
+def table_layout(columns: list[str], entity: str | None = None) -> SourceTable:
+    """The known table that ``columns`` fit best, of one entity or of all.
+
+    Every store's tables are told by their columns, so a store is known by its load config
+    alone. Columns that fit no table are an error.
+    """
+    def fit(table: SourceTable) -> float:
+        named = _named_columns(table)
+        return len(named.intersection(columns)) / len(named)
+
+    best = max((t for t in SOURCE_TABLES if entity in (None, t.entity)), key=fit)
+    if not fit(best):
+        raise KeyError(f"no known table has the columns {sorted(columns)}")
+    return best
 
 
 def entity_sources(entity: str) -> dict[str, SourceTable]:

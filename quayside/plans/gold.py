@@ -162,16 +162,20 @@ GOLD_NAMES = ("dim_customer", "dim_product", "dim_product_category", "dim_date",
 
 
 def first_version_facts(pairs: DataFrame) -> DataFrame:
-    """The fact among ``pairs`` of a clean line and any version of its order.
+    """The fact among ``pairs`` of any row of a line and any version of its order.
 
-    Each line goes with its order's first version, and is left out when that version is
-    quarantined. ``order_version`` ranks the versions of an order.
+    Each line's kept row goes with its order's first version, and is left out when either is
+    quarantined or there is no order. ``line_version`` and ``order_version`` rank them; a pair
+    without an order stands for the row of a line alone.
     """
-    rest = [c for c in FACT_ORDERS_COLUMNS if c != "order_item_key"] + ["order_quarantined"]
-    first = pairs.groupBy("order_item_key").agg(
-        F.min_by(F.struct(*rest), "order_version").alias("row"))
-    return first.select("order_item_key", "row.*").filter(~F.col("order_quarantined")) \
-        .select(*FACT_ORDERS_COLUMNS)
+    flags = ["line_quarantined", "order_quarantined"]
+    rest = [c for c in FACT_ORDERS_COLUMNS if c != "order_item_key"] + flags
+    first = pairs.groupBy("order_item_key").agg(F.min_by(
+        F.struct(*rest), F.struct("line_version", F.col("order_version").isNull(), "order_version")
+    ).alias("row"))
+    # The flags of a line without an order are null, so it is left out too.
+    return first.select("order_item_key", "row.*").filter(
+        ~F.col("line_quarantined") & ~F.col("order_quarantined")).select(*FACT_ORDERS_COLUMNS)
 
 
 def stored_table(warehouse: Warehouse, name: str) -> DataFrame:

@@ -12,7 +12,8 @@ Run clocks are fixed per job so results are reproducible: a first load runs at
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from quayside.functions import conform, quality
 from quayside.model import (
     CUSTOMER_INFO_TO_CDM, ORDER_DETAILS_TO_CDM, ORDER_LOG_TO_CDM, SILVER_TABLES, STORE_A,
     STORE_B)
+from quayside.operators.compare import compared
 from quayside.operators.dedup import dedup_earliest, dedup_latest
 from quayside.operators.merge import scd2_replay, version_as_of
-from quayside.plans import analytics, gold as G, monitoring, refresh, silver as S
+from quayside.plans import analytics, gold as G, maintenance, monitoring, refresh, silver as S
 from quayside.session import new_work_folder, utc
 from quayside.sources import extract, ingest, load_log as LL
 from quayside.sources.store import SourceSystem, read_landed
@@ -425,6 +427,33 @@ def refresh_end_to_end_job(spark, source_dir):
         .unionByName(_counts(wh, ingest.AUDIT, ["load_log"]))
 
 
+REBUILD_RUNS = {date(2025, 1, 1): utc(2025, 1, 1, 2), date(2025, 7, 1): utc(2025, 7, 1, 2),
+                None: utc(2026, 1, 1, 2)}
+
+
+def silver_rebuild_from_archive_job(spark, source_dir):
+    """How silver rebuilt from the archived extracts differs from the silver that was lost."""
+    wh, rebuilt = _warehouse(spark, "archived"), _warehouse(spark, "rebuilt")
+    config = ingest.read_load_config(spark)
+    for seen_until, run_ts in REBUILD_RUNS.items():
+        ingest.ingest_by_config(wh, _sources(spark, source_dir).at(seen_until), config, run_ts)
+        S.run_silver(wh, refresh.bronze_batches(wh, config), run_ts)
+    refresh.rebuild_silver(wh, rebuilt, config)
+    names = [n for n in SILVER_TABLES if n != "product_reviews"]  # reviews are not archived
+    return reduce(DataFrame.unionByName, [
+        compared(S.stored_table(rebuilt, n), S.stored_table(wh, n)).select(
+            F.lit(n).alias("table_name"), "row_count", "differing_rows") for n in names])
+
+
+def unreferenced_folders_job(spark, source_dir):
+    """The folders that a two-day refresh left behind."""
+    wh = _warehouse(spark, "refresh")
+    src, reviews = _sources(spark, source_dir), _reviews(spark, source_dir)
+    refresh.refresh_day(wh, src.at(DAY_BOUNDARY), reviews, DAY1_TS, utc(2025, 1, 1, 2, 30))
+    refresh.refresh_day(wh, src.at(None), reviews, DAY2_TS, utc(2026, 1, 1, 2, 30))
+    return maintenance.unreferenced_folders(wh, datetime.now(timezone.utc))
+
+
 def refresh_rerun_after_failure_job(spark, source_dir):
     wh = _warehouse(spark, "refresh-rerun")
     src, reviews = _sources(spark, source_dir), _reviews(spark, source_dir)

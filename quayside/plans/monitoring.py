@@ -29,6 +29,15 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
                    for name, t in tables.items()])
 
 
+def rows_by_store(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, datasource, row_count``: each store's rows, without expired versions."""
+    kept = {name: t.filter("is_current") if "is_current" in t.columns else t
+            for name, t in tables.items()}
+    return _union([t.groupBy("datasource").agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(name).alias("table_name"), "datasource", "row_count")
+                   for name, t in kept.items()])
+
+
 def quarantine_counts(table: DataFrame) -> DataFrame:
     """``is_quarantined, cnt`` over all rows of a silver table."""
     return table.groupBy("is_quarantined").agg(F.count(F.lit(1)).alias("cnt")) \

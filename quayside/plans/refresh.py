@@ -5,6 +5,7 @@
   then rebuild gold. The log is appended only after silver is written, so a
   refresh that stops early is simply run again: extracts repeat from the same
   watermark and every merge is replay-safe.
+* :func:`rebuild_silver` recovers lost silver tables from bronze and the load log.
 * :func:`apply_two_runs` applies two silver runs straight from the sources.
 * :func:`nightly_backfill` computes what a nightly refresh run every night over a
   date range would leave in silver, in one set-based job instead of one job per
@@ -16,7 +17,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from quayside.plans.gold import GOLD, fact_orders, publish_gold
 from quayside.plans.silver import SilverBatches, SilverTables, run_silver
 from quayside.session import run_concurrently, utc
 from quayside.sources.ingest import (
-    AUDIT, BRONZE, REVIEWS_BRONZE, bronze_entity, ingest_by_config, load_specs,
-    read_load_config)
+    AUDIT, BRONZE, REVIEWS_BRONZE, LoadSpec, archived_extract, by_entity, ingest_by_config,
+    latest_extracts, load_specs, read_load_config)
 from quayside.sources.load_log import not_logged
 from quayside.sources.store import SourceSystem
 from quayside.warehouse import Warehouse
@@ -43,10 +44,8 @@ def land_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
 
 def bronze_batches(warehouse: Warehouse, config: DataFrame) -> SilverBatches:
     """Silver's input: the bronze extracts that the config names, and the landed reviews."""
-    specs = load_specs(config)
-    stores = {e: bronze_entity(warehouse, specs, e) for e in S.SilverBatches.FIELDS
-              if e != "product_reviews"}
-    return SilverBatches(product_reviews=warehouse.table(BRONZE, REVIEWS_BRONZE), **stores)
+    return SilverBatches(product_reviews=warehouse.table_or_none(BRONZE, REVIEWS_BRONZE),
+                         **by_entity(latest_extracts(warehouse, load_specs(config))))
 
 
 def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
@@ -71,6 +70,51 @@ def refresh_day(warehouse: Warehouse, sources: SourceSystem, reviews: DataFrame,
     return publish_gold(warehouse, SilverTables.stored(warehouse), gold_ts)
 
 
+def extract_places(runs: list[datetime]) -> dict[datetime, date | None]:
+    """Where each run's extract lies: the day it was archived, or None if it is the latest.
+
+    A run archives the extract before it under its own date, in place of what an earlier run
+    of that day archived; an extract lost that way is left out.
+    """
+    runs = sorted(runs)
+    archived = {later.date(): earlier for earlier, later in zip(runs, runs[1:])}
+    return {run: day for day, run in archived.items()} | {run: None for run in runs[-1:]}
+
+
+def rebuild_silver(bronze: Warehouse, silver: Warehouse, config: DataFrame) -> None:
+    """Write silver anew by replaying every run from the archived and current extracts.
+
+    ``bronze`` holds the extracts and the load log, ``silver`` has no silver tables yet; both
+    may be the same warehouse. No source is read. Every run is applied at its original time
+    with the extracts that it found, so all versions, flags and times come out as they were.
+    Only the log's run times pass through this function, one per spec and run.
+    """
+    specs = load_specs(config)
+    log = bronze.table(AUDIT, "load_log").select(
+        "data_source", "tablename", F.unix_micros("loaddate").alias("micros")).distinct().collect()
+    instant = lambda micros: datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+    places = {(s.datasource, s.tablename): extract_places([
+        instant(r["micros"]) for r in log if tuple(r)[:2] == (s.datasource, s.tablename)])
+        for s in specs}
+
+    def extract(spec: LoadSpec, run: datetime) -> DataFrame | None:
+        """What the run found: its own extract of the table, or the latest before it."""
+        known = places[spec.datasource, spec.tablename]
+        found = max((r for r in known if r <= run), default=None)
+        if found is None:
+            return None
+        if known[found] is None:
+            return bronze.table(BRONZE, spec.bronze_table).drop("datasource")
+        return archived_extract(bronze, spec, known[found])
+
+    for run in sorted({instant(r["micros"]) for r in log}):
+        extracts: dict[str, list[DataFrame]] = {}
+        for spec in specs:
+            if (rows := extract(spec, run)) is not None:
+                extracts.setdefault(spec.datasource, []).append(rows)
+        run_silver(silver, SilverBatches(**by_entity(extracts)), run)
+
+
 def source_batches(sources: SourceSystem, reviews: DataFrame | None,
                    since: date | None = None, entities=None) -> SilverBatches:
     """Silver input read straight from the sources (rows on or after ``since``)."""
@@ -248,5 +292,5 @@ def utc_day(d: date, hour: int = 0, minute: int = 0) -> datetime:
     return utc(d.year, d.month, d.day, hour, minute)
 
 
-__all__ = ["refresh_day", "apply_two_runs", "nightly_backfill", "nightly_load_log",
+__all__ = ["refresh_day", "rebuild_silver", "apply_two_runs", "nightly_backfill", "nightly_load_log",
            "grow_fact_orders", "land_reviews", "source_batches"]

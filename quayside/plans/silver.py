@@ -18,7 +18,7 @@ from quayside.functions.conform import (
     add_audit_columns, blank_to_null, cdm_rename, entity_key, normalize_discount,
     standardize_strings, tag_source, type_reviews, union_sources)
 from quayside.functions.quality import quarantine_required, quarantine_rules
-from quayside.model import entity_sources
+from quayside.model import table_layout
 from quayside.operators.dedup import deduplicate
 from quayside.operators.merge import merge_insert_only, merge_scd2, merge_scd2_current
 from quayside.session import run_concurrently
@@ -82,11 +82,11 @@ def _flagged(df: DataFrame, table: str) -> DataFrame:
 
 def _conformed(frames: dict[str, DataFrame], entity: str) -> DataFrame:
     """Every store's rows under the common column names, tagged with the store and stacked."""
-    tables = entity_sources(entity)
     stores = []
     for store, rows in frames.items():
-        rows = tag_source(cdm_rename(rows, tables[store].to_cdm), store)
-        stores.append(normalize_discount(rows) if tables[store].percent_discount else rows)
+        layout = table_layout(rows.columns, entity)
+        rows = tag_source(cdm_rename(rows, layout.to_cdm), store)
+        stores.append(normalize_discount(rows) if layout.percent_discount else rows)
     return union_sources(stores)
 
 
@@ -235,23 +235,24 @@ def version_state(run_column: str = "modified_date") -> F.Column:
 
 
 def write_history(warehouse: Warehouse, name: str, history_rows: DataFrame,
-                  expired_label: str | None = None) -> None:
+                  expired_label: str | None = None, also_empty: list[str] | None = None) -> None:
     """Store rows of a type-2 table into their version-state partitions.
 
     Only the partitions present in ``history_rows`` are replaced; "current" is
     re-pointed last, so a run that stops early is recomputed from the unchanged
     current rows and rewrites the same partitions. ``expired_label`` puts every
     expired row into one partition of that name (used when a backfill writes the
-    history of many runs at once).
+    history of many runs at once). Partitions in ``also_empty`` are replaced even without rows.
     """
     state = version_state() if expired_label is None else F.when(
         F.col("is_current"), F.lit(CURRENT)).otherwise(F.lit(expired_label))
     rows = history_rows.withColumn(VERSION_STATE, state)
-    warehouse.replace_partitions(SILVER, name, rows, VERSION_STATE, point_last=CURRENT)
+    warehouse.replace_partitions(SILVER, name, rows, VERSION_STATE, point_last=CURRENT,
+                                 also_empty=also_empty)
 
 
 # Keys whose rows a stream may send again in a later micro-batch.
-STREAM_KEYS = {"orders": "order_key", "product_reviews": "ReviewID"}
+STREAM_KEYS = {"orders": "order_key", "order_items": "order_item_key", "product_reviews": "ReviewID"}
 
 
 def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
@@ -281,14 +282,19 @@ def _update_history(warehouse: Warehouse, name: str, batch: DataFrame, key: str,
                     null_safe: bool) -> None:
     changes = merge_scd2_current(current_rows(warehouse, name), batch, key, tracked, run_ts,
                                  null_safe).select(*columns, *AUDIT)
+    rewritten: list[str] = []
     if warehouse.exists(SILVER, name):
-        # A run that is repeated finds versions it expired before; they stay in its partition.
-        label = F.lit(run_ts).cast("timestamp")
-        before = warehouse.table(SILVER, name).filter(
-            F.col(VERSION_STATE) == expired_label(label)).select(*columns, *AUDIT)
-        again = changes.filter(~F.col("is_current")).select(key, "inserted_date")
-        changes = changes.unionByName(before.join(again, [key, "inserted_date"], "left_anti"))
-    write_history(warehouse, name, changes)
+        run_time = F.lit(run_ts).cast("timestamp")
+        before = warehouse.table(SILVER, name).filter(F.col(VERSION_STATE) == expired_label(run_time))
+        if (attempted := before.select(VERSION_STATE).first()) is not None:
+            # An earlier attempt of this run expired versions too. They stay in its partition,
+            # once each, unless they are current: an attempt may have ended between the two.
+            version = [*columns, "inserted_date"]
+            missing = before.select(*version).subtract(changes.select(*version))
+            changes = changes.unionByName(missing.select(
+                *version, run_time.alias("modified_date"), F.lit(False).alias("is_current")))
+            rewritten = [attempted[0]]
+    write_history(warehouse, name, changes, also_empty=rewritten)
 
 
 class SilverBatches:

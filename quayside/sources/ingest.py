@@ -10,13 +10,13 @@ extract is scanned twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.model import SOURCE_TABLES, entity_sources
+from quayside.model import SOURCE_TABLES, table_layout
 from quayside.sources.extract import extract_full, extract_incremental
 from quayside.session import run_concurrently
 from quayside.sources.load_log import NEVER_LOADED, new_log_rows, since_dates
@@ -161,15 +161,30 @@ def ingest_reviews_csv(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.table(BRONZE, REVIEWS_BRONZE)
 
 
-def bronze_entity(warehouse: Warehouse, specs: list[LoadSpec],
-                  entity: str) -> dict[str, DataFrame] | None:
-    """The latest bronze extracts that feed one silver entity, by store.
+def by_entity(extracts: dict[str, list[DataFrame]]) -> dict[str, dict[str, DataFrame]]:
+    """Each silver entity's extracts by store; their columns tell which entity they hold."""
+    found: dict[str, dict[str, DataFrame]] = {}
+    for store, tables in extracts.items():
+        for rows in tables:
+            found.setdefault(table_layout(rows.columns).entity, {})[store] = rows
+    return found
 
-    An inactive spec contributes the extract of its last load; a store that was never
-    loaded is left out. None when no store has any.
+
+def latest_extracts(warehouse: Warehouse, specs: list[LoadSpec]) -> dict[str, list[DataFrame]]:
+    """Every store's latest bronze extracts.
+
+    An inactive spec contributes the extract of its last load; a table that was never
+    loaded is left out.
     """
-    tables = {t.datasource: t.tablename for t in entity_sources(entity).values()}
-    found = {s.datasource: warehouse.table(BRONZE, s.bronze_table).drop("datasource")
-             for s in specs if tables.get(s.datasource) == s.tablename
-             and warehouse.exists(BRONZE, s.bronze_table)}
-    return found or None
+    found: dict[str, list[DataFrame]] = {}
+    for spec in specs:
+        if warehouse.exists(BRONZE, spec.bronze_table):
+            found.setdefault(spec.datasource, []).append(
+                warehouse.table(BRONZE, spec.bronze_table).drop("datasource"))
+    return found
+
+
+def archived_extract(warehouse: Warehouse, spec: LoadSpec, archived: date) -> DataFrame:
+    """The extract of a spec that was archived on a day."""
+    table = warehouse.table(BRONZE, f"{spec.bronze_table}_archive")
+    return table.filter(F.col("archive_date") == F.lit(archived)).drop("archive_date", "datasource")

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.model import STORE_A, STORE_B, entity_sources, source_table
+from quayside.model import STORE_A, STORE_B, entity_sources, table_layout
 
 # File-name prefix of each store's landed tables.
 LANDED_PREFIX = {STORE_A: "a_", STORE_B: "b_"}
@@ -25,7 +25,8 @@ class SourceSystem:
 
     ``as_of`` shows only rows whose watermark column is on or before that date,
     which replays what an extract running on that day could see; full-load tables
-    have no watermark and are always shown whole.
+    have no watermark and are always shown whole. ``prefixes`` maps each store to the
+    prefix of its files; a store that is not in it has its own name as prefix.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: date | None = None,
@@ -37,14 +38,16 @@ class SourceSystem:
 
     def path(self, datasource: str, tablename: str) -> str:
         short = tablename.split(".")[-1]
-        return f"{self.root}/{self.prefixes[datasource]}{short}.parquet"
+        return f"{self.root}/{self.prefixes.get(datasource, f'{datasource}_')}{short}.parquet"
 
     def read(self, datasource: str, tablename: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(datasource, tablename))
-        watermark = source_table(datasource, tablename).watermark
-        if self.as_of is not None and watermark:
-            df = df.filter(F.col(watermark) <= F.lit(self.as_of))
-        return df
+        return self._as_it_stood(df)
+
+    def _as_it_stood(self, table: DataFrame) -> DataFrame:
+        """The rows of a source table that ``as_of`` shows."""
+        watermark = table_layout(table.columns).watermark if self.as_of is not None else None
+        return table.filter(F.col(watermark) <= F.lit(self.as_of)) if watermark else table
 
     def at(self, as_of: date | None) -> "SourceSystem":
         return SourceSystem(self.spark, self.root, as_of, self.prefixes)
@@ -90,10 +93,7 @@ class JdbcSourceSystem(SourceSystem):
                                       numPartitions=partitions, properties=props)
         else:
             df = self.spark.read.jdbc(self.urls[datasource], tablename, properties=props)
-        watermark = source_table(datasource, tablename).watermark
-        if self.as_of is not None and watermark:
-            df = df.filter(F.col(watermark) <= F.lit(self.as_of))
-        return df
+        return self._as_it_stood(df)
 
     def at(self, as_of: date | None) -> "JdbcSourceSystem":
         return JdbcSourceSystem(self.spark, self.urls, self.properties, self.partitioning, as_of)

@@ -61,6 +61,28 @@ class Warehouse:
                 return row[1]
         raise KeyError(f"{layer}.{table} has no location")
 
+    def folders_in_use(self) -> list[str]:
+        """Where the rows of all tables lie: a folder for each table, or for each partition."""
+        from quayside.session import run_concurrently
+
+        def described(ident: str, partition: str = "") -> dict[str, str]:
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident} {partition}").collect()
+            return {r[0]: r[1] for r in reversed(rows)}  # a partition's entries precede its table's
+
+        def folders(ident: str) -> list[str]:
+            table = described(ident)
+            if "# Partition Information" not in table:
+                return [table["Location"]]
+            specs = [r[0].split("=", 1) for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()]
+            return run_concurrently([
+                (lambda c, v: lambda: described(ident, f"PARTITION (`{c}` = '{v}')")["Location"])(c, v)
+                for c, v in specs])
+
+        databases = self.spark.sql(f"SHOW DATABASES LIKE '{self.name}_*'").collect()
+        tables = [f"`{d[0]}`.`{t['tableName']}`" for d in databases
+                  for t in self.spark.sql(f"SHOW TABLES IN `{d[0]}`").collect() if not t["isTemporary"]]
+        return [folder for ident in tables for folder in folders(ident)]
+
     # ---- writes -------------------------------------------------------------
     def replace(self, layer: str, table: str, df: DataFrame,
                 partition_by: list[str] | None = None) -> str:

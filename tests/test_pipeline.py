@@ -5,7 +5,6 @@ The store rows below are made up for the tests; they follow the landed layout
 """
 
 import os
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -162,6 +161,37 @@ def test_a_repeated_run_keeps_the_versions_it_expired_before(spark, landed, tmp_
     assert expired == {"C1-store-a", "C2-store-a"} and history.count() == 4
 
 
+def test_no_number_of_attempts_loses_a_version(spark, landed, tmp_path, monkeypatch):
+    """One run is attempted again and again while the source moves on."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    frames = SourceSystem(spark, landed).at(D(2025, 1, 1)).entity("customers")
+
+    def attempt(city, run):
+        moved = frames["store-a"].filter("CustomerID = 'C1'").withColumn("City", F.lit(city))
+        S.run_silver(wh, S.SilverBatches(customers={"store-a": moved}), run)
+
+    def cities(state):
+        rows = wh.table(S.SILVER, "customers").filter(state).collect()
+        return sorted(r.City for r in rows)
+
+    attempt("Rome", utc(2025, 1, 1, 2))
+    for city in ("Paris", "Oslo", "Bern", "Oslo"):
+        attempt(city, utc(2025, 1, 2, 2))
+    assert cities("is_current") == ["Oslo"] and cities("not is_current") == ["Bern", "Paris", "Rome"]
+
+    # The next run stops after its expired versions are in place, before the current ones are.
+    point = Warehouse._point_partitions
+    monkeypatch.setattr(Warehouse, "_point_partitions",
+                        lambda self, layer, table, column, targets: point(self, layer, table, column, targets[:-1]))
+    attempt("Turin", utc(2025, 1, 3, 2))
+    monkeypatch.undo()
+    attempt("Oslo", utc(2025, 1, 3, 2))  # nothing has changed after all
+    assert cities("is_current") == ["Oslo"] and cities("not is_current") == ["Bern", "Paris", "Rome"]
+    attempt("Turin", utc(2025, 1, 3, 2))
+    assert cities("is_current") == ["Turin"]
+    assert cities("not is_current") == ["Bern", "Oslo", "Paris", "Rome"]
+
+
 def test_rerun_after_a_stop_between_bronze_and_silver(spark, landed, tmp_path):
     src = SourceSystem(spark, landed)
     reviews = S.reviews_from_landing_table(spark.read.parquet(f"{landed}/review_landing.parquet"))
@@ -282,11 +312,18 @@ def test_reviews_are_typed_flagged_and_deduplicated(spark, landed):
     assert out[None].is_quarantined  # a missing ID is a required field
 
 
-def test_refresh_follows_the_load_config(spark, landed, tmp_path, monkeypatch):
+def test_tables_are_told_by_their_columns():
+    for table in model.SOURCE_TABLES:
+        other = {t.entity: t for t in model.SOURCE_TABLES if t.to_cdm}[table.entity]
+        columns = list(table.to_cdm or other.to_cdm.values())
+        assert model.table_layout(columns + ["night"]) == table
+        assert model.table_layout(columns[:2], table.entity) == table
+    with pytest.raises(KeyError):
+        model.table_layout(["Colour"])
+
+
+def test_refresh_follows_the_load_config(spark, landed, tmp_path):
     """An inactive table, another target folder and a third store that looks like store A."""
-    third = tuple(replace(t, datasource="store-c") for t in model.SOURCE_TABLES
-                  if t.datasource == "store-a")
-    monkeypatch.setattr(model, "SOURCE_TABLES", model.SOURCE_TABLES + third)
     config = ingest.read_load_config(spark)
     config = config.unionByName(config.filter("datasource = 'store-a'")
                                 .withColumn("datasource", F.lit("store-c"))
