@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,10 +80,24 @@ ANCHORS = (r"licen[sc]e|copyright|permi(t|ssion)|rights reserved|redistribut|pub
            r"|creative commons|\bcc0?\b|\bgnu\b|gpl|apache|mozilla|free software")
 
 
+def words_by_line(text: Column) -> Column:
+    """The lowercase words of every line; dots and hyphens inside a word belong to it."""
+    plain = F.regexp_replace(F.lower(text), r"[^a-z0-9.\n-]+|[.-]+(?![a-z0-9])", " ")
+    return F.transform(F.split(F.regexp_replace(plain, " {2,}", " "), "\n"),
+                       lambda line: F.split(F.trim(line), " "))
+
+
 def words(text: Column) -> Column:
-    """Lowercase words; dots and hyphens inside a word belong to it."""
-    plain = F.regexp_replace(F.lower(text), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])", " ")
-    return F.split(F.trim(F.regexp_replace(plain, " +", " ")), " ")
+    """The lowercase words of a text's first line."""
+    return F.get(words_by_line(text), F.lit(0))
+
+
+def _terms(own_words: Column) -> Column:
+    """Words and pairs of neighbouring words as numbers."""
+    singles = F.transform(own_words, lambda word: F.xxhash64(word))
+    pairs = F.zip_with(F.slice(singles, 1, F.size(singles) - 1), F.slice(singles, 2, F.size(singles)),
+                       lambda word, following: F.xxhash64(word, following))
+    return F.concat(singles, pairs)
 
 
 def _examples(docs: DataFrame, text_col: str, max_negatives: int) -> DataFrame:
@@ -107,14 +121,12 @@ def _examples(docs: DataFrame, text_col: str, max_negatives: int) -> DataFrame:
 
 def _classifier() -> Pipeline:
     return Pipeline(stages=[
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50)])
 
 
 def _scored(model, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumn(
+    return model.transform(rows.withColumn("terms", _terms(F.col("words")))).withColumn(
         "probability", F.array_max(vector_to_array("probability")))
 
 
@@ -132,7 +144,7 @@ def find_licences(docs: DataFrame, min_similarity: float = 0.7, precision: float
     """
     examples = stored(_examples(docs, text_col, max_negatives), "licence-examples")
     held_back = F.pmod(F.xxhash64("words"), F.lit(4)) == 0
-    model = _classifier().fit(examples.filter(~held_back))
+    model = _classifier().fit(examples.filter(~held_back).withColumn("terms", _terms(F.col("words"))))
     right = (F.col("prediction") == F.col("label")).cast("int")
     cells = _scored(model, examples.filter(held_back)).filter("prediction > 0").groupBy(
         F.floor(F.col("probability") * 100).alias("cell")).agg(
@@ -143,19 +155,21 @@ def find_licences(docs: DataFrame, min_similarity: float = 0.7, precision: float
         if hits >= precision * rows:
             threshold = cell["cell"] / 100
 
+    # Spreading whole word lists keeps later steps from making them again.
     paragraphs = docs.select(
         F.col(id_col).alias("own_id"),
-        F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text")).filter(
-        F.col("text").rlike("[A-Za-z]")).withColumn("words", words(F.col("text")))
-    templates = docs.sparkSession.createDataFrame(
-        [(float(FAMILIES.index(f)), f, n) for f, group in NOTICES.items() for n in group],
-        "prediction double, family string, notice string").groupBy("prediction", "family").agg(
-        F.collect_list(F.array_distinct(words(F.col("notice")))).alias("templates"))
+        F.posexplode(words_by_line(F.col(text_col))).alias("paragraph", "words")).filter(
+        F.get("words", F.lit(0)) != "")
+    known = docs.sparkSession.createDataFrame([(n,) for group in NOTICES.values() for n in group],
+                                              "notice string")
+    of_notice = dict(known.select("notice", F.array_distinct(words(F.col("notice")))).collect())
+    family = F.col("prediction").cast("int")
+    templates = F.get(F.lit([[]] + [[of_notice[n] for n in group] for group in NOTICES.values()]), family)
     own = F.array_distinct("words")
-    similarity = F.array_max(F.transform("templates", lambda template: F.size(
+    similarity = F.array_max(F.transform(templates, lambda template: F.size(
         F.array_intersect(own, template)) / F.least(F.size(own), F.size(template))))
-    return (_scored(model, paragraphs).filter(F.col("probability") >= threshold)
-            .join(F.broadcast(templates), "prediction").withColumn("similarity", similarity)
-            .filter(F.col("similarity") >= min_similarity)
-            .select(F.col("own_id").alias(id_col), "paragraph", "family", "probability",
-                    "similarity"))
+    return (_scored(model, paragraphs)
+            .filter((F.col("probability") >= threshold) & (family > 0))
+            .withColumn("similarity", similarity).filter(F.col("similarity") >= min_similarity)
+            .select(F.col("own_id").alias(id_col), "paragraph",
+                    F.get(F.lit(FAMILIES), family).alias("family"), "probability", "similarity"))
