@@ -96,14 +96,16 @@ def test_components_of_a_long_chain(spark):
 
 def test_recurring_lines_are_dropped_but_for_the_first(documents):
     note = "Read more news from our {} office every day at number {} in town"
-    texts = [f"own line of text {chr(97 + i)}\n" + note.format("north" if i % 2 else "south", i)
-             + "\n\nend" for i in range(12)] + [None, "", "own line of text a", "end\nonly"]
+    # Own lines differ in more than one token, or they would be a template too.
+    own = [f"own {chr(97 + i)} line of {chr(97 + i)} text" for i in range(12)]
+    texts = [f"{own[i]}\n" + note.format("north" if i % 2 else "south", i)
+             + "\n\nend" for i in range(12)] + [None, "", own[0], "end\nonly"]
     docs = documents(texts)
     rows = {r.doc_id: r for r in line_templates.without_repeated_lines(docs, 10).collect()}
     assert len(rows) == len(texts)
     assert rows[0].text == texts[0] and rows[0].dropped_lines == 0
-    assert all(rows[i].text == f"own line of text {chr(97 + i)}\n" for i in range(1, 12))
-    assert [rows[i].text for i in range(12, 16)] == [None, "", "own line of text a", "only"]
+    assert all(rows[i].text == f"{own[i]}\n" for i in range(1, 12))
+    assert [rows[i].text for i in range(12, 16)] == [None, "", own[0], "only"]
     assert line_templates.without_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -121,6 +123,30 @@ def test_long_passages_are_dropped_from_the_second_document_on(documents):
     assert rows == {i: changed.get(i, t) for i, t in enumerate(texts)}
 
 
+def test_short_lines_may_vary_in_one_field(documents):
+    names = [f"name{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    texts = [f"Posted by {name} in News\nthe {name} of {names[-i]} stays\n{name} went home" for i, name
+             in enumerate(names)]
+    rows = {r.doc_id: r.text for r in line_templates.without_repeated_lines(documents(texts)).collect()}
+    assert rows == {i: t if i == 0 else t.split("\n", 1)[1] for i, t in enumerate(texts)}
+
+
+def test_needed_documents_fall_evenly_with_length(spark):
+    sizes = spark.range(1, 60).select(
+        line_templates.documents_needed(F.col("id"), 10).alias("ten"),
+        line_templates.documents_needed(F.col("id"), 2).alias("two")).collect()
+    ten = [r.ten for r in sizes]
+    assert ten[:10] == [10] * 10 and set(ten[29:]) == {2}
+    assert all(0 <= a - b <= 1 for a, b in zip(ten, ten[1:]))
+    assert {r.two for r in sizes} == {2}
+
+
+def test_text_with_very_many_recurring_lines(documents):
+    text = "\n".join(f"line {'x' * (i % 50)}{'y' * (i // 50 % 40)} z" for i in range(100_000))
+    rows = line_templates.without_repeated_lines(documents([text, text + "\nend", None]), 1).collect()
+    assert {r.doc_id: r.dropped_lines for r in rows}[1] >= 98_000
+
+
 def test_lines_with_other_words_stay(documents):
     texts = [f"The very same start but word{chr(97 + i)} then {chr(97 + i)}x or {chr(98 + i)}y "
              f"and {chr(99 + i)}z" for i in range(12)]
