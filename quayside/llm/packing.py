@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,35 @@ PIECES_PER_GROUP = 100_000
 # The split pattern published with the byte-level vocabulary.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
+# The pattern's look-ahead needs a stack as deep as a run of white space is long.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
 # The vocabulary's tokens that stand for a whole marker, wherever a text holds it.
 MARKERS = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks_path: str):
-    import tiktoken
+def _encodings(ranks_path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The vocabulary with its split pattern, and with none."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=MARKERS)
+    return (tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                              special_tokens=MARKERS),
+            tiktoken.Encoding("unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}))
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    """The text's tokens in the byte-level vocabulary."""
+    encoding, unsplit = _encodings(ranks_path)
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > 10_000 else ():
+        # The pattern takes a run whole at the end or before a marker, else all but the last.
+        whole = run.end() == len(text) or text.startswith(tuple(MARKERS), run.end())
+        end = run.end() - (not whole)
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += unsplit.encode_ordinary(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -66,13 +86,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024,
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
         for whole in batches:
             for first in range(0, whole.num_rows, 512):
                 batch = whole.slice(first, 512)
                 source, start, length, total, ids = [], [], [], [], []
                 for row, text in enumerate(batch.column(1)):
-                    tokens = encoding.encode(text.as_py(), allowed_special="all")
+                    tokens = token_ids(text.as_py(), ranks_path)
                     tokens.append(END_OF_DOCUMENT)
                     raw = np.array(tokens, "<u4").tobytes()
                     at = 0

@@ -56,6 +56,21 @@ def test_packing_keeps_every_token_once(documents, vocabulary):
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_long_white_space(vocabulary, monkeypatch):
+    import regex
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(vocabulary, "byte_bpe_50k.json"))
+    ranks = os.path.join(vocabulary, "byte_bpe_50k.tiktoken")
+    assert len(packing.token_ids("a" + " " * 3_000_000 + "b", ranks)) > 2
+    # The same cuts at shorter runs, which the slower library can check.
+    monkeypatch.setattr(packing, "LONG_SPACE", regex.compile(r"\p{White_Space}{20,}"))
+    filler = "word " * 2100
+    for space in (" " * 40, "\n" * 40, " \n" * 30, "\t" * 25 + "\u3000", " " * 19):
+        for text in (f"{filler}{space}b", f"{filler}{space}", f"{space}{filler}{space}\nB{space}!",
+                     f"{filler}{space}<|endoftext|>{space}1"):
+            assert packing.token_ids(text, ranks) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pack_many_pieces_in_small_groups(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 50)
     table = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"),
