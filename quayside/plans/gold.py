@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.quality import (
@@ -161,6 +161,14 @@ GOLD_NAMES = ("dim_customer", "dim_product", "dim_product_category", "dim_date",
               "fact_orders")
 
 
+def fact_rank() -> Column:
+    """Ranks the pairs of an order line in a streamed fact: the smallest counts.
+
+    A pair without an order comes after those of the same row of the line.
+    """
+    return F.struct("line_version", F.col("order_version").isNull(), "order_version")
+
+
 def first_version_facts(pairs: DataFrame) -> DataFrame:
     """The fact among ``pairs`` of any row of a line and any version of its order.
 
@@ -170,9 +178,8 @@ def first_version_facts(pairs: DataFrame) -> DataFrame:
     """
     flags = ["line_quarantined", "order_quarantined"]
     rest = [c for c in FACT_ORDERS_COLUMNS if c != "order_item_key"] + flags
-    first = pairs.groupBy("order_item_key").agg(F.min_by(
-        F.struct(*rest), F.struct("line_version", F.col("order_version").isNull(), "order_version")
-    ).alias("row"))
+    first = pairs.groupBy("order_item_key").agg(
+        F.min_by(F.struct(*rest), fact_rank()).alias("row"))
     # The flags of a line without an order are null, so it is left out too.
     return first.select("order_item_key", "row.*").filter(
         ~F.col("line_quarantined") & ~F.col("order_quarantined")).select(*FACT_ORDERS_COLUMNS)

@@ -25,7 +25,7 @@ from quayside.model import (
 from quayside.operators.compare import compared
 from quayside.operators.dedup import dedup_earliest, dedup_latest
 from quayside.operators.merge import scd2_replay, version_as_of
-from quayside.plans import analytics, gold as G, maintenance, monitoring, refresh, silver as S
+from quayside.plans import activity, analytics, gold as G, maintenance, monitoring, refresh, silver as S
 from quayside.session import new_work_folder, utc
 from quayside.sources import extract, ingest, load_log as LL
 from quayside.sources.store import SourceSystem, read_landed
@@ -445,6 +445,21 @@ def silver_rebuild_from_archive_job(spark, source_dir):
             F.lit(n).alias("table_name"), "row_count", "differing_rows") for n in names])
 
 
+def active_customers_job(spark, source_dir):
+    """Orders and buying customers of the week, month, quarter and year up to every day."""
+    wh = _warehouse(spark, "activity")
+    wh.replace(G.GOLD, "daily_activity", activity.daily_activity(
+        first_load_gold(spark, source_dir).fact_orders))
+    return activity.activity_of_periods(wh.table(G.GOLD, "daily_activity"), G.CALENDAR_START,
+                                        G.CALENDAR_END, [7, 30, 90, 365])
+
+
+def load_volume_alerts_job(spark, source_dir):
+    """Missing and unusually small or large loads in the whole load log."""
+    return LL.load_volume_alerts(read_landed(spark, source_dir, "load_log"),
+                                 ingest.read_load_config(spark))
+
+
 def unreferenced_folders_job(spark, source_dir):
     """The folders that a two-day refresh left behind."""
     wh = _warehouse(spark, "refresh")

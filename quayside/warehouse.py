@@ -174,6 +174,17 @@ class Warehouse:
         """
         self.replace_partition(layer, table, df, MICRO_BATCH, str(number), "bigint")
 
+    def micro_batches(self, layer: str, table: str) -> list[int]:
+        """The numbers of the micro-batches that a streamed table consists of, in order."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.ident(layer, table)}").collect()
+        return sorted(int(r[0].split("=")[1]) for r in rows)
+
+    def drop_micro_batches(self, layer: str, table: str, numbers: list[int]) -> None:
+        """Take micro-batches out of a streamed table; their files stay."""
+        parts = ", ".join(f"PARTITION (`{MICRO_BATCH}` = '{n}')" for n in numbers)
+        self.spark.sql(f"ALTER TABLE {self.ident(layer, table)} DROP IF EXISTS {parts}")
+        self.spark.catalog.refreshTable(self.ident(layer, table))
+
     def archive(self, layer: str, table: str, archive: str, column: str, value: str) -> None:
         """Keep the present content of ``table`` as the date partition ``column=value`` of
         ``archive``.
