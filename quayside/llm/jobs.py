@@ -87,14 +87,18 @@ def train_quality_model(statistics: DataFrame, labels: DataFrame) -> quality.Qua
 
 
 def quality_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quality score of every document and whether its fold was held out of training."""
+    """The quality score of every document and whether its fold was held out of training.
+
+    A document without an id has no label, so it is not held out.
+    """
     documents = read_landed(spark, source_dir, "documents")
     measured = stored(documents.select(
         "doc_id", quality.statistics(F.col("text")).alias("statistics")), "quality")
     model = train_quality_model(measured, read_landed(spark, source_dir, "labels"))
     score = model.score(F.col("statistics")) if model else F.lit(0.5)
     return measured.select(
-        "doc_id", (label_fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"),
+        "doc_id", F.coalesce(label_fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
+        score.alias("score"),
     ).withColumn("predicted", (F.col("score") >= KEEP_FROM_SCORE).cast("int"))
 
 
