@@ -22,8 +22,9 @@ from quayside.functions import conform, quality
 from quayside.model import (
     CUSTOMER_INFO_TO_CDM, ORDER_DETAILS_TO_CDM, ORDER_LOG_TO_CDM, SILVER_TABLES, STORE_A,
     STORE_B)
+from quayside.operators.bitemporal import two_time_history
 from quayside.operators.compare import compared
-from quayside.operators.dedup import dedup_earliest, dedup_latest
+from quayside.operators.dedup import dedup_earliest, dedup_latest, deduplicate
 from quayside.operators.merge import scd2_replay, version_as_of
 from quayside.plans import activity, analytics, gold as G, maintenance, monitoring, refresh, silver as S
 from quayside.session import new_work_folder, utc
@@ -454,6 +455,20 @@ def active_customers_job(spark, source_dir):
                                         G.CALENDAR_END, [7, 30, 90, 365])
 
 
+def customer_history_two_times_job(spark, source_dir):
+    """Customer versions by source date and by load date.
+
+    The sources keep no load dates. A version counts as loaded a day after its source date, and
+    one dated to the first five days of a month, when offices hand in old forms, after 60 days.
+    """
+    versions = S.customer_versions(_sources(spark, source_dir).entity("customers"))
+    delay = F.when(F.dayofmonth("ModifiedDate") <= 5, 60).otherwise(1)
+    versions = deduplicate(versions, ["customer_key", "ModifiedDate"], "CreatedDate").withColumn(
+        "loaded", F.date_add("ModifiedDate", delay))
+    return two_time_history(versions, "customer_key", "ModifiedDate", "loaded").select(
+        "customer_key", "valid_from", "valid_to", "known_from", "known_to", *S.CUSTOMER_TRACKED)
+
+
 def load_volume_alerts_job(spark, source_dir):
     """Missing and unusually small or large loads in the whole load log."""
     return LL.load_volume_alerts(read_landed(spark, source_dir, "load_log"),
