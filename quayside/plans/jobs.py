@@ -469,6 +469,12 @@ def customer_history_two_times_job(spark, source_dir):
         "customer_key", "valid_from", "valid_to", "known_from", "known_to", *S.CUSTOMER_TRACKED)
 
 
+def revenue_trace_job(spark, source_dir):
+    """The outcome of every source order line after a first load."""
+    silver = first_load_silver(spark, source_dir)
+    return monitoring.revenue_trace(silver.order_items, silver.orders, G.CALENDAR_START, G.CALENDAR_END)
+
+
 def load_volume_alerts_job(spark, source_dir):
     """Missing and unusually small or large loads in the whole load log."""
     return LL.load_volume_alerts(read_landed(spark, source_dir, "load_log"),

@@ -7,6 +7,7 @@ product attributes.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -236,3 +237,28 @@ def customer_as_of(history: DataFrame) -> DataFrame:
     return history.select("customer_key", "FirstName", "LastName", "Email", "Phone",
                           "Address", "City", "State", "ZipCode", "is_quarantined",
                           "inserted_date")
+
+
+def revenue_trace(order_items: DataFrame, orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Where the money of every order line ends: ``datasource, outcome, line_rows, amount``.
+
+    ``outcome`` is the first that fits: the line is quarantined, its order is missing or
+    quarantined, or dated outside the calendar from ``first`` to ``last``. Of equal rows that
+    get further, one is ``reported`` and the others are ``repeated``; revenue counts both.
+    """
+    # Equal rows are counted first, so a line that is repeated very often joins its order once.
+    lines = order_items.drop("inserted_date", "modified_date", "is_current")
+    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("rows"))
+    dated = orders.select(F.col("order_key").alias("FK_OrderKey"), "OrderDate",
+                          F.col("is_quarantined").alias("order_quarantined"))
+    lost = (F.when(F.col("is_quarantined"), "line_quarantined")
+            .when(F.col("order_quarantined").isNull(), "order_missing")
+            .when(F.col("order_quarantined"), "order_quarantined")
+            .when(~F.col("OrderDate").between(F.lit(first), F.lit(last)), "outside_calendar"))
+    end = lambda outcome, rows: F.struct(outcome.alias("outcome"), rows.cast("long").alias("line_rows"))
+    ends = F.when(lost.isNotNull(), F.array(end(lost, F.col("rows")))).otherwise(F.array(
+        end(F.lit("reported"), F.lit(1)), end(F.lit("repeated"), F.col("rows") - 1)))
+    return counted.join(dated, "FK_OrderKey", "left").select(
+        "datasource", "LineTotal", F.inline(ends)).filter("line_rows > 0").groupBy("datasource", "outcome").agg(
+        F.sum("line_rows").alias("line_rows"),
+        F.sum(F.col("LineTotal") * F.col("line_rows")).cast("decimal(22,2)").alias("amount"))
