@@ -5,6 +5,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import licences, personal_data, secret_scan
 
@@ -89,6 +90,32 @@ def test_personal_data_matches_plain_patterns(documents):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_loosely_written_personal_data_is_added(documents):
+    names = [f"{first}{dot}{last}" for first in ("anna", "bo", "carla", "dmitri", "eve")
+             for last in ("kim", "lopez", "meyer", "novak", "okoro") for dot in (".", "_")]
+    known = [sentence.format(i, name) for i, name in enumerate(names, 10) for sentence in (
+        "you can call +1 (0{0}) 555-77{0} at noon", "Phone: +1 (0{0}) 555-77{0}",
+        "+1 (0{0}) 555-77{0}, {1}@mail{0}.example.com", "ask {1}@example.com about it")]
+    loose = ["please call (017) 555-7713 today", "write to jane.doe [at] example.com please"]
+    plain = ["order 20240017734 was sent", "item 4711-0017734 is sold out", "someone@localhost",
+             "on 2024-05-17 at noon", "build 9f00175557713ab", "from 10.20.30.40 it came"]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(
+        documents(loose + plain + known)).collect()}
+    assert [tuple(s) for s in rows[0].added] == [("phone", 12, 26)]
+    assert [tuple(s) for s in rows[1].added] == [("email", 9, 34)]
+    for i in range(2, len(rows)):
+        assert rows[i].added == [], i
+
+
+def test_texts_with_very_many_numbers(documents):
+    texts = ["+12345678901, " * 200_000, "1 " * 500_000]
+    rows = {r.doc_id: r.base for r in documents(texts).select(
+        "doc_id", personal_data.exact_spans(F.col("text")).alias("base")).collect()}
+    assert [tuple(s) for s in rows[0]] == [
+        ("phone", i * 14, i * 14 + 12) for i in range(200_000)]
+    assert rows[1] == []
+
+
 def test_licence_notices(documents):
     ordinary = [f"plain paragraph {i} about the weather\nand a second one" for i in range(60)]
     texts = ["Intro\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.",
