@@ -15,6 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,12 +160,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
         F.col("own_id").alias(id_col), "fingerprint", "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that have a near-duplicate with a smaller id."""
-    id_col = settings.get("id_col", "doc_id")
-    dropped = near_duplicates(docs, **settings).filter(
-        F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped.dropped_id, "left_anti")
+def _read_from_files(docs: DataFrame) -> DataFrame:
+    """``docs``, stored first if its rows don't come straight from files."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return stored(docs, "documents")
+    return docs
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
+
+    Rows are told apart by their place in their files, so of repeated rows one stays, rows
+    without an id are compared like any other, and a text is not dropped because its id also
+    belongs to a copy. Rows without an id stay only if no other row of the group has one.
+    """
+    docs = _read_from_files(docs)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = docs.withColumn("own_place", place)
+    ranked = docs.withColumn("own_rank", F.struct(
+        F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), place.alias("place")))
+    dropped = near_duplicates(ranked, id_col="own_rank", **settings).filter(
+        F.col("own_rank.place") != F.col("component_id.place")).select(
+        F.col("own_rank.place").alias("dropped_place"))
+    return placed.join(dropped, placed.own_place == dropped.dropped_place, "left_anti").drop("own_place")
 
 
 def hex_fingerprint(fingerprint: Column) -> Column:

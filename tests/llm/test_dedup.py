@@ -69,6 +69,16 @@ def test_near_duplicates_match_all_pairs(documents):
     assert simhash.near_duplicates(documents(texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    copy, other = "the same words in every copy", "a text of its own that nobody copied"
+    rows = [(1, copy), (1, copy), (2, copy), (None, copy), (2, other), (None, "nameless twins here"),
+            (None, "nameless twins here"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, copy), (2, other), (None, "nameless twins here"), (3, None)], key=str)
+
+
 @pytest.mark.parametrize("shard_size", [64, 0])
 def test_links_connect_every_pair_within_the_radius(spark, monkeypatch, shard_size):
     monkeypatch.setattr(simhash, "SHARD_SIZE", shard_size)  # 0 forces the finest shards
