@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import jobs, line_templates, packing, quality, secret_scan, simhash
-from quayside.llm.storage import stored
+from quayside.session import stored
 from quayside.sources.store import read_landed
 
 

@@ -86,12 +86,15 @@ def dim_product_category_input(categories: DataFrame) -> DataFrame:
         "ParentCategory", "datasource")
 
 
-def fact_orders_input(order_items: DataFrame, orders: DataFrame,
-                      refreshed_at: datetime) -> DataFrame:
-    """Clean lines inner-joined to clean orders: one row per joined line row."""
+def fact_orders_input(order_items: DataFrame, orders: DataFrame, refreshed_at: datetime,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean lines inner-joined to clean orders: one row per joined line row.
+
+    ``carry`` names further columns of the lines to keep.
+    """
     items = _clean(order_items, versioned=False).select(
         "order_item_key", "FK_OrderKey", "FK_ProductKey", "Quantity", "UnitPrice",
-        "Discount", "LineTotal")
+        "Discount", "LineTotal", *carry)
     heads = _clean(orders, versioned=False).select(
         "order_key", "FK_CustomerKey", "OrderDate",
         F.col("TotalAmount").alias("OrderTotalAmount"), "PaymentMethod",
@@ -102,7 +105,7 @@ def fact_orders_input(order_items: DataFrame, orders: DataFrame,
         F.date_format("OrderDate", "yyyyMMdd").cast("int").alias("FK_DateKey"),
         "Quantity", "UnitPrice", "Discount", "LineTotal", "OrderTotalAmount",
         "PaymentMethod", "OrderStatus", "datasource",
-        F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"))
+        F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"), *carry)
 
 
 # ---- published tables ---------------------------------------------------------------
@@ -122,9 +125,10 @@ def dim_product_category(categories: DataFrame) -> DataFrame:
                               DIM_PRODUCT_CATEGORY_RULES)
 
 
-def fact_orders(order_items: DataFrame, orders: DataFrame, refreshed_at: datetime) -> DataFrame:
+def fact_orders(order_items: DataFrame, orders: DataFrame, refreshed_at: datetime,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """The order-line fact; rows with ``LineTotal <= 0`` are kept and only counted."""
-    return apply_expectations(fact_orders_input(order_items, orders, refreshed_at),
+    return apply_expectations(fact_orders_input(order_items, orders, refreshed_at, carry),
                               FACT_ORDERS_RULES)
 
 

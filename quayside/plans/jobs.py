@@ -26,7 +26,8 @@ from quayside.operators.bitemporal import two_time_history
 from quayside.operators.compare import compared
 from quayside.operators.dedup import dedup_earliest, dedup_latest, deduplicate
 from quayside.operators.merge import scd2_replay, version_as_of
-from quayside.plans import activity, analytics, gold as G, maintenance, monitoring, refresh, silver as S
+from quayside.plans import (
+    activity, analytics, demand, gold as G, maintenance, monitoring, persons, refresh, silver as S)
 from quayside.session import new_work_folder, utc
 from quayside.sources import extract, ingest, load_log as LL
 from quayside.sources.store import SourceSystem, read_landed
@@ -37,6 +38,7 @@ FIRST_LOAD_GOLD_TS = utc(2026, 1, 1, 3)
 DAY1_TS = utc(2025, 1, 1, 2)
 DAY2_TS = utc(2026, 1, 1, 2)
 DAY_BOUNDARY = date(2025, 1, 1)
+FORECAST_DATE = date(2025, 11, 3)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> SourceSystem:
@@ -455,6 +457,24 @@ def active_customers_job(spark, source_dir):
                                         G.CALENDAR_END, [7, 30, 90, 365])
 
 
+def single_customer_view_job(spark, source_dir):
+    """One row per person, across both stores, with their orders and revenue."""
+    wh = _warehouse(spark, "persons")
+    wh.replace(G.GOLD, "customer_person", persons.person_of_customers(
+        S.customer_versions(_sources(spark, source_dir).entity("customers"))))
+    return persons.person_totals(wh.table(G.GOLD, "customer_person"),
+                                 first_load_gold(spark, source_dir).fact_orders)
+
+
+def demand_forecast_job(spark, source_dir):
+    """Units that each product will sell in the eight weeks from 2025-11-03, beside those it sold."""
+    silver = first_load_silver(spark, source_dir)
+    fact = G.fact_orders(silver.order_items, silver.orders, FIRST_LOAD_GOLD_TS, ("src_insert_date",))
+    wh = _warehouse(spark, "demand")
+    wh.replace(G.GOLD, "product_demand", demand.units_by_window(fact, FORECAST_DATE))
+    return demand.forecast(wh.table(G.GOLD, "product_demand"))
+
+
 def customer_history_two_times_job(spark, source_dir):
     """Customer versions by source date and by load date.
 
