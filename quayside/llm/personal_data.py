@@ -220,29 +220,40 @@ def _with_features(candidates: DataFrame) -> DataFrame:
         "letters_before": F.length(F.regexp_replace(before, "[^A-Za-z]", "")),
         "colon_before": before.rlike(r"[:=]\s*$"),
     }
-    named = candidates.select("*", *[features[name].cast("double").alias(name) for name in FEATURES])
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(named)
+    return candidates.select("*", *[features[name].cast("double").alias(name) for name in FEATURES])
 
 
-def _selected(candidates: DataFrame, precision: float, max_rows: int) -> DataFrame | None:
-    """The candidates to add: not known yet, and scored at or above their kind's threshold."""
-    fold = F.pmod(F.xxhash64("row", "start", "end"), F.lit(1_000_000)) / 1_000_000
-    sample = candidates.filter(fold < max_rows / max(1, candidates.count()))
-    examples = _with_features(stored(_rewritten(sample.filter("exact")).unionByName(
-        sample.filter("not exact").withColumn("label", F.lit(0.0))).coalesce(8), "examples"))
+def _examples(candidates: DataFrame) -> DataFrame:
+    """What the trees learn from: every candidate, equal ones as one row with their number.
+
+    A quarter of the candidates, chosen by hash, ``calibrates`` and does not train.
+    """
+    labelled = _rewritten(candidates.filter("exact")).unionByName(
+        candidates.filter("not exact").withColumn("label", F.lit(0.0)))
     calibrates = F.pmod(F.xxhash64("end", "row"), F.lit(4)) == 0
-    training = examples.filter(~calibrates).select("features", "label")
-    if training.select("label").distinct().count() < 2:
+    return _with_features(labelled).groupBy(
+        "kind", calibrates.alias("calibrates"), "label", *FEATURES).agg(
+        F.count(F.lit(1)).cast("double").alias("rows"))
+
+
+def _selected(candidates: DataFrame, precision: float) -> DataFrame | None:
+    """The candidates to add: not known yet, and scored at or above their kind's threshold."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    examples = assembler.transform(stored(_examples(candidates), "examples"))
+    training = examples.filter("not calibrates")
+    by_label = training.groupBy("label").agg(F.sum("rows").alias("rows")).collect()
+    if len(by_label) < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7,
-                          minInstancesPerNode=MIN_LEAF_ROWS).fit(training)
+    smallest_leaf = min(0.49, MIN_LEAF_ROWS / sum(r["rows"] for r in by_label))
+    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7, weightCol="rows",
+                          minWeightFractionPerNode=smallest_leaf).fit(training)
 
     def scored(rows: DataFrame) -> DataFrame:
         probability = F.get(vector_to_array("probability"), F.lit(1))
         return model.transform(rows).withColumn("cell", F.floor(probability * 100).cast("int"))
 
-    cells = scored(examples.filter(calibrates)).groupBy("kind", "cell").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("hits")).collect()
+    cells = scored(examples.filter("calibrates")).groupBy("kind", "cell").agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("label") * F.col("rows")).alias("hits")).collect()
     chosen = F.lit(False)
     for kind in ("email", "phone"):
         threshold, rows, hits = None, 0, 0
@@ -252,19 +263,19 @@ def _selected(candidates: DataFrame, precision: float, max_rows: int) -> DataFra
                 threshold = cell["cell"]
         if threshold is not None:
             chosen |= (F.col("kind") == kind) & (F.col("cell") >= threshold)
-    return scored(_with_features(candidates.filter("not known"))).filter(chosen)
+    unknown = _with_features(candidates.filter("not known"))
+    return scored(assembler.transform(unknown)).filter(chosen)
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.98, max_rows: int = 100_000,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """``id_col``, ``base`` (spans of the exact patterns) and ``added`` (spans of the trees).
 
     Both are lists of kind, start and end in code points. The trees add phone numbers without
     a plus sign and addresses with a written-out at sign, from the lowest score on at which
-    held-back candidates of the kind reach ``precision``. The trees learn from
-    about ``max_rows`` candidates, chosen by hash, when there are more. Null and empty texts
-    have empty lists, and so does a table without candidates. Rows are told apart by
-    position, so repeated and missing ids are no obstacle; other columns are ignored.
+    held-back candidates of the kind reach ``precision``. All other candidates train the trees.
+    Null and empty texts have empty lists, and so does a table without candidates. Rows are told
+    apart by position, so repeated and missing ids are no obstacle; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Only texts with a digit or an at sign can match; the others need no further look.
@@ -274,7 +285,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.98, max_rows: int =
                   .withColumn("base", F.coalesce(exact_spans(F.col("text")), empty))
                   .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     candidates = stored(_candidates(rows.filter(F.col("text").isNotNull())), "candidates")
-    chosen = _selected(candidates, precision, max_rows)
+    chosen = _selected(candidates, precision)
     if chosen is None:
         return rows.select(F.col("own_id").alias(id_col), "base", empty.alias("added"))
     added = chosen.groupBy("row").agg(in_order(F.collect_set(

@@ -107,6 +107,13 @@ def test_loosely_written_personal_data_is_added(documents):
         assert rows[i].added == [], i
 
 
+def test_every_candidate_is_an_example(documents):
+    rows = documents(["order 20240017734, " * 60_000, "item 4711-0017734 " * 60_000]).select(
+        F.col("doc_id").alias("row"), "text")
+    examples = personal_data._examples(personal_data._candidates(rows)).collect()
+    assert sum(e.rows for e in examples) == 120_000 and len(examples) < 20
+
+
 def test_texts_with_very_many_numbers(documents):
     texts = ["+12345678901, " * 200_000, "1 " * 500_000]
     rows = {r.doc_id: r.base for r in documents(texts).select(
