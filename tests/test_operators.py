@@ -47,6 +47,15 @@ def test_merge_insert_only_keeps_target_and_inserts_new_keys_with_repeats(spark)
     assert merge_insert_only(None, batch, ["OrderID"]).count() == 4
 
 
+def test_merge_insert_only_shuffles_no_batch_of_mostly_new_keys(spark, capsys):
+    rows = lambda *keys: spark.createDataFrame([(k,) for k in keys], "OrderID string")
+    merged = merge_insert_only(rows("O1"), rows("O1", "O2", None), ["OrderID"], store_known=True)
+    capsys.readouterr()
+    merged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert {r.OrderID for r in merged.collect()} == {"O2", None}
+
+
 SCHEMA = "key string, city string, phone string, note string"
 TRACKED = ["city", "phone"]
 

@@ -25,6 +25,15 @@ def test_compared_counts_repeats_and_nulls(spark):
     assert tuple(compared(nothing, nothing).first()) == (0, 0)
 
 
+def test_compared_tells_which_column_is_null_and_shuffles_only_unequal_rows(spark, capsys):
+    left = spark.createDataFrame([("a", None), ("b", "b")], "k string, v string")
+    right = spark.createDataFrame([(None, "a"), ("b", "b")], "k string, v string")
+    assert tuple(compared(left, right).first()) == (2, 2)
+    capsys.readouterr()
+    compared(left, right).explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
 def test_places_of_extracts():
     first, second, again, last = (utc(2025, 1, 1, 2), utc(2025, 1, 2, 2), utc(2025, 1, 2, 9), utc(2025, 1, 5, 2))
     assert refresh.extract_places([first]) == {first: None}
