@@ -366,3 +366,21 @@ def test_lines_stored_under_an_earlier_run_time_reach_the_fact(spark, landed, tm
         refresh.grow_fact_orders(wh, stored, utc(2026, 1, 1, 4))
         want = G.fact_orders(stored.order_items, stored.orders, utc(2026, 1, 1, 4)).count()
         assert wh.table(G.GOLD, "fact_orders").count() == want > 0
+
+
+def test_growing_the_fact_shuffles_neither_silver_nor_the_fact(spark, landed, tmp_path, capsys, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    S.run_silver(wh, refresh.source_batches(SourceSystem(spark, landed), None,
+                                            entities=["orders", "order_items"]), utc(2026, 1, 1, 2))
+    stored = S.SilverTables.stored(wh)
+    refresh.grow_fact_orders(wh, stored, utc(2026, 1, 1, 3))
+    monkeypatch.setattr(wh, "append", lambda layer, table, rows, **_: rows.explain())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the fact were large
+    try:
+        capsys.readouterr()
+        refresh.grow_fact_orders(wh, stored, utc(2026, 1, 1, 4))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
